@@ -50,6 +50,9 @@ class Catalog:
     def raw(self, name: str) -> DataFrame:
         return self._raw[name]
 
+    def raw_tables(self) -> dict[str, DataFrame]:
+        return dict(self._raw)
+
     @cached_property
     def basics(self) -> DataFrame:
         return clean.clean_title_basics(self._raw["title_basics"])
