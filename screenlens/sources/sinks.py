@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from screenlens.sources.schemas import MISSING
 
@@ -55,25 +55,21 @@ def write_tsv(df: DataFrame, path: str, single_file: bool = False) -> None:
 def read_tsv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a folder written by ``write_tsv`` back with its typed schema.
 
-    The marker reads as NULL and list columns are split on commas.
+    The files are unquoted, so each line is split on tabs directly: the marker
+    reads as NULL, an empty cell as empty text, and list columns are split on
+    commas.  Header lines (one per part file) are dropped.
     """
-    text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-    raw = (
-        spark.read.option("sep", "\t")
-        .option("header", "true")
-        .option("nullValue", MISSING)
-        .option("quote", "")
-        .option("mode", "PERMISSIVE")
-        .schema(text)
-        .csv(path)
-    )
+    header = "\t".join(f.name for f in schema.fields)
+    lines = spark.read.text(path).where(F.col("value") != F.lit(header))
+    cells = F.split(F.col("value"), "\t", -1)
     cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
+    for i, f in enumerate(schema.fields):
+        cell = cells.getItem(i)
+        c = F.when(cell != F.lit(MISSING), cell)
         if isinstance(f.dataType, ArrayType):
             cols.append(F.split(c, ",").alias(f.name))
         elif isinstance(f.dataType, StringType):
-            cols.append(c)
+            cols.append(c.alias(f.name))
         else:
             cols.append(c.try_cast(f.dataType).alias(f.name))
-    return raw.select(cols)
+    return lines.select(cols)

@@ -1,0 +1,8 @@
+"""Stream processing.
+
+The catalog arrives as a periodic batch export and every query is a batch
+report, so this package holds no stream operators.  Cleaning transforms are
+row-wise apart from removing repeats, so a caller that receives exports as a
+stream can apply them to a streaming DataFrame per micro-batch with
+``foreachBatch``.
+"""
