@@ -820,3 +820,8 @@ FROM cand c JOIN act a ON a.tconst = c.tconst
 WHERE a.active_directors > 0 AND a.active_writers > 0
 ORDER BY c.averageRating DESC, c.numVotes DESC, c.tconst LIMIT 10
 """
+
+
+def director_rating_trends_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide director report: one row per period, one column per director."""
+    return director_rating_trends_report(director_rating_trends_job(spark, folder))
