@@ -8,10 +8,13 @@ They are lazy and row-wise apart from removing exact repeats:
   need no de-duplication, so they cost no shuffle and filters on them reach
   the Parquet scan.
 * Aliases, credits and episodes can repeat a whole row.  In the export a key
-  that repeats always repeats the whole row, so de-duplicating on the key is
-  the same as ``distinct()`` and lets Spark prune unused columns.  Aliases and
-  credits are hash-partitioned by title first: the de-duplication then needs
-  no shuffle of its own and the queries' joins on the title reuse it.
+  that repeats always repeats the whole row, so the short columns are grouped
+  on and long free text (alias titles, character lists) is carried with
+  ``first``: Spark prunes the text when a query does not read it, and query
+  filters on the grouped columns reach the Parquet scan.  Aliases and credits
+  are hash-partitioned by title first: the de-duplication then needs no
+  shuffle of its own and the queries' joins and groupings on the title reuse
+  it.
 
 The reference SQL at the bottom states the same rules for DuckDB; the queries'
 SQL builds on it.
@@ -78,18 +81,19 @@ def normalize_missing(df: DataFrame, token: str = MISSING, fill: dict[str, str]
 
 
 def require_not_null(df: DataFrame, columns) -> DataFrame:
-    """Fail the job if any of ``columns`` is NULL, naming the column."""
-    checked = set(columns)
-    return df.select(
-        [
-            F.when(F.col(f.name).isNull(), F.raise_error(F.lit(f"NULL value in required column {f.name}")))
-            .otherwise(F.col(f.name))
-            .alias(f.name)
-            if f.name in checked
-            else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )
+    """Fail the job if any of ``columns`` is NULL, naming the column.
+
+    The check is a filter that passes every row or raises, so the columns keep
+    their identity and any partitioning on them is kept.
+    """
+    checks = [
+        F.when(F.col(c).isNull(), F.raise_error(F.lit(f"NULL value in required column {c}"))).otherwise(F.lit(True))
+        for c in columns
+    ]
+    cond = checks[0]
+    for c in checks[1:]:
+        cond = cond & c
+    return df.where(cond)
 
 
 def runtime_limit(title_type: str | Column = "titleType", limits: dict[str, int] | None = None) -> Column:
@@ -153,8 +157,9 @@ def clean_title_akas(raw: DataFrame, countries: DataFrame, dedupe: bool = True)
     skipping the de-duplication lets filters reach the scan.
     """
     unknown = F.lit(UNKNOWN)
+    checked = require_not_null(raw.where(F.col("isOriginalTitle").isNotNull()), ["titleId", "ordering", "title"])
     akas = (
-        raw.where(F.col("isOriginalTitle").isNotNull())
+        checked
         .select(
             "titleId",
             "ordering",
@@ -165,13 +170,17 @@ def clean_title_akas(raw: DataFrame, countries: DataFrame, dedupe: bool = True)
         )
     )
     if dedupe:
-        akas = akas.repartition("titleId").dropDuplicates(["titleId", "ordering"])
+        akas = (
+            akas.repartition("titleId")
+            .groupBy("titleId", "ordering", "region", "language", "isOriginalTitle")
+            .agg(F.first("title").alias("title"))
+        )
     lookup = F.broadcast(countries.select(F.col("region_code").alias("_code"), F.col("country_name").alias("_name")))
     labelled = akas.join(lookup, akas["region"] == lookup["_code"], "left").select(
         "titleId", "ordering", "title", "region", "language", "isOriginalTitle",
         F.coalesce(F.col("_name"), F.col("region")).alias("country"),
     )
-    return require_not_null(labelled, labelled.columns)
+    return labelled
 
 
 def clean_title_principals(raw: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -187,7 +196,11 @@ def clean_title_principals(raw: DataFrame, dedupe: bool = True) -> DataFrame:
         F.when(is_missing("characters"), F.lit(UNKNOWN_LOWER)).otherwise(F.col("characters")).alias("characters"),
     )
     if dedupe:
-        credits = credits.repartition("tconst").dropDuplicates(["tconst", "ordering"])
+        credits = (
+            credits.repartition("tconst")
+            .groupBy("tconst", "ordering", "nconst", "category")
+            .agg(F.first("characters").alias("characters"))
+        )
     return credits
 
 
@@ -209,7 +222,7 @@ def clean_title_episode(
         & (F.col("seasonNumber") <= max_season)
         & (F.col("episodeNumber") <= max_episode)
     )
-    return episodes.dropDuplicates(["tconst"]) if dedupe else episodes
+    return episodes.distinct() if dedupe else episodes
 
 
 def clean_name_basics(raw: DataFrame) -> DataFrame:
