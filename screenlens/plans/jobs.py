@@ -20,6 +20,7 @@ from __future__ import annotations
 import argparse
 import functools
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,18 +47,45 @@ def _run_folder(spark: SparkSession, prefix: str) -> str:
     return f"{checkpoint_folder(spark).rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
 
 
-def materialize_cleaned(catalog: Catalog, folder: str) -> Catalog:
-    """Write the seven cleaned tables as Parquet and return a catalog reading them.
+# Cleaned tables the six showcase results read.
+SHOWCASE_TABLES: tuple[str, ...] = (
+    "title_basics",
+    "title_ratings",
+    "title_akas",
+    "title_principals",
+    "title_crew",
+    "name_basics",
+)
+
+
+def run_concurrently(actions, max_workers: int = 8) -> None:
+    """Run independent Spark actions from several threads.
+
+    Each action is a separate Spark job; submitting them together lets the
+    scheduler fill the cluster when single jobs are too small to use it all.
+    Errors are raised after every action has finished.
+    """
+    actions = list(actions)
+    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(actions)))) as pool:
+        futures = [pool.submit(a) for a in actions]
+    for f in futures:
+        f.result()
+
+
+def materialize_cleaned(catalog: Catalog, folder: str, tables=EXPORT_TABLES) -> Catalog:
+    """Write cleaned tables as Parquet and return a catalog reading them.
 
     The written tables replace the cleaning plans, so every later query starts
-    from columnar files instead of re-running the cleaning.
+    from columnar files instead of re-running the cleaning; they also cut the
+    lineage, so a lost executor never forces the cleaning to run again.
     """
     spark = catalog.spark
-    cleaned = {}
-    for name in EXPORT_TABLES:
-        path = f"{folder.rstrip('/')}/{name}"
-        catalog.cleaned(name).write.mode("overwrite").parquet(path)
-        cleaned[name] = spark.read.parquet(path)
+    paths = {name: f"{folder.rstrip('/')}/{name}" for name in tables}
+    run_concurrently(
+        functools.partial(lambda df, path: df.write.mode("overwrite").parquet(path), catalog.cleaned(name), path)
+        for name, path in paths.items()
+    )
+    cleaned = {name: spark.read.parquet(path) for name, path in paths.items()}
     return Catalog.from_cleaned(spark, catalog.raw_tables(), cleaned)
 
 
@@ -84,17 +112,20 @@ def showcase_report(
 ) -> DataFrame:
     """Clean once, write the six showcase results as CSV folders, return their sizes.
 
-    Each result is computed once and written in overwrite mode to
-    ``out_dir/<folder>``; a rerun rewrites every folder whole.  The returned
+    The cleaned tables the results need are written to Parquet once, under
+    ``staging_dir`` (default: a new folder under the checkpoint folder).  Each
+    result is computed once and written in overwrite mode to
+    ``out_dir/<folder>``; the six writes run as concurrent Spark jobs, and a
+    rerun rewrites every folder whole.  The returned
     DataFrame (``result``, ``rows``) counts the data rows read back from the
     written folders.
     """
     spark = catalog.spark
     staging = staging_dir or _run_folder(spark, "screenlens-cleaned")
-    cleaned = materialize_cleaned(catalog, staging)
+    cleaned = materialize_cleaned(catalog, staging, SHOWCASE_TABLES)
     out = out_dir.rstrip("/")
-    for folder, df in showcase_results(cleaned, as_of_year).items():
-        write_csv(df, f"{out}/{folder}")
+    results = showcase_results(cleaned, as_of_year)
+    run_concurrently(functools.partial(write_csv, df, f"{out}/{folder}") for folder, df in results.items())
     counts = [
         spark.read.option("header", "true").csv(f"{out}/{folder}").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(folder).alias("result"), F.col("rows").cast("long").alias("rows")

@@ -163,17 +163,47 @@ def nan_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def distinct_counts(tables: Mapping[str, DataFrame], count_null: bool = False) -> DataFrame:
-    """Exact distinct values per column; with ``count_null`` NULL adds one if present."""
+def _value_groups(df: DataFrame) -> DataFrame:
+    """Rows per (column index ``i``, value as text ``v``) of every column of ``df``.
+
+    Each row becomes narrow (column, value) pairs that are counted per pair,
+    combined map-side first.  This shuffles one value per cell instead of
+    copying whole rows once per column, as separate ``count_distinct``
+    aggregates would.  Floating values are normalised so 0.0 and -0.0 are one
+    value.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    entries = []
+    for i, c in enumerate(df.columns):
+        v = F.col(c) + F.lit(0.0) if isinstance(types[c], FLOATING) else F.col(c)
+        entries.append(F.struct(F.lit(i).alias("i"), v.cast("string").alias("v")))
+    pairs = df.select(F.explode(F.array(*entries)).alias("_p")).select("_p.i", "_p.v")
+    return pairs.groupBy("i", "v").agg(F.count(F.lit(1)).alias("_n"))
 
-    def make(c: str) -> Column:
-        n = F.count_distinct(F.col(c))
-        if count_null:
-            n = n + F.max(F.col(c).isNull().cast("int"))
-        return n.cast("long")
 
+def _column_names(df: DataFrame) -> DataFrame:
+    # One row per column of the table.
+    return df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(df.columns)], "i int, column string")
+
+
+def distinct_values_per_column(df: DataFrame, count_null: bool = False) -> DataFrame:
+    """Exact distinct values of every column of ``df``: ``i``, ``column``, ``distinct_values``.
+
+    NULL counts as a value only with ``count_null``.
+    """
+    counted = _value_groups(df).groupBy("i").agg(
+        (F.count("v") + (F.count_if(F.col("v").isNull()) if count_null else F.lit(0))).cast("long").alias("distinct_values")
+    )
+    return _column_names(df).join(F.broadcast(counted), "i", "left").select(
+        "i", "column", F.coalesce(F.col("distinct_values"), F.lit(0).cast("long")).alias("distinct_values")
+    )
+
+
+def distinct_counts(tables: Mapping[str, DataFrame], count_null: bool = False) -> DataFrame:
+    """Exact distinct values per column; with ``count_null`` NULL adds one if present."""
     return _union(
-        _per_column(df, {"distinct_values": make}, df.columns, ("table", F.lit(name))) for name, df in tables.items()
+        distinct_values_per_column(df, count_null).select(F.lit(name).alias("table"), "column", "distinct_values")
+        for name, df in tables.items()
     )
 
 
@@ -189,20 +219,26 @@ def approx_distinct_counts(tables: Mapping[str, DataFrame], rsd: float = 0.01) -
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per column: NULLs, distinct values, rows, NULL share, type and smallest value."""
+    """Per column: NULLs, distinct values, rows, NULL share, type and smallest value.
+
+    NULLs, rows and the smallest value (text by code point, numbers as
+    numbers) come from one global aggregate per table; distinct values from
+    the narrow (column, value) pass of ``distinct_values_per_column``.
+    """
     frames = []
     for name, df in tables.items():
         types = {f.name: f.dataType for f in df.schema.fields}
         measures = {
             "nulls": lambda c: F.count_if(F.col(c).isNull()).cast("long"),
-            "distinct_values": lambda c: F.count_distinct(c).cast("long"),
             "total_rows": lambda c: F.count(F.lit(1)).cast("long"),
             "example": lambda c: F.coalesce(F.min(c).cast("string"), F.lit("N/A")),
         }
         prof = _per_column(df, measures, df.columns, ("table", F.lit(name)))
+        distinct = distinct_values_per_column(df).select("column", "distinct_values")
         type_map = F.create_map(*[x for c in df.columns for x in (F.lit(c), F.lit(types[c].simpleString()))])
+        # Both sides have one row per column.
         frames.append(
-            prof.select(
+            prof.join(F.broadcast(distinct), "column").select(
                 "table",
                 "column",
                 "nulls",
