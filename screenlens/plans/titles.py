@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from screenlens.functions.columns import (
@@ -40,7 +40,7 @@ def top_genres_by_decade(basics: DataFrame, ratings: DataFrame, top_n: int = 5,
 
     Every rated title of any type counts once per member of its genre list.
     Sums and counts are taken per (genre, decade) first; the genre ranking is
-    computed from that small table and joined back to it.
+    a window over that small table, so the titles are scanned once.
     """
     rows = (
         basics.where(F.col("startYear") >= decade_start)
@@ -50,11 +50,20 @@ def top_genres_by_decade(basics: DataFrame, ratings: DataFrame, top_n: int = 5,
     cells = rows.groupBy("genre", "decade").agg(
         F.sum("averageRating").alias("_sum"), F.count("averageRating").alias("_n")
     )
-    scores = cells.groupBy("genre").agg(
-        (F.sum("_sum").cast("double") / F.sum("_n").cast("double")).alias("_score")
+    by_genre = Window.partitionBy("genre")
+    scored = cells.select(
+        "genre",
+        "decade",
+        "_sum",
+        "_n",
+        (F.sum("_sum").over(by_genre).cast("double") / F.sum("_n").over(by_genre).cast("double")).alias("_score"),
     )
-    best = top_k(scores, top_n, [F.col("_score").desc(), F.col("genre").asc()]).select("genre")
-    return cells.join(best, "genre", "left_semi").select(
+    # One row per (genre, decade): a table bounded by the genre vocabulary and
+    # the year span, so ranking it in one partition is cheap.
+    ranked = scored.withColumn(
+        "_rank", F.dense_rank().over(Window.orderBy(F.col("_score").desc(), F.col("genre").asc()))
+    )
+    return ranked.where(F.col("_rank") <= top_n).select(
         "genre", "decade", (F.col("_sum").cast("double") / F.col("_n").cast("double")).alias("avg_rating")
     )
 
