@@ -24,6 +24,7 @@ from screenlens.functions.columns import (
     tenths,
     two_decimals,
 )
+from screenlens.operators.lineage import cut_lineage
 from screenlens.operators.ranking import first_per_group, positions, top_k, top_k_per_group
 from screenlens.plans.catalog import Catalog
 from screenlens.plans.clean import CLEANED_TABLES_SQL
@@ -508,7 +509,8 @@ def director_rating_trends(
     """Mean rating per five-year period of the directors with most rated movies.
 
     Directors are grouped by name, so namesakes merge.  Sums are taken per
-    (director id, period) before names are attached.  Each kept name gets a
+    (director id, period) before names are attached; the per-(name, period)
+    sums feed several branches, so they are checkpointed once.  Each kept name gets a
     dense grid of periods from the earliest to the latest period of all kept
     names, so an empty period resets the change column.  Returns
     ``primaryName, film_count, period_start, period_label, avg_rating, cell``.
@@ -524,7 +526,7 @@ def director_rating_trends(
     per_id = rows.groupBy("nconst", "period_start").agg(
         F.count(F.lit(1)).alias("_n"), F.sum(tenths("averageRating")).alias("_t")
     )
-    per_name = (
+    per_name = cut_lineage(
         per_id.join(names.select("nconst", "primaryName"), "nconst")
         .groupBy("primaryName", "period_start")
         .agg(F.sum("_n").alias("_n"), F.sum("_t").alias("_t"))
@@ -643,7 +645,8 @@ def actor_pairs(basics: DataFrame, principals: DataFrame, min_shared: int = 3) -
         .distinct()
     )
     frequent = cast.groupBy("nconst").agg(F.count(F.lit(1)).alias("_m")).where(F.col("_m") >= min_shared)
-    cast = cast.join(frequent.select("nconst"), "nconst", "left_semi")
+    # Both sides of the self-join read this table; checkpoint it once.
+    cast = cut_lineage(cast.join(frequent.select("nconst"), "nconst", "left_semi"))
     a = cast.select("tconst", F.col("nconst").alias("nconst_a"))
     b = cast.select("tconst", F.col("nconst").alias("nconst_b"))
     return (

@@ -604,8 +604,9 @@ def density_curve(ratings: DataFrame, points: int = 100) -> DataFrame:
 def catalog_quality_report(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]] = RAW_KEYS) -> DataFrame:
     """Size, missing cells, repeated rows and repeated keys of each table.
 
-    Each table is grouped once on all its columns; rows, distinct rows,
-    missing cells and repeated keys are all derived from those groups.
+    One chain per table, reading it once: rows are grouped on all columns
+    (repeats collapse map-side), those groups are grouped on the key, and the
+    totals come from the per-key groups.
     """
     frames = []
     for name, df in tables.items():
@@ -618,18 +619,17 @@ def catalog_quality_report(tables: Mapping[str, DataFrame], keys: Mapping[str, S
             F.lit(0).cast("long"),
         )
         groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).withColumn("_miss", missing)
-        sizes = groups.agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
-            F.count(F.lit(1)).cast("long").alias("_distinct"),
-            F.coalesce(F.sum(F.col("_n") * F.col("_miss")), F.lit(0)).cast("long").alias("missing_cells"),
+        per_key = groups.groupBy(*keys[name]).agg(
+            F.sum("_n").alias("_k"), F.count(F.lit(1)).alias("_d"), F.sum(F.col("_n") * F.col("_miss")).alias("_m")
         )
-        repeated = (
-            groups.groupBy(*keys[name])
-            .agg(F.sum("_n").alias("_k"))
-            .agg(F.count_if(F.col("_k") > 1).cast("long").alias("duplicate_keys"))
+        totals = per_key.agg(
+            F.coalesce(F.sum("_k"), F.lit(0)).cast("long").alias("row_count"),
+            F.coalesce(F.sum("_d"), F.lit(0)).cast("long").alias("_distinct"),
+            F.coalesce(F.sum("_m"), F.lit(0)).cast("long").alias("missing_cells"),
+            F.count_if(F.col("_k") > 1).cast("long").alias("duplicate_keys"),
         )
         frames.append(
-            sizes.crossJoin(repeated).select(
+            totals.select(
                 F.lit(name).alias("table"),
                 "row_count",
                 F.lit(len(df.columns)).cast("int").alias("column_count"),
