@@ -112,8 +112,8 @@ def gaussian_density(df: DataFrame, value: str, points: int = 100, decimals: int
         "point", F.col("_mn") + F.col("i").cast("double") * (F.col("_mx") - F.col("_mn")) / F.lit(float(points - 1))
     )
     weights = vals.groupBy("_x").agg(F.count(F.lit(1)).alias("_w")).select(F.col("_x").cast("double").alias("_x"), "_w")
-    # Distinct values of a one-decimal measure: a bounded, small table.
-    pairs = grid.crossJoin(F.broadcast(weights))
+    # The grid has ``points`` rows, a parameter, so it is the broadcast side.
+    pairs = weights.crossJoin(F.broadcast(grid))
     z = (F.col("point") - F.col("_x")) / F.col("_h")
     kernel = F.col("_w").cast("double") * F.exp(-(z * z) / F.lit(2.0))
     dens = pairs.groupBy("i", "point", "_n", "_h").agg(F.sum(kernel).alias("_k"))

@@ -151,7 +151,8 @@ def clean_title_akas(raw: DataFrame, countries: DataFrame, dedupe: bool = True)
     """Aliases with known-or-'Unknown' region and language and a country name.
 
     ``countries`` is the ISO region lookup (``region_code``, ``country_name``).
-    It is a fixed list of a few hundred codes at most, so it is broadcast.
+    Its keys are two-letter codes, so it holds at most 26 * 26 = 676 rows and
+    is broadcast.
     With ``dedupe=False`` exact repeats stay: for set-style uses (semi and anti
     joins, distinct counts, sets of values) they cannot change the result, and
     skipping the de-duplication lets filters reach the scan.

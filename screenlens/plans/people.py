@@ -93,16 +93,26 @@ SELECT n.primaryName, c.film_count FROM c LEFT JOIN names n ON n.nconst = c.ncon
 def top_episode_writers(
     episodes: DataFrame, basics: DataFrame, crew: DataFrame, names: DataFrame, genre: str = "Drama", top_n: int = 10
 ) -> DataFrame:
-    """Writers credited on the most episodes of series of a genre."""
+    """Writers credited on the most episodes of series of a genre.
+
+    Writer credits are counted per (series, writer) before the join to the
+    series, so a series with a huge share of episodes reaches that join as
+    one row per writer.
+    """
     series = basics.where((F.col("titleType") == "tvSeries") & F.array_contains("genres", genre)).select(
         F.col("tconst").alias("parentTconst")
     )
-    eps = episodes.join(series, "parentTconst", "left_semi").select("tconst")
+    per_parent = (
+        episodes.select("tconst", "parentTconst")
+        .join(crew.select("tconst", "writers"), "tconst")
+        .select("parentTconst", F.explode("writers").alias("writer"))
+        .groupBy("parentTconst", "writer")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
     counts = (
-        eps.join(crew.select("tconst", "writers"), "tconst")
-        .select(F.explode("writers").alias("writer"))
+        per_parent.join(series, "parentTconst", "left_semi")
         .groupBy("writer")
-        .agg(F.count(F.lit(1)).alias("episode_count"))
+        .agg(F.sum("_n").cast("long").alias("episode_count"))
     )
     best = top_k(counts, top_n, [F.col("episode_count").desc(), F.col("writer").asc()])
     return _with_names(best, names, "writer").select("primaryName", "episode_count")

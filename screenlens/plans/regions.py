@@ -56,21 +56,29 @@ def _aliases_per_title_region(akas: DataFrame) -> DataFrame:
 def _actor_region_appearances(
     titles: DataFrame, akas: DataFrame, principals: DataFrame, names: DataFrame
 ) -> DataFrame:
-    """Alias-row x actor-credit pairs per (name, region), counted without expanding them."""
+    """Alias-row x actor-credit pairs per (name, region), counted without expanding them.
+
+    Both sides are counted per title first and multiplied after the join on
+    the title.  Names are attached only to the (person, region) totals, so a
+    person with a large share of all credits reaches the name join once per
+    region, not once per title.
+    """
     credits = (
         principals.where(is_actor("category"))
         .join(titles, "tconst", "left_semi")
         .groupBy("tconst", "nconst")
         .agg(F.count(F.lit(1)).alias("_credits"))
-        .join(names.select("nconst", "primaryName"), "nconst")
-        .groupBy("tconst", "primaryName")
-        .agg(F.sum("_credits").alias("_credits"))
     )
     aliases = _aliases_per_title_region(akas.join(titles.select(F.col("tconst").alias("titleId")), "titleId", "left_semi"))
-    return (
+    per_person = (
         credits.join(aliases, "tconst")
+        .groupBy("nconst", "region")
+        .agg(F.sum(F.col("_credits") * F.col("_aliases")).alias("_pairs"))
+    )
+    return (
+        per_person.join(names.select("nconst", "primaryName"), "nconst")
         .groupBy("primaryName", "region")
-        .agg(F.sum(F.col("_credits") * F.col("_aliases")).cast("long").alias("appearances"))
+        .agg(F.sum("_pairs").cast("long").alias("appearances"))
     )
 
 

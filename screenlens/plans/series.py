@@ -249,9 +249,8 @@ ORDER BY avg_rating DESC, stddev_rating ASC NULLS LAST, parentTconst ASC LIMIT 1
 
 def genre_completion_rates(episodes: DataFrame, basics: DataFrame, top_n: int = 10) -> DataFrame:
     """Genres whose series (with episodes) most often lack an end year."""
-    with_episodes = _series(basics).join(
-        episodes.select(F.col("parentTconst").alias("tconst")), "tconst", "left_semi"
-    )
+    parents = episodes.select(F.col("parentTconst").alias("tconst")).distinct()
+    with_episodes = _series(basics).join(parents, "tconst", "left_semi")
     stats = (
         with_episodes.select(F.explode("genres").alias("genre"), "endYear")
         .groupBy("genre")
@@ -390,14 +389,16 @@ def declining_seasons(episodes: DataFrame, ratings: DataFrame, basics: DataFrame
     """Series with the most seasons whose mean episode rating fell below the previous season's.
 
     Means are compared exactly, as cross-multiplied integer sums of tenths.
-    The window runs over one row per season of a series, not over episodes.
+    Episodes are summed per (parent, season) before the join to series, so a
+    parent with a huge share of episodes reaches it as a few rows; the window
+    runs over one row per season of a series, not over episodes.
     """
     seasons = (
         episodes.select("tconst", "parentTconst", "seasonNumber")
         .join(_rated(ratings).select("tconst", "averageRating"), "tconst")
-        .join(_series(basics).select(F.col("tconst").alias("parentTconst")), "parentTconst", "left_semi")
         .groupBy("parentTconst", "seasonNumber")
         .agg(F.sum(tenths("averageRating")).alias("_t"), F.count(F.lit(1)).alias("_n"))
+        .join(_series(basics).select(F.col("tconst").alias("parentTconst")), "parentTconst", "left_semi")
     )
     w = Window.partitionBy("parentTconst").orderBy("seasonNumber")
     marked = seasons.select(
