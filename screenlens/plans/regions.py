@@ -54,7 +54,7 @@ def _aliases_per_title_region(akas: DataFrame) -> DataFrame:
 
 
 def _actor_region_appearances(
-    titles: DataFrame, akas: DataFrame, principals: DataFrame, names: DataFrame
+    titles: DataFrame, akas: DataFrame, principals: DataFrame, names: DataFrame, by_id: bool = False
 ) -> DataFrame:
     """Alias-row x actor-credit pairs per (name, region), counted without expanding them.
 
@@ -75,11 +75,10 @@ def _actor_region_appearances(
         .groupBy("nconst", "region")
         .agg(F.sum(F.col("_credits") * F.col("_aliases")).alias("_pairs"))
     )
-    return (
-        per_person.join(names.select("nconst", "primaryName"), "nconst")
-        .groupBy("primaryName", "region")
-        .agg(F.sum("_pairs").cast("long").alias("appearances"))
-    )
+    named = per_person.join(names.select("nconst", "primaryName"), "nconst")
+    if by_id:
+        return named.select("nconst", "primaryName", "region", F.col("_pairs").cast("long").alias("appearances"))
+    return named.groupBy("primaryName", "region").agg(F.sum("_pairs").cast("long").alias("appearances"))
 
 
 def blockbuster_actors_by_region(
@@ -90,29 +89,41 @@ def blockbuster_actors_by_region(
     top_n: int = 100,
     min_rating: float = 8.0,
     min_votes: int = 1_000_000,
+    by_id: bool = False,
 ) -> DataFrame:
     """Top actor and region pairs by appearances in aliases of blockbuster titles.
 
     Blockbusters are rated above ``min_rating`` with more than ``min_votes``
     votes.  Each (alias row in a known region, actor credit) pair of a title
-    counts once; names merge namesakes.
+    counts once.  People are grouped by name, so namesakes merge; with
+    ``by_id=True`` they are grouped by person id and ``nconst`` leads the row.
     """
     titles = _rated(ratings).where(
         (F.col("averageRating") > min_rating) & (F.col("numVotes") > min_votes)
     ).select("tconst")
-    pairs = _actor_region_appearances(titles, akas, principals, names)
-    return top_k(
-        pairs, top_n, [F.col("appearances").desc(), F.col("primaryName").asc(), F.col("region").asc()]
-    ).select("primaryName", "region", "appearances")
+    pairs = _actor_region_appearances(titles, akas, principals, names, by_id)
+    key = "nconst" if by_id else "primaryName"
+    out = top_k(pairs, top_n, [F.col("appearances").desc(), F.col(key).asc(), F.col("region").asc()])
+    return out.select(*(["nconst"] if by_id else []), "primaryName", "region", "appearances")
 
 
 def high_rated_actors_by_region(
-    akas: DataFrame, ratings: DataFrame, principals: DataFrame, names: DataFrame, min_rating: float = 7.5
+    akas: DataFrame,
+    ratings: DataFrame,
+    principals: DataFrame,
+    names: DataFrame,
+    min_rating: float = 7.5,
+    by_id: bool = False,
 ) -> DataFrame:
-    """All actor and region pairs by appearances in aliases of titles rated at least ``min_rating``."""
+    """All actor and region pairs by appearances in aliases of titles rated at least ``min_rating``.
+
+    Namesakes merge unless ``by_id=True``, which keeps one row per person id.
+    """
     titles = _rated(ratings).where(F.col("averageRating") >= min_rating).select("tconst")
-    pairs = _actor_region_appearances(titles, akas, principals, names)
-    return pairs.select(F.col("primaryName").alias("actor_name"), "region", "appearances")
+    pairs = _actor_region_appearances(titles, akas, principals, names, by_id)
+    return pairs.select(
+        *(["nconst"] if by_id else []), F.col("primaryName").alias("actor_name"), "region", "appearances"
+    )
 
 
 def blockbuster_actors_by_region_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -363,14 +374,16 @@ WHERE a.region <> 'Unknown'
 # Translations per original title text and region
 
 
-def translations_by_region(akas: DataFrame, basics: DataFrame) -> DataFrame:
-    """Alias rows per original-title text and known region; equal texts merge."""
+def translations_by_region(akas: DataFrame, basics: DataFrame, by_id: bool = False) -> DataFrame:
+    """Alias rows per original-title text and known region; equal texts merge.
+
+    With ``by_id=True`` titles sharing a text stay apart, keyed by ``tconst``.
+    """
     aliases = _aliases_per_title_region(akas)
-    return (
-        aliases.join(basics.select("tconst", "originalTitle"), "tconst")
-        .groupBy("originalTitle", "region")
-        .agg(F.sum("_aliases").cast("long").alias("num_translations"))
-    )
+    joined = aliases.join(basics.select("tconst", "originalTitle"), "tconst")
+    if by_id:
+        return joined.select("tconst", "originalTitle", "region", F.col("_aliases").cast("long").alias("num_translations"))
+    return joined.groupBy("originalTitle", "region").agg(F.sum("_aliases").cast("long").alias("num_translations"))
 
 
 def translations_by_region_job(spark: SparkSession, folder: str) -> DataFrame:

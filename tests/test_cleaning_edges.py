@@ -192,3 +192,25 @@ def test_catalog_export_reads_back_exactly(spark):
         "title_crew"
     ][1]
     assert cat.basics.where(F.col("tconst").isNull()).count() == 0
+
+
+def test_tsv_export_folder_gives_same_cleaned_catalog(spark):
+    from screenlens.plans.catalog import Catalog
+    from screenlens.sources.readers import read_tsv_inferred, read_tsv_strings
+    from screenlens.sources.schemas import EXPORT_TABLES
+
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    parquet = Catalog.from_parquet(spark, source)
+    folder = tempfile.mkdtemp(prefix="run-")
+    for name in EXPORT_TABLES:
+        write_tsv(parquet.raw(name), os.path.join(folder, f"{name}.tsv"))
+    tsv = Catalog.from_tsv(spark, folder, countries=parquet.countries)
+    for name in EXPORT_TABLES:
+        a = parquet.cleaned(name)
+        b = tsv.cleaned(name).select(a.columns)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+        assert a.count() == b.count(), name
+    strings = read_tsv_strings(spark, os.path.join(folder, "title_ratings.tsv"))
+    assert {f.dataType.simpleString() for f in strings.schema.fields} == {"string"}
+    inferred = read_tsv_inferred(spark, os.path.join(folder, "title_ratings.tsv"))
+    assert dict(inferred.dtypes)["numVotes"] in ("int", "string")

@@ -423,3 +423,22 @@ def test_quality_report_consistent_with_other_profiles(spark, scale):
     for table, row in report.items():
         assert row.duplicate_rows == dups[table]
         assert row.duplicate_keys <= row.duplicate_rows or table not in ("title_akas", "title_principals", "title_episode")
+
+
+def test_grouping_by_id_keeps_namesakes_apart(spark):
+    cat = make_catalog(
+        spark,
+        title_basics=[{"tconst": tt(1), "originalTitle": "Same"}, {"tconst": tt(2), "originalTitle": "Same"}],
+        title_ratings=_ratings([(tt(1), 8.5, 2_000_000), (tt(2), 8.6, 2_000_000)]),
+        title_akas=[{"titleId": tt(1), "region": "US"}, {"titleId": tt(2), "region": "US"}],
+        title_principals=[{"tconst": tt(1), "ordering": 1, "nconst": nm(1)}, {"tconst": tt(2), "ordering": 1, "nconst": nm(2)}],
+        name_basics=[{"nconst": nm(1), "primaryName": "Twin"}, {"nconst": nm(2), "primaryName": "Twin"}],
+    )
+    merged = regions.blockbuster_actors_by_region(cat.akas, cat.ratings, cat.principals, cat.names).collect()
+    assert [tuple(r) for r in merged] == [("Twin", "US", 2)]
+    apart = regions.blockbuster_actors_by_region(cat.akas, cat.ratings, cat.principals, cat.names, by_id=True).collect()
+    assert sorted(tuple(r) for r in apart) == [(nm(1), "Twin", "US", 1), (nm(2), "Twin", "US", 1)]
+    high = regions.high_rated_actors_by_region(cat.akas, cat.ratings, cat.principals, cat.names, by_id=True)
+    assert high.columns == ["nconst", "actor_name", "region", "appearances"] and high.count() == 2
+    assert [tuple(r) for r in regions.translations_by_region(cat.akas, cat.basics).collect()] == [("Same", "US", 2)]
+    assert regions.translations_by_region(cat.akas, cat.basics, by_id=True).count() == 2
