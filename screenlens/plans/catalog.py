@@ -8,6 +8,8 @@ queries on one catalog shares one plan per table.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,12 @@ from screenlens.sources.schemas import RAW_TABLES
 class Catalog:
     """Raw and cleaned catalog tables of one export."""
 
-    def __init__(self, spark: SparkSession, raw: dict[str, DataFrame]):
+    def __init__(self, spark: SparkSession, raw: dict[str, DataFrame | Callable[[], DataFrame]]):
+        """``raw`` maps each raw table name to a DataFrame or to a function making it.
+
+        Functions are called on first use, so a query pays only for the tables
+        it reads.
+        """
         missing = [t for t in RAW_TABLES if t not in raw]
         if missing:
             raise ValueError(f"catalog lacks tables: {', '.join(missing)}")
@@ -30,12 +37,14 @@ class Catalog:
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> "Catalog":
-        return cls(spark, {t: read_parquet_table(spark, folder, t) for t in RAW_TABLES})
+        return cls(spark, {t: functools.partial(read_parquet_table, spark, folder, t) for t in RAW_TABLES})
 
     @classmethod
     def from_tsv(cls, spark: SparkSession, folder: str, countries: DataFrame | None = None) -> "Catalog":
-        raw = {t: read_raw_tsv_table(spark, folder, t) for t in RAW_TABLES[:7]}
-        raw["country_codes"] = countries if countries is not None else read_raw_tsv_table(spark, folder, "country_codes")
+        raw = {t: functools.partial(read_raw_tsv_table, spark, folder, t) for t in RAW_TABLES[:7]}
+        raw["country_codes"] = (
+            countries if countries is not None else functools.partial(read_raw_tsv_table, spark, folder, "country_codes")
+        )
         return cls(spark, raw)
 
     @classmethod
@@ -48,18 +57,23 @@ class Catalog:
         return cat
 
     def raw(self, name: str) -> DataFrame:
-        return self._raw[name]
-
-    def raw_tables(self) -> dict[str, DataFrame]:
+        table = self._raw[name]
+        if not isinstance(table, DataFrame):
+            table = table()
+            self._raw[name] = table
+        return table
+
+    def raw_tables(self) -> dict[str, DataFrame | Callable[[], DataFrame]]:
+        """The raw tables as given: DataFrames, or functions not yet called."""
         return dict(self._raw)
 
     @cached_property
     def basics(self) -> DataFrame:
-        return clean.clean_title_basics(self._raw["title_basics"])
+        return clean.clean_title_basics(self.raw("title_basics"))
 
     @cached_property
     def ratings(self) -> DataFrame:
-        return clean.clean_title_ratings(self._raw["title_ratings"])
+        return clean.clean_title_ratings(self.raw("title_ratings"))
 
     @cached_property
     def rated(self) -> DataFrame:
@@ -68,42 +82,42 @@ class Catalog:
 
     @cached_property
     def akas(self) -> DataFrame:
-        return clean.clean_title_akas(self._raw["title_akas"], self._raw["country_codes"])
+        return clean.clean_title_akas(self.raw("title_akas"), self.raw("country_codes"))
 
     @cached_property
     def principals(self) -> DataFrame:
-        return clean.clean_title_principals(self._raw["title_principals"])
+        return clean.clean_title_principals(self.raw("title_principals"))
 
     @cached_property
     def akas_rowwise(self) -> DataFrame:
         """Cleaned aliases with exact repeats kept, for set-style uses only."""
-        return clean.clean_title_akas(self._raw["title_akas"], self._raw["country_codes"], dedupe=False)
+        return clean.clean_title_akas(self.raw("title_akas"), self.raw("country_codes"), dedupe=False)
 
     @cached_property
     def principals_rowwise(self) -> DataFrame:
         """Cleaned credits with exact repeats kept, for set-style uses only."""
-        return clean.clean_title_principals(self._raw["title_principals"], dedupe=False)
+        return clean.clean_title_principals(self.raw("title_principals"), dedupe=False)
 
     @cached_property
     def episodes_rowwise(self) -> DataFrame:
         """Cleaned episodes with exact repeats kept, for set-style uses only."""
-        return clean.clean_title_episode(self._raw["title_episode"], dedupe=False)
+        return clean.clean_title_episode(self.raw("title_episode"), dedupe=False)
 
     @cached_property
     def crew(self) -> DataFrame:
-        return clean.clean_title_crew(self._raw["title_crew"])
+        return clean.clean_title_crew(self.raw("title_crew"))
 
     @cached_property
     def episodes(self) -> DataFrame:
-        return clean.clean_title_episode(self._raw["title_episode"])
+        return clean.clean_title_episode(self.raw("title_episode"))
 
     @cached_property
     def names(self) -> DataFrame:
-        return clean.clean_name_basics(self._raw["name_basics"])
+        return clean.clean_name_basics(self.raw("name_basics"))
 
     @property
     def countries(self) -> DataFrame:
-        return self._raw["country_codes"]
+        return self.raw("country_codes")
 
     def cleaned(self, name: str) -> DataFrame:
         """The cleaned table of a raw table name."""

@@ -645,9 +645,26 @@ def catalog_quality_report(tables: Mapping[str, DataFrame], keys: Mapping[str, S
 # Jobs over a catalog folder
 
 
-def _raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    cat = Catalog.from_parquet(spark, folder)
-    return {t: cat.raw(t) for t in RAW_TABLES}
+class _RawTables(Mapping):
+    """The raw tables of a catalog folder, each read on first use."""
+
+    def __init__(self, catalog: Catalog):
+        self._catalog = catalog
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in RAW_TABLES:
+            raise KeyError(name)
+        return self._catalog.raw(name)
+
+    def __iter__(self):
+        return iter(RAW_TABLES)
+
+    def __len__(self) -> int:
+        return len(RAW_TABLES)
+
+
+def _raw(spark: SparkSession, folder: str) -> Mapping[str, DataFrame]:
+    return _RawTables(Catalog.from_parquet(spark, folder))
 
 
 def table_shape_job(spark: SparkSession, folder: str) -> DataFrame:
