@@ -42,6 +42,7 @@ def equal_width_histogram(
     idx = F.when(span == 0, F.lit(0)).otherwise(int_div(F.col("_bins") * (F.col("_x") - F.col("_lo")), F.when(span == 0, 1).otherwise(span)))
     b = F.least(idx + F.lit(1), F.col("_bins")).cast("int")
     counts = joined.groupBy(*by, b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    # The bin grid: one row per group and bin, ``bins`` a parameter.
     grid = stats.crossJoin(df.sparkSession.range(1, int(bins) + 1).select(F.col("id").cast("int").alias("bin"))).where(
         F.col("bin") <= F.col("_bins")
     )
@@ -107,6 +108,7 @@ def gaussian_density(df: DataFrame, value: str, points: int = 100, decimals: int
         F.max("_x").cast("double").alias("_mx"),
     ).where((F.col("_n") >= 2) & (F.col("_s") > 0))
     stats = stats.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
+    # One statistics row times ``points`` evaluation points.
     grid = stats.crossJoin(df.sparkSession.range(0, int(points)).select(F.col("id").cast("int").alias("i")))
     grid = grid.withColumn(
         "point", F.col("_mn") + F.col("i").cast("double") * (F.col("_mx") - F.col("_mn")) / F.lit(float(points - 1))

@@ -481,6 +481,7 @@ def actors_in_most_voted_flops(
         .join(_rated(ratings).where(F.col("averageRating") < max_rating), "tconst")
     )
     top = top_k(flops, top_n, [F.col("numVotes").desc(), F.col("tconst").asc()]).select("tconst")
+    # At most top_n titles: a broadcast bounded by the parameter.
     counts = (
         _actor_credits(principals)
         .join(F.broadcast(top), "tconst", "left_semi")

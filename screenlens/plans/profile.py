@@ -194,6 +194,7 @@ def distinct_values_per_column(df: DataFrame, count_null: bool = False) -> DataF
     counted = _value_groups(df).groupBy("i").agg(
         (F.count("v") + (F.count_if(F.col("v").isNull()) if count_null else F.lit(0))).cast("long").alias("distinct_values")
     )
+    # One row per column of the table on each side.
     return _column_names(df).join(F.broadcast(counted), "i", "left").select(
         "i", "column", F.coalesce(F.col("distinct_values"), F.lit(0).cast("long")).alias("distinct_values")
     )
@@ -470,6 +471,7 @@ def distinct_members(crew: DataFrame, columns: Sequence[str] = ("directors", "wr
     frames = []
     for c in columns:
         ids = crew.select(F.explode(c).alias("_id")).agg(F.count_distinct("_id").alias("distinct_members"))
+        # Both sides are single-row aggregates.
         frames.append(
             ids.crossJoin(rows).select(
                 F.lit(c).alias("column"),
