@@ -47,15 +47,15 @@ def _run_folder(spark: SparkSession, prefix: str) -> str:
     return f"{checkpoint_folder(spark).rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
 
 
-# Cleaned tables the six showcase results read.
-SHOWCASE_TABLES: tuple[str, ...] = (
-    "title_basics",
-    "title_ratings",
-    "title_akas",
-    "title_principals",
-    "title_crew",
-    "name_basics",
-)
+# Cleaned tables and columns the six showcase results read.
+SHOWCASE_COLUMNS: dict[str, tuple[str, ...]] = {
+    "title_basics": ("tconst", "titleType", "primaryTitle", "startYear", "genres"),
+    "title_ratings": ("tconst", "averageRating", "numVotes"),
+    "title_akas": ("titleId", "ordering", "region", "language"),
+    "title_principals": ("tconst", "ordering", "nconst", "category"),
+    "title_crew": ("tconst", "directors"),
+    "name_basics": ("nconst", "primaryName"),
+}
 
 
 def run_concurrently(actions, max_workers: int = 8) -> None:
@@ -72,17 +72,24 @@ def run_concurrently(actions, max_workers: int = 8) -> None:
         f.result()
 
 
-def materialize_cleaned(catalog: Catalog, folder: str, tables=EXPORT_TABLES) -> Catalog:
+def materialize_cleaned(catalog: Catalog, folder: str, columns: dict[str, tuple[str, ...]] | None = None) -> Catalog:
     """Write cleaned tables as Parquet and return a catalog reading them.
 
-    The written tables replace the cleaning plans, so every later query starts
-    from columnar files instead of re-running the cleaning; they also cut the
-    lineage, so a lost executor never forces the cleaning to run again.
+    ``columns`` maps each table to write to the columns to keep (default: all
+    seven tables, every column).  The written tables replace the cleaning
+    plans, so later queries start from columnar files instead of re-running
+    the cleaning; they also cut the lineage, so a lost executor never forces
+    the cleaning to run again.  The writes run as concurrent jobs.
     """
     spark = catalog.spark
-    paths = {name: f"{folder.rstrip('/')}/{name}" for name in tables}
+    wanted = columns or {name: tuple(catalog.cleaned(name).columns) for name in EXPORT_TABLES}
+    paths = {name: f"{folder.rstrip('/')}/{name}" for name in wanted}
     run_concurrently(
-        functools.partial(lambda df, path: df.write.mode("overwrite").parquet(path), catalog.cleaned(name), path)
+        functools.partial(
+            lambda df, path: df.write.mode("overwrite").parquet(path),
+            catalog.cleaned(name).select(*wanted[name]),
+            path,
+        )
         for name, path in paths.items()
     )
     cleaned = {name: spark.read.parquet(path) for name, path in paths.items()}
@@ -112,7 +119,7 @@ def showcase_report(
 ) -> DataFrame:
     """Clean once, write the six showcase results as CSV folders, return their sizes.
 
-    The cleaned tables the results need are written to Parquet once, under
+    The cleaned columns the results need are written to Parquet once, under
     ``staging_dir`` (default: a new folder under the checkpoint folder).  Each
     result is computed once and written in overwrite mode to
     ``out_dir/<folder>``; the six writes run as concurrent Spark jobs, and a
@@ -122,7 +129,7 @@ def showcase_report(
     """
     spark = catalog.spark
     staging = staging_dir or _run_folder(spark, "screenlens-cleaned")
-    cleaned = materialize_cleaned(catalog, staging, SHOWCASE_TABLES)
+    cleaned = materialize_cleaned(catalog, staging, SHOWCASE_COLUMNS)
     out = out_dir.rstrip("/")
     results = showcase_results(cleaned, as_of_year)
     run_concurrently(functools.partial(write_csv, df, f"{out}/{folder}") for folder, df in results.items())
