@@ -442,3 +442,55 @@ FROM c JOIN basics b ON b.tconst = c.parentTconst
 WHERE c.declining > 0
 ORDER BY c.declining DESC, c.parentTconst ASC LIMIT 10
 """
+
+
+# --------------------------------------------------------------------------
+# Season-by-season rating trend
+
+
+def season_rating_trends(episodes: DataFrame, ratings: DataFrame, basics: DataFrame) -> DataFrame:
+    """Mean episode rating per season of each series and its change from the previous season.
+
+    Seasons without a rated episode are left out, so the previous season is
+    the previous one listed.  Rating sums are taken per (series, season)
+    before the join to series, and the window runs over one row per season.
+    """
+    seasons = (
+        episodes.select("tconst", "parentTconst", "seasonNumber")
+        .join(_rated(ratings).select("tconst", "averageRating"), "tconst")
+        .groupBy("parentTconst", "seasonNumber")
+        .agg(F.sum("averageRating").alias("_s"), F.count(F.lit(1)).alias("episodes"))
+        .join(_series(basics).select(F.col("tconst").alias("parentTconst"), "primaryTitle"), "parentTconst")
+    )
+    mean = F.col("_s").cast("double") / F.col("episodes").cast("double")
+    w = Window.partitionBy("parentTconst").orderBy("seasonNumber")
+    with_mean = seasons.withColumn("avg_rating", mean)
+    return with_mean.select(
+        "parentTconst",
+        "primaryTitle",
+        "seasonNumber",
+        F.col("episodes").cast("long").alias("episodes"),
+        "avg_rating",
+        F.lag("avg_rating").over(w).alias("previous_avg_rating"),
+        (F.col("avg_rating") - F.lag("avg_rating").over(w)).alias("change"),
+    )
+
+
+def season_rating_trends_job(spark: SparkSession, folder: str) -> DataFrame:
+    cat = Catalog.from_parquet(spark, folder)
+    return season_rating_trends(cat.episodes, cat.ratings, cat.basics)
+
+
+SEASON_RATING_TRENDS_SQL = CLEANED_TABLES_SQL + """
+, s AS (
+    SELECT e.parentTconst, b.primaryTitle, e.seasonNumber, count(*) AS episodes,
+           CAST(sum(r.averageRating) AS DOUBLE) / count(*) AS avg_rating
+    FROM episodes e JOIN rated r ON r.tconst = e.tconst JOIN basics b ON b.tconst = e.parentTconst
+    WHERE b.titleType = 'tvSeries'
+    GROUP BY e.parentTconst, b.primaryTitle, e.seasonNumber
+)
+SELECT parentTconst, primaryTitle, seasonNumber, episodes, avg_rating,
+       lag(avg_rating) OVER w AS previous_avg_rating,
+       avg_rating - lag(avg_rating) OVER w AS change
+FROM s WINDOW w AS (PARTITION BY parentTconst ORDER BY seasonNumber)
+"""
