@@ -11,10 +11,10 @@ They are lazy and row-wise apart from removing exact repeats:
   that repeats always repeats the whole row, so the short columns are grouped
   on and long free text (alias titles, character lists) is carried with
   ``first``: Spark prunes the text when a query does not read it, and query
-  filters on the grouped columns reach the Parquet scan.  Aliases and credits
-  are hash-partitioned by title first: the de-duplication then needs no
-  shuffle of its own and the queries' joins and groupings on the title reuse
-  it.
+  filters on the grouped columns reach the Parquet scan.  Copies collapse in
+  the map-side partial aggregate, and the shuffle hashes all grouped columns,
+  so even a title holding a large share of the rows is spread over many
+  tasks.
 
 The reference SQL at the bottom states the same rules for DuckDB; the queries'
 SQL builds on it.
@@ -171,10 +171,8 @@ def clean_title_akas(raw: DataFrame, countries: DataFrame, dedupe: bool = True)
         )
     )
     if dedupe:
-        akas = (
-            akas.repartition("titleId")
-            .groupBy("titleId", "ordering", "region", "language", "isOriginalTitle")
-            .agg(F.first("title").alias("title"))
+        akas = akas.groupBy("titleId", "ordering", "region", "language", "isOriginalTitle").agg(
+            F.first("title").alias("title")
         )
     lookup = F.broadcast(countries.select(F.col("region_code").alias("_code"), F.col("country_name").alias("_name")))
     labelled = akas.join(lookup, akas["region"] == lookup["_code"], "left").select(
@@ -197,10 +195,8 @@ def clean_title_principals(raw: DataFrame, dedupe: bool = True) -> DataFrame:
         F.when(is_missing("characters"), F.lit(UNKNOWN_LOWER)).otherwise(F.col("characters")).alias("characters"),
     )
     if dedupe:
-        credits = (
-            credits.repartition("tconst")
-            .groupBy("tconst", "ordering", "nconst", "category")
-            .agg(F.first("characters").alias("characters"))
+        credits = credits.groupBy("tconst", "ordering", "nconst", "category").agg(
+            F.first("characters").alias("characters")
         )
     return credits
 

@@ -52,8 +52,9 @@ def test_type_filter_reaches_title_scan(spark, full_metadata):
     assert "ReadSchema: struct<tconst:string,titleType:string,primaryTitle:string,originalTitle:string,isAdult:int,runtimeMinutes:string,genres:string>" in plan
 
 
-def test_credit_dedup_is_reused_by_title_joins(spark):
+def test_dedup_is_a_partial_hash_aggregate(spark, full_metadata):
     plan = _plan(regions.blockbuster_actors_by_region_job(spark, data_dir("sf0.001")))
-    # Credits and aliases are each shuffled once by title; the join needs no further exchange.
-    assert plan.count("REPARTITION_BY_COL") == 2
+    # Copies collapse map-side and the shuffle hashes every grouped column, not the title alone.
+    assert "REPARTITION_BY_COL" not in plan
     assert "SortAggregate" not in plan
+    assert "hashpartitioning(tconst#" in plan and "ordering#" in plan
