@@ -24,6 +24,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from screenlens.plans import people, regions, titles
 from screenlens.plans.catalog import Catalog
@@ -133,10 +134,13 @@ def showcase_report(
     out = out_dir.rstrip("/")
     results = showcase_results(cleaned, as_of_year)
     run_concurrently(functools.partial(write_csv, df, f"{out}/{folder}") for folder, df in results.items())
+    # Read back with the known columns, so no job is needed to find the header.
     counts = [
-        spark.read.option("header", "true").csv(f"{out}/{folder}").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(folder).alias("result"), F.col("rows").cast("long").alias("rows")
-        )
+        spark.read.schema(StructType([StructField(c, StringType(), True) for c in results[folder].columns]))
+        .option("header", "true")
+        .csv(f"{out}/{folder}")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(folder).alias("result"), F.col("rows").cast("long").alias("rows"))
         for folder in SHOWCASE_FOLDERS
     ]
     return functools.reduce(DataFrame.unionByName, counts)
