@@ -411,12 +411,20 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str] = ("tconst",)) -> DataFram
     )
 
 
-def value_counts(df: DataFrame, column: str, top_n: int | None = None, count_name: str = "count") -> DataFrame:
-    """Rows per distinct value (NULL is a value), optionally the ``top_n`` most frequent."""
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
+def value_counts(
+    df: DataFrame, columns: str | Sequence[str], top_n: int | None = None, count_name: str = "count"
+) -> DataFrame:
+    """Rows per distinct value of one or more columns (NULL is a value).
+
+    With ``top_n`` only the most frequent are kept, ties broken by the values.
+    Counting is combined map-side, so a value held by most rows costs no more
+    than any other.
+    """
+    cols = [columns] if isinstance(columns, str) else list(columns)
+    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_name))
     if top_n is None:
         return counts
-    return top_k(counts, top_n, [F.col(count_name).desc(), F.col(column).asc()])
+    return top_k(counts, top_n, [F.col(count_name).desc(), *[F.col(c).asc() for c in cols]])
 
 
 def distinct_values(df: DataFrame, column: str, descending: bool = True, limit: int = 20) -> DataFrame:

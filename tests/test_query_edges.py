@@ -442,3 +442,13 @@ def test_grouping_by_id_keeps_namesakes_apart(spark):
     assert high.columns == ["nconst", "actor_name", "region", "appearances"] and high.count() == 2
     assert [tuple(r) for r in regions.translations_by_region(cat.akas, cat.basics).collect()] == [("Same", "US", 2)]
     assert regions.translations_by_region(cat.akas, cat.basics, by_id=True).count() == 2
+
+
+def test_value_counts_on_several_columns(spark):
+    df = spark.createDataFrame(
+        [("US", "en"), ("US", "en"), ("US", None), ("FR", "fr"), (None, None)], "country string, language string"
+    )
+    rows = {(r.country, r.language): r["count"] for r in profile.value_counts(df, ["country", "language"]).collect()}
+    assert rows == {("US", "en"): 2, ("US", None): 1, ("FR", "fr"): 1, (None, None): 1}
+    top = profile.value_counts(df, ["country", "language"], top_n=1).collect()
+    assert [(r.country, r.language, r["count"]) for r in top] == [("US", "en", 2)]
