@@ -214,3 +214,14 @@ def test_tsv_export_folder_gives_same_cleaned_catalog(spark):
     assert {f.dataType.simpleString() for f in strings.schema.fields} == {"string"}
     inferred = read_tsv_inferred(spark, os.path.join(folder, "title_ratings.tsv"))
     assert dict(inferred.dtypes)["numVotes"] in ("int", "string")
+
+
+def test_command_line_export(spark, capsys):
+    from screenlens.plans.jobs import main
+
+    out = tempfile.mkdtemp(prefix="run-")
+    main(["export", "--raw", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "--out", out, "--single-file"])
+    printed = capsys.readouterr().out
+    assert "title_basics" in printed and "clean_rows" in printed
+    parts = [f for f in os.listdir(os.path.join(out, "title_crew")) if f.startswith("part-")]
+    assert len(parts) == 1
