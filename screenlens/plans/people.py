@@ -10,7 +10,6 @@ tables with exact repeats kept, which skips a de-duplication shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from screenlens.functions.columns import (
     two_decimals,
 )
 from screenlens.operators.lineage import cut_lineage
-from screenlens.operators.ranking import first_per_group, positions, top_k, top_k_per_group
+from screenlens.operators.ranking import first_per_group, positions, top_k
 from screenlens.plans.catalog import Catalog
 from screenlens.plans.clean import CLEANED_TABLES_SQL
 
