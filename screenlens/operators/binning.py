@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenlens.functions.columns import int_div, rating_stddev
+from screenlens.functions.columns import int_div
 
 
 def equal_width_histogram(
@@ -27,21 +27,31 @@ def equal_width_histogram(
     and a value on an inner edge goes to the upper bin.  When all values are
     equal there is one bin.  Empty bins are kept.  Returns ``by``, ``bin``,
     ``lower``, ``upper`` and ``count``.
+
+    Rows are first counted per (group, distinct value), combined map-side, so
+    every later step works on a table bounded by the number of distinct
+    values, however large or skewed the groups are.
     """
     by = list(by)
     x = F.col(value)
     scaled = (x.cast("decimal(38,6)") * F.lit(scale)).cast("long") if scale != 1 else x.cast("long")
-    vals = df.where(x.isNotNull()).select(*by, scaled.alias("_x"), x.cast("double").alias("_v"))
-    stats = vals.groupBy(*by).agg(
+    values = (
+        df.where(x.isNotNull())
+        .groupBy(*by, scaled.alias("_x"))
+        .agg(F.count(F.lit(1)).alias("_c"), F.min(x.cast("double")).alias("_v"))
+    )
+    stats = values.groupBy(*by).agg(
         F.min("_x").alias("_lo"), F.max("_x").alias("_hi"), F.min("_v").alias("_mn"), F.max("_v").alias("_mx")
     )
     stats = stats.withColumn("_bins", F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(F.lit(int(bins))))
-    # The statistics have one row per group and are joined back to the values.
-    joined = vals.join(stats, by) if by else vals.crossJoin(F.broadcast(stats))
+    # Both sides are small: distinct values, and one statistics row per group.
+    joined = values.join(stats, by) if by else values.crossJoin(F.broadcast(stats))
     span = F.col("_hi") - F.col("_lo")
-    idx = F.when(span == 0, F.lit(0)).otherwise(int_div(F.col("_bins") * (F.col("_x") - F.col("_lo")), F.when(span == 0, 1).otherwise(span)))
+    idx = F.when(span == 0, F.lit(0)).otherwise(
+        int_div(F.col("_bins") * (F.col("_x") - F.col("_lo")), F.when(span == 0, 1).otherwise(span))
+    )
     b = F.least(idx + F.lit(1), F.col("_bins")).cast("int")
-    counts = joined.groupBy(*by, b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counts = joined.groupBy(*by, b.alias("bin")).agg(F.sum("_c").alias("count"))
     # The bin grid: one row per group and bin, ``bins`` a parameter.
     grid = stats.crossJoin(df.sparkSession.range(1, int(bins) + 1).select(F.col("id").cast("int").alias("bin"))).where(
         F.col("bin") <= F.col("_bins")
@@ -95,17 +105,25 @@ def gaussian_density(df: DataFrame, value: str, points: int = 100, decimals: int
     """Gaussian kernel density of one-decimal values on evenly spaced points.
 
     Bandwidth is Scott's rule, ``s * n^(-1/5)`` with the sample deviation
-    ``s``.  Values are first counted per distinct value, so the kernel sum runs
-    over distinct values times grid points, not rows times points.  No rows when
-    there are fewer than two values or they are all equal.
+    ``s``.  Values are first counted per distinct value; the statistics and
+    the kernel sums both come from those counts, so the data is read once and
+    the kernel sum runs over distinct values times grid points, not rows times
+    points.  No rows when there are fewer than two values or they are all
+    equal.
     """
     x = F.col(value)
-    vals = df.where(x.isNotNull()).select(x.alias("_x"))
-    stats = vals.agg(
-        F.count("_x").alias("_n"),
-        rating_stddev("_x").alias("_s"),
-        F.min("_x").cast("double").alias("_mn"),
-        F.max("_x").cast("double").alias("_mx"),
+    tenth = (x.cast("decimal(3,1)") * F.lit(10)).cast("long")
+    weights = df.where(x.isNotNull()).groupBy(tenth.alias("_t")).agg(F.count(F.lit(1)).alias("_w"))
+    n = F.sum("_w")
+    s1 = F.sum(F.col("_w") * F.col("_t"))
+    s2 = F.sum(F.col("_w") * F.col("_t") * F.col("_t"))
+    stats = weights.agg(
+        n.alias("_n"),
+        F.when(
+            n > 1, F.sqrt((n * s2 - s1 * s1).cast("double") / (n * (n - F.lit(1))).cast("double")) / F.lit(10.0)
+        ).alias("_s"),
+        (F.min("_t").cast("double") / F.lit(10.0)).alias("_mn"),
+        (F.max("_t").cast("double") / F.lit(10.0)).alias("_mx"),
     ).where((F.col("_n") >= 2) & (F.col("_s") > 0))
     stats = stats.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
     # One statistics row times ``points`` evaluation points.
@@ -113,12 +131,11 @@ def gaussian_density(df: DataFrame, value: str, points: int = 100, decimals: int
     grid = grid.withColumn(
         "point", F.col("_mn") + F.col("i").cast("double") * (F.col("_mx") - F.col("_mn")) / F.lit(float(points - 1))
     )
-    weights = vals.groupBy("_x").agg(F.count(F.lit(1)).alias("_w")).select(F.col("_x").cast("double").alias("_x"), "_w")
+    values = weights.select((F.col("_t").cast("double") / F.lit(10.0)).alias("_x"), "_w")
     # The grid has ``points`` rows, a parameter, so it is the broadcast side.
-    pairs = weights.crossJoin(F.broadcast(grid))
+    pairs = values.crossJoin(F.broadcast(grid))
     z = (F.col("point") - F.col("_x")) / F.col("_h")
     kernel = F.col("_w").cast("double") * F.exp(-(z * z) / F.lit(2.0))
     dens = pairs.groupBy("i", "point", "_n", "_h").agg(F.sum(kernel).alias("_k"))
     scaled = F.col("_k") / (F.col("_n").cast("double") * F.col("_h") * F.lit(math.sqrt(2 * math.pi)))
     return dens.select("i", "point", F.round(scaled, decimals).alias("density"))
-
