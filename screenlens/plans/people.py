@@ -514,17 +514,26 @@ SELECT c.nconst, n.primaryName, c.count FROM c JOIN names n ON n.nconst = c.ncon
 
 
 def director_rating_trends(
-    crew: DataFrame, basics: DataFrame, ratings: DataFrame, names: DataFrame, top_n: int = 10, period: int = 5
+    crew: DataFrame,
+    basics: DataFrame,
+    ratings: DataFrame,
+    names: DataFrame,
+    top_n: int = 10,
+    period: int = 5,
+    by_id: bool = False,
 ) -> DataFrame:
     """Mean rating per five-year period of the directors with most rated movies.
 
-    Directors are grouped by name, so namesakes merge.  Sums are taken per
-    (director id, period) before names are attached; the per-(name, period)
-    sums feed several branches, so they are checkpointed once.  Each kept name gets a
-    dense grid of periods from the earliest to the latest period of all kept
-    names, so an empty period resets the change column.  Returns
-    ``primaryName, film_count, period_start, period_label, avg_rating, cell``.
+    Directors are grouped by name, so namesakes merge; with ``by_id=True``
+    they are grouped by person id and ``nconst`` leads each row.  Sums are
+    taken per (director id, period) before names are attached; the
+    per-(director, period) sums feed several branches, so they are
+    checkpointed once.  Each kept director gets a dense grid of periods from
+    the earliest to the latest period of all kept directors, so an empty
+    period resets the change column.  Returns ``primaryName, film_count,
+    period_start, period_label, avg_rating, cell``.
     """
+    key = ["nconst", "primaryName"] if by_id else ["primaryName"]
     movies = basics.where(F.col("titleType") == MOVIE).select(
         "tconst", bucket("startYear", period).alias("period_start")
     )
@@ -536,26 +545,26 @@ def director_rating_trends(
     per_id = rows.groupBy("nconst", "period_start").agg(
         F.count(F.lit(1)).alias("_n"), F.sum(tenths("averageRating")).alias("_t")
     )
-    per_name = cut_lineage(
+    per_key = cut_lineage(
         per_id.join(names.select("nconst", "primaryName"), "nconst")
-        .groupBy("primaryName", "period_start")
+        .groupBy(*key, "period_start")
         .agg(F.sum("_n").alias("_n"), F.sum("_t").alias("_t"))
     )
-    counts = per_name.groupBy("primaryName").agg(F.sum("_n").cast("long").alias("film_count"))
-    kept = top_k(counts, top_n, [F.col("film_count").desc(), F.col("primaryName").asc()])
-    dated = per_name.where(F.col("period_start").isNotNull()).join(kept, "primaryName", "left_semi")
+    counts = per_key.groupBy(*key).agg(F.sum("_n").cast("long").alias("film_count"))
+    kept = top_k(counts, top_n, [F.col("film_count").desc(), *[F.col(k).asc() for k in key]])
+    dated = per_key.where(F.col("period_start").isNotNull()).join(kept, key, "left_semi")
     span = dated.agg(F.min("period_start").alias("_lo"), F.max("period_start").alias("_hi"))
-    # The grid is (kept names) x (periods between the bounds): at most top_n rows per period.
+    # The grid is (kept directors) x (periods between the bounds): at most top_n rows per period.
     grid = kept.crossJoin(span).select(
-        "primaryName",
+        *key,
         "film_count",
         F.explode(F.sequence(F.col("_lo"), F.col("_hi"), F.lit(period))).alias("period_start"),
     )
-    cells = grid.join(dated, ["primaryName", "period_start"], "left")
+    cells = grid.join(dated, [*key, "period_start"], "left")
     level = hundredths_half_up(F.col("_t"), F.col("_n") * F.lit(10))
-    w = Window.partitionBy("primaryName").orderBy("period_start")
+    w = Window.partitionBy(*key).orderBy("period_start")
     with_prev = cells.select(
-        "primaryName",
+        *key,
         "film_count",
         "period_start",
         (F.col("_t").cast("double") / F.lit(10.0) / F.col("_n").cast("double")).alias("avg_rating"),
@@ -570,7 +579,7 @@ def director_rating_trends(
         F.col("period_start").cast("string"), F.lit("_"), (F.pmod(F.col("period_start"), F.lit(100)) + F.lit(4)).cast("string")
     )
     return with_prev.select(
-        "primaryName", "film_count", "period_start", label.alias("period_label"), "avg_rating", cell.alias("cell")
+        *key, "film_count", "period_start", label.alias("period_label"), "avg_rating", cell.alias("cell")
     )
 
 

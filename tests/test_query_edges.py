@@ -452,3 +452,15 @@ def test_value_counts_on_several_columns(spark):
     assert rows == {("US", "en"): 2, ("US", None): 1, ("FR", "fr"): 1, (None, None): 1}
     top = profile.value_counts(df, ["country", "language"], top_n=1).collect()
     assert [(r.country, r.language, r["count"]) for r in top] == [("US", "en", 2)]
+
+
+def test_director_trends_by_id_keep_namesakes_apart(spark):
+    basics = [{"tconst": tt(i), "startYear": "2001"} for i in range(3)]
+    ratings = _ratings([(tt(0), 6.0, 10), (tt(1), 8.0, 10), (tt(2), 7.0, 10)])
+    crew = [{"tconst": tt(0), "directors": nm(1)}, {"tconst": tt(1), "directors": nm(2)}, {"tconst": tt(2), "directors": nm(2)}]
+    names = [{"nconst": nm(1), "primaryName": "Same"}, {"nconst": nm(2), "primaryName": "Same"}]
+    cat = make_catalog(spark, title_basics=basics, title_ratings=ratings, title_crew=crew, name_basics=names)
+    merged = people.director_rating_trends(cat.crew, cat.basics, cat.ratings, cat.names).collect()
+    assert [(r.primaryName, r.film_count, r.cell) for r in merged] == [("Same", 3, "7.00")]
+    apart = people.director_rating_trends(cat.crew, cat.basics, cat.ratings, cat.names, by_id=True).collect()
+    assert sorted((r.nconst, r.film_count, r.cell) for r in apart) == [(nm(1), 1, "6.00"), (nm(2), 2, "7.50")]
