@@ -77,10 +77,10 @@ class TokenEncoder:
         return np.concatenate(ids), np.cumsum(np.concatenate(lengths))
 
 
-def parts(batch: pa.RecordBatch, text: int = 1) -> Iterator[pa.RecordBatch]:
-    """Consecutive slices of a batch with about ``PART_BYTES`` of text each."""
+def parts(batch: pa.RecordBatch, text: int = 1, size: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive slices of a batch with about ``size`` bytes of text each."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-    groups = np.cumsum(sizes, dtype=np.int64) // PART_BYTES
+    groups = np.cumsum(sizes, dtype=np.int64) // size
     bounds = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(sizes)]
     for low, high in zip(bounds, bounds[1:]):
         if high > low:
