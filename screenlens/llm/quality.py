@@ -203,8 +203,11 @@ def passes(cutoffs: dict[tuple[str | None, str], int], stratum: str = "lang") ->
     return kept
 
 
-def judge(docs: DataFrame, labels: DataFrame, text: str = "text", stratum: str = "lang") -> DataFrame:
-    """Every row of ``docs`` measured and judged: its columns but the text, ``COUNTS``, ``base_failed`` and ``kept``.
+def judge(docs: DataFrame, labels: DataFrame, text: str = "text", stratum: str = "lang", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every row of ``docs`` measured and judged.
+
+    Columns: ``doc_id``, the stratum, those named by ``keep``, ``COUNTS``,
+    ``base_failed`` and ``kept``.
 
     ``labels`` has ``doc_id`` and ``quality``; of several labels of a document
     the worst counts, and others than 0 and 1 don't.  Texts of fewer than 50
@@ -212,14 +215,21 @@ def judge(docs: DataFrame, labels: DataFrame, text: str = "text", stratum: str =
     and empty texts among them.  The others are kept unless a rule's cutoff
     rejects them.  Without labels there are no cutoffs.
     """
-    keep = [c for c in dict.fromkeys(["doc_id", stratum]) if c in docs.columns]
-    measured = Scratch(docs.sparkSession).save(measure(docs, text, *keep))
+    measured = Scratch(docs.sparkSession).save(measure(docs, text, *dict.fromkeys(["doc_id", stratum, *keep])))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     cutoffs = learn_cutoffs(measured.where(~failed).join(known, "doc_id"), stratum)
     return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & passes(cutoffs, stratum))
 
 
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with their columns.
+
+    Columns named like a count are measured anew, so they can't be passed through.
+    """
+    return judge(docs, labels, keep=tuple(docs.columns)).where("kept").select(*docs.columns)
+
+
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of every document, with cutoffs learned from the labels."""
     docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
