@@ -268,5 +268,6 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
     model = fit(docs)
     if model is None:
         return docs
-    columns = [c for c in docs.columns if c not in ("doc_id", "text")]
-    return predict(docs, model, "text", "text", *columns).where("accepted").select(*docs.columns)
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("_rest")
+    kept = predict(docs.select("doc_id", "text", rest), model, "text", "text", "_rest").where("accepted")
+    return kept.select(*[F.col(c) if c == "text" else F.col("_rest")[c].alias(c) for c in docs.columns])

@@ -223,11 +223,11 @@ def judge(docs: DataFrame, labels: DataFrame, text: str = "text", stratum: str =
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``judge`` keeps, with their columns.
-
-    Columns named like a count are measured anew, so they can't be passed through.
-    """
-    return judge(docs, labels, keep=tuple(docs.columns)).where("kept").select(*docs.columns)
+    """The rows of ``docs`` that ``judge`` keeps, with their columns, whatever their names."""
+    used = ["doc_id", "text", "lang"]
+    rest = F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c not in used]).alias("_rest")
+    kept = judge(docs.select(*used, rest), labels, keep=("text", "_rest")).where("kept")
+    return kept.select(*[F.col(c) if c in used else F.col("_rest")[c].alias(c) for c in docs.columns])
 
 
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:
