@@ -32,6 +32,8 @@ GAP = " " * (ORDER - 1)
 ALPHABET = 1 << 12
 #: Characters of a text that count as independent evidence in ``score``.
 EVIDENCE = 20
+#: Bytes of text scored together; a longer text is scored alone.
+SCORED_BYTES = 8_000_000
 UNKNOWN = "und"
 
 
@@ -161,7 +163,7 @@ def _sample(known: DataFrame, per_language: int) -> DataFrame:
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in (p for batch in batches for p in parts(batch, 0)):
+    for part in (p for batch in batches for p in parts(batch, 0, SCORED_BYTES)):
         words = letters(part.column(0))
         lang = part.column(1).take(pc.list_parent_indices(words))
         table = pa.table({"word": words.flatten(), "lang": lang, "n": pa.array(np.ones(len(lang), np.int64))})
@@ -229,7 +231,7 @@ def predict(docs: DataFrame, model: LanguageModel | None, text: str = "text", *k
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        for part in (p for batch in batches for p in parts(batch, 0)):
+        for part in (p for batch in batches for p in parts(batch, 0, SCORED_BYTES)):
             n = part.num_rows
             lang, score, accepted = np.full(n, UNKNOWN, object), np.zeros(n), np.zeros(n, bool)
             lowest, chars = np.zeros(n), np.zeros(n)
