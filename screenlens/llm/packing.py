@@ -122,7 +122,7 @@ def token_pieces(docs: DataFrame, text: str, tokenizer: str, end_id: int, window
     """One row per piece of at most ``window`` ids, numbered within its task and length class."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, lengths = TokenEncoder(tokenizer), class_lengths(window)
+        encoder, lengths = TokenEncoder.shared(tokenizer), class_lengths(window)
         shard, seen = TaskContext.get().partitionId(), np.zeros(len(lengths), np.int64)
         for part in (p for batch in batches for p in parts(batch)):
             ids, ends = encoder.encode(part.column(1), end_id)

@@ -139,7 +139,7 @@ def write_token_files(
         address = f"{folder}/{part:06d}-{uuid.uuid4().hex}.ids"
         store, place = FileSystem.from_uri(address)
         store.create_dir(place.rpartition("/")[0], recursive=True)
-        encoder = TokenEncoder(path)
+        encoder = TokenEncoder.shared(path)
         with store.open_output_stream(place) as stream:
             writer = TokenFileWriter(stream)
             for rows in (p for batch in batches for p in parts(batch)):

@@ -18,9 +18,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text whose pieces are encoded together; one longer text is one part.
-PART_BYTES = 24_000_000
+PART_BYTES = 16_000_000
 #: Pieces handed to the library at once.
-PIECES = 50_000
+PIECES = 20_000
+#: Pieces whose ids an encoder remembers.
+REMEMBERED = 1_000_000
 #: Marks the cuts; no UTF-8 text holds this byte.
 CUT = b"\xff"
 
@@ -43,6 +45,25 @@ class TokenEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self._forget()
+
+    @classmethod
+    def shared(cls, path: str) -> TokenEncoder:
+        """The encoder that this process keeps for the file, with the pieces it remembers.
+
+        It is held by the tokenizers library's module, which outlasts a task;
+        this module is sent along with each task anew.
+        """
+        import tokenizers
+
+        kept = tokenizers.__dict__.setdefault("_encoders_by_path", {})
+        if path not in kept:
+            kept[path] = cls(path)
+        return kept[path]
+
+    def _forget(self) -> None:
+        self.known = pa.array([], pa.binary())
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and where each text begins and the last ends.
@@ -56,17 +77,36 @@ class TokenEncoder:
         raw = pc.if_else(whole, raw, pc.replace_substring(raw, b" ", CUT + b" "))
         lists = pc.split_pattern(raw, CUT)
         coded = lists.flatten().dictionary_encode()
-        ids, ends = self._encode_pieces(coded.dictionary)
-        codes = coded.indices.to_numpy()
-        starts, lengths = ends[codes], np.diff(ends)[codes]
+        places = self._learn(coded.dictionary)
+        codes = places[coded.indices.to_numpy()]
+        ids, starts, lengths = self.ids, self.ends[codes], np.diff(self.ends)[codes]
         stops = np.concatenate(([0], np.cumsum(lengths)))
         last = stops[lists.offsets.to_numpy() - lists.offsets[0].as_py()] + np.arange(len(texts) + 1)
         out = np.full(last[-1], end_id, np.uint32)
         own = np.ones(len(out), bool)
         own[last[1:] - 1] = False
-        out[own] = ids[np.arange(stops[-1]) + np.repeat(starts - stops[:-1], lengths)]
+        found = np.empty(stops[-1], np.uint32)
+        for low in range(0, len(codes), PIECES):  # in steps, so the places of all ids are never held at once
+            high = min(low + PIECES, len(codes))
+            shift = np.repeat(starts[low:high] - stops[low:high], lengths[low:high])
+            found[stops[low] : stops[high]] = ids[np.arange(stops[low], stops[high]) + shift]
+        out[own] = found
         return out, last
 
+    def _learn(self, pieces: pa.Array) -> np.ndarray:
+        """Encode the pieces not known yet; where each piece is among the known ones."""
+        if len(self.known) + len(pieces) > REMEMBERED:
+            self._forget()
+        places = pc.index_in(pieces, self.known)
+        new = pieces.filter(places.is_null())
+        ids, ends = self._encode_pieces(new)
+        added = np.arange(len(self.known), len(self.known) + len(new))
+        self.known = pa.concat_arrays([self.known, new])
+        self.ids, self.ends = np.concatenate((self.ids, ids)), np.concatenate((self.ends, self.ends[-1] + ends[1:]))
+        out = places.fill_null(0).to_numpy().astype(np.int64)
+        out[places.is_null().to_numpy(zero_copy_only=False)] = added
+        return out
+
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
         for at in range(0, len(pieces), PIECES):
