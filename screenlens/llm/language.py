@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenlens.llm.scratch import Scratch
-from screenlens.llm.tokens import parts
+from screenlens.llm.tokens import text_parts
 
 ORDER = 5
 #: Spaces between words: a word's first letters see only these as context.
@@ -34,6 +34,8 @@ ALPHABET = 1 << 12
 EVIDENCE = 20
 #: Bytes of text scored together; a longer text is scored alone.
 SCORED_BYTES = 8_000_000
+#: Distinct words whose letters are looked up together.
+WORDS = 50_000
 UNKNOWN = "und"
 
 
@@ -108,8 +110,9 @@ class CharacterModels:
         """Bits that each language spends on each word and its end, and the characters that makes."""
         lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
         out, size = np.zeros((len(words), len(self.languages))), np.where(lengths > 0, lengths + 1, 0)
-        filled = np.flatnonzero(lengths)
-        if len(filled):
+        every = np.flatnonzero(lengths)
+        for low in range(0, len(every), WORDS):
+            filled = every[low : low + WORDS]
             text = GAP + GAP.join(words.take(pa.array(filled)).to_pylist()) + " "
             codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
             letter = codes != 32
@@ -163,7 +166,7 @@ def _sample(known: DataFrame, per_language: int) -> DataFrame:
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in (p for batch in batches for p in parts(batch, 0, SCORED_BYTES)):
+    for part in text_parts(batches, 0, SCORED_BYTES):
         words = letters(part.column(0))
         lang = part.column(1).take(pc.list_parent_indices(words))
         table = pa.table({"word": words.flatten(), "lang": lang, "n": pa.array(np.ones(len(lang), np.int64))})
@@ -231,7 +234,7 @@ def predict(docs: DataFrame, model: LanguageModel | None, text: str = "text", *k
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        for part in (p for batch in batches for p in parts(batch, 0, SCORED_BYTES)):
+        for part in text_parts(batches, 0, SCORED_BYTES):
             n = part.num_rows
             lang, score, accepted = np.full(n, UNKNOWN, object), np.zeros(n), np.zeros(n, bool)
             lowest, chars = np.zeros(n), np.zeros(n)

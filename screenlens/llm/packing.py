@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from screenlens.llm.scratch import Scratch
-from screenlens.llm.tokens import TokenEncoder, default_tokenizer, parts
+from screenlens.llm.tokens import TokenEncoder, default_tokenizer, text_parts
 
 #: Lengths of a class differ by at most this fraction.
 CLASS_STEP = 32
@@ -124,7 +124,7 @@ def token_pieces(docs: DataFrame, text: str, tokenizer: str, end_id: int, window
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, lengths = TokenEncoder.shared(tokenizer), class_lengths(window)
         shard, seen = TaskContext.get().partitionId(), np.zeros(len(lengths), np.int64)
-        for part in (p for batch in batches for p in parts(batch)):
+        for part in text_parts(batches, 1):
             ids, ends = encoder.encode(part.column(1), end_id)
             tokens = np.diff(ends)
             count = -(-tokens // window)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenlens.llm.scratch import Scratch
-from screenlens.llm.tokens import parts
+from screenlens.llm.tokens import text_parts
 
 #: Bytes of text measured together; a longer text is measured alone.
 MEASURED_BYTES = 8_000_000
@@ -125,7 +125,7 @@ def measure(docs: DataFrame, text: str = "text", *keep: str) -> DataFrame:
     """The ``COUNTS`` of every row of ``docs``, with its columns ``keep``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for batch in batches for p in parts(batch, 0, MEASURED_BYTES)):
+        for part in text_parts(batches, 0, MEASURED_BYTES):
             counts = measure_texts(part.column(0))
             yield pa.RecordBatch.from_arrays([*part.columns[1:], *map(pa.array, counts.values())], [*keep, *counts])
 

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from screenlens.llm.components import connected_components
 from screenlens.llm.scratch import Scratch
+from screenlens.llm.tokens import release_memory
 
 #: First bit and width of each block of a fingerprint.
 BLOCKS = ((0, 21), (21, 21), (42, 22))
@@ -76,6 +77,7 @@ def fingerprints(docs: DataFrame, text: str = "text", shingle: int = 4) -> DataF
         for batch in batches:
             prints = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+        release_memory()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", text).mapInArrow(run, f"doc_id {kind}, fingerprint long")
@@ -173,6 +175,7 @@ def _compare(max_bits: int):
                     yield pd.DataFrame({"a": x, "b": y})
             last = settled & (group == group[-1]) if len(group) else settled
             held_cell, held = cells[last], prints[last]
+        release_memory()
 
     return run
 

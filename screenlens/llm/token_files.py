@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from screenlens.llm.scratch import Scratch
-from screenlens.llm.tokens import TokenEncoder, default_tokenizer, parts
+from screenlens.llm.tokens import TokenEncoder, default_tokenizer, text_parts
 
 MAGIC = b"IDPLANE1"
 #: Ids in a block.
@@ -142,7 +142,7 @@ def write_token_files(
         encoder = TokenEncoder.shared(path)
         with store.open_output_stream(place) as stream:
             writer = TokenFileWriter(stream)
-            for rows in (p for batch in batches for p in parts(batch)):
+            for rows in text_parts(batches, 1):
                 ids, ends = encoder.encode(rows.column(1), end_id)
                 own = rows.column(0)
                 null = own.is_null().to_numpy(zero_copy_only=False)

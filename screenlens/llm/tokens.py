@@ -9,6 +9,8 @@ ids of the whole text, found several times faster, since words repeat.
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
 import os
 from collections.abc import Iterator
 from itertools import chain
@@ -125,3 +127,20 @@ def parts(batch: pa.RecordBatch, text: int = 1, size: int = PART_BYTES) -> Itera
     for low, high in zip(bounds, bounds[1:]):
         if high > low:
             yield batch.slice(low, high - low)
+
+
+def text_parts(batches: Iterator[pa.RecordBatch], text: int = 0, size: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """The ``parts`` of all batches of a task; then memory that is free goes back to the machine.
+
+    A worker process waits for its next task, and all share one machine's memory.
+    """
+    for batch in batches:
+        yield from parts(batch, text, size)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the operating system, where its C library can."""
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(OSError, AttributeError):
+        ctypes.CDLL(None).malloc_trim(0)
