@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from screenlens.llm.scratch import Scratch
+from screenlens.llm.scratch import Scratch, small_arrow_batches
 from screenlens.llm.tokens import TokenEncoder, default_tokenizer, text_parts
 
 #: Lengths of a class differ by at most this fraction.
@@ -182,7 +182,8 @@ def pack(
     a ``doc_id`` are documents of their own; other columns are ignored.
     """
     scratch = Scratch(docs.sparkSession)
-    pieces = scratch.save(token_pieces(docs, text, tokenizer or default_tokenizer(), end_id, window))
+    with small_arrow_batches(docs.sparkSession):
+        pieces = scratch.save(token_pieces(docs, text, tokenizer or default_tokenizer(), end_id, window))
     counts = scratch.save(pieces.groupBy("shard", "class").count())
     histogram = np.zeros(len(class_lengths(window)), np.int64)
     for row in counts.groupBy("class").agg(F.sum("count").alias("n")).collect():  # at most one row per class

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import atexit
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,3 +48,15 @@ class Scratch:
             jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
         except Exception:  # the session has ended: its own clean-up is all that is left
             pass
+
+
+@contextmanager
+def small_arrow_batches(spark: SparkSession, size: str = "8m") -> Iterator[None]:
+    """Hand Python workers at most ``size`` of rows at once while the block runs its jobs."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

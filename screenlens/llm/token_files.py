@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from screenlens.llm.scratch import Scratch
+from screenlens.llm.scratch import Scratch, small_arrow_batches
 from screenlens.llm.tokens import TokenEncoder, default_tokenizer, text_parts
 
 MAGIC = b"IDPLANE1"
@@ -190,5 +190,6 @@ def token_files_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files under the shared scratch folder and read them back."""
     scratch = Scratch(spark)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    files = scratch.save(write_token_files(docs, f"{scratch.folder}/ids"))
+    with small_arrow_batches(spark):
+        files = scratch.save(write_token_files(docs, f"{scratch.folder}/ids"))
     return read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
