@@ -34,7 +34,7 @@ def is_present(c: str | Column) -> Column:
 def plain_int(c: str | Column) -> Column:
     """The int value of a plain decimal integer text, else NULL."""
     c = col(c)
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))
 
 
 def split_list(c: str | Column) -> Column:
@@ -63,6 +63,24 @@ def exact_mean(c: str | Column) -> Column:
     return F.try_divide(F.sum(c).cast("double"), F.count(c).cast("double"))
 
 
+def mean_rating(rating: str | Column) -> Column:
+    """Mean of one-decimal ratings (aggregate).
+
+    It divides whole tenths, so ratings with equal means always give equal
+    doubles and tie in a ranking.
+    """
+    return F.try_divide(F.sum(tenths(rating)).cast("double"), F.count(col(rating)).cast("double")) / F.lit(10.0)
+
+
+def whole_variance(n: Column, total: Column, squares: Column) -> Column:
+    """Sample variance of whole numbers from their count, sum and sum of squares.
+
+    The products are taken in 38 digits, far beyond what a long can hold.
+    """
+    n, total, squares = (c.cast("decimal(19,0)") for c in (n, total, squares))
+    return (n * squares - total * total).cast("double") / (n * (n - F.lit(1))).cast("double")
+
+
 def rating_stddev(rating: str | Column) -> Column:
     """Sample standard deviation of ratings from exact sums of tenths.
 
@@ -70,20 +88,12 @@ def rating_stddev(rating: str | Column) -> Column:
     tenths; NULL for fewer than two values.
     """
     x = tenths(rating)
-    n = F.count(x)
-    s1 = F.sum(x)
-    s2 = F.sum(x * x)
-    return F.when(
-        n > 1,
-        F.sqrt((n * s2 - s1 * s1).cast("double") / (n * (n - F.lit(1))).cast("double")) / F.lit(10.0),
-    )
+    return F.when(F.count(x) > 1, F.sqrt(whole_variance(F.count(x), F.sum(x), F.sum(x * x))) / F.lit(10.0))
 
 
 def int_div(a: Column, b: Column) -> Column:
     """Exact floor division of a non-negative long by a positive long."""
-    a = a.cast("long")
-    b = b.cast("long")
-    return ((a - F.pmod(a, b)) / b).cast("long")
+    return F.call_function("div", a.cast("long"), b.cast("long"))
 
 
 def hundredths_half_up(numerator: Column, denominator: Column) -> Column:

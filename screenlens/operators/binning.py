@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenlens.functions.columns import int_div
+from screenlens.functions.columns import int_div, whole_variance
 
 
 def equal_width_histogram(
@@ -119,9 +119,7 @@ def gaussian_density(df: DataFrame, value: str, points: int = 100, decimals: int
     s2 = F.sum(F.col("_w") * F.col("_t") * F.col("_t"))
     stats = weights.agg(
         n.alias("_n"),
-        F.when(
-            n > 1, F.sqrt((n * s2 - s1 * s1).cast("double") / (n * (n - F.lit(1))).cast("double")) / F.lit(10.0)
-        ).alias("_s"),
+        F.when(n > 1, F.sqrt(whole_variance(n, s1, s2)) / F.lit(10.0)).alias("_s"),
         (F.min("_t").cast("double") / F.lit(10.0)).alias("_mn"),
         (F.max("_t").cast("double") / F.lit(10.0)).alias("_mx"),
     ).where((F.col("_n") >= 2) & (F.col("_s") > 0))

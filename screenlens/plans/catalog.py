@@ -75,11 +75,6 @@ class Catalog:
     def ratings(self) -> DataFrame:
         return clean.clean_title_ratings(self.raw("title_ratings"))
 
-    @cached_property
-    def rated(self) -> DataFrame:
-        """Ratings with both a rating and a vote count."""
-        return self.ratings.where(F.col("averageRating").isNotNull() & F.col("numVotes").isNotNull())
-
     @cached_property
     def akas(self) -> DataFrame:
         return clean.clean_title_akas(self.raw("title_akas"), self.raw("country_codes"))

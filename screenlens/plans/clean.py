@@ -147,6 +147,16 @@ def clean_title_ratings(raw: DataFrame) -> DataFrame:
     )
 
 
+def rated(ratings: DataFrame) -> DataFrame:
+    """The rows with a rating, for queries that need no vote counts."""
+    return ratings.where(F.col("averageRating").isNotNull())
+
+
+def voted(ratings: DataFrame) -> DataFrame:
+    """The rows with a rating and a vote count, for queries that rank by or add up both."""
+    return rated(ratings).where(F.col("numVotes").isNotNull())
+
+
 def clean_title_akas(raw: DataFrame, countries: DataFrame, dedupe: bool = True) -> DataFrame:
     """Aliases with known-or-'Unknown' region and language and a country name.
 
@@ -296,9 +306,8 @@ names AS (
       AND NOT ((primaryProfession IS NULL OR primaryProfession = '\N')
                AND (knownForTitles IS NULL OR knownForTitles = '\N'))
 ),
-rated AS (
-    SELECT * FROM ratings WHERE averageRating IS NOT NULL AND numVotes IS NOT NULL
-)
+rated AS (SELECT * FROM ratings WHERE averageRating IS NOT NULL),
+voted AS (SELECT * FROM rated WHERE numVotes IS NOT NULL)
 """
 
 CLEAN_TITLE_BASICS_SQL = CLEANED_TABLES_SQL + "SELECT * FROM basics"

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from screenlens.functions.columns import (
     bucket,
-    exact_mean,
     hundredths_half_up,
     is_actor,
+    mean_rating,
     shortest_decimal,
     tenths,
     two_decimals,
@@ -26,15 +26,11 @@ from screenlens.functions.columns import (
 from screenlens.operators.lineage import cut_lineage
 from screenlens.operators.ranking import first_per_group, positions, top_k
 from screenlens.plans.catalog import Catalog
-from screenlens.plans.clean import CLEANED_TABLES_SQL
+from screenlens.plans.clean import CLEANED_TABLES_SQL, rated, voted
 
 MOVIE = "movie"
 
 
-def _rated(ratings: DataFrame) -> DataFrame:
-    return ratings.where(F.col("averageRating").isNotNull() & F.col("numVotes").isNotNull())
-
-
 def _with_names(counts: DataFrame, names: DataFrame, id_col: str, how: str = "left") -> DataFrame:
     """Attach ``primaryName`` to one-row-per-person results."""
     people = names.select(F.col("nconst").alias(id_col), "primaryName")
@@ -57,7 +53,7 @@ def actors_in_popular_flops(
     The most-voted titles are taken first, then those rated below
     ``max_rating``; the selection has at most ``top_n`` rows and is broadcast.
     """
-    top = top_k(_rated(ratings), top_n, [F.col("numVotes").desc(), F.col("tconst").asc()])
+    top = top_k(voted(ratings), top_n, [F.col("numVotes").desc(), F.col("tconst").asc()])
     flops = top.where(F.col("averageRating") < max_rating).select("tconst")
     counts = (
         _actor_credits(principals)
@@ -74,7 +70,7 @@ def actors_in_popular_flops_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ACTORS_IN_POPULAR_FLOPS_SQL = CLEANED_TABLES_SQL + """
-, top AS (SELECT * FROM rated ORDER BY numVotes DESC, tconst ASC LIMIT 5000),
+, top AS (SELECT * FROM voted ORDER BY numVotes DESC, tconst ASC LIMIT 5000),
 c AS (
     SELECT p.nconst, count(DISTINCT p.tconst) AS film_count
     FROM principals p JOIN top t ON t.tconst = p.tconst
@@ -189,7 +185,7 @@ def writers_of_popular_flops(
         basics.where(F.col("titleType") == MOVIE)
         .select("tconst")
         .join(
-            _rated(ratings).where((F.col("averageRating") < max_rating) & (F.col("numVotes") > min_votes)),
+            rated(ratings).where((F.col("averageRating") < max_rating) & (F.col("numVotes") > min_votes)),
             "tconst",
         )
     )
@@ -312,13 +308,13 @@ def top_directors(
     movies = (
         basics.where(F.col("titleType") == MOVIE)
         .select("tconst")
-        .join(_rated(ratings).where(F.col("numVotes") >= min_votes).select("tconst", "averageRating"), "tconst")
+        .join(rated(ratings).where(F.col("numVotes") >= min_votes).select("tconst", "averageRating"), "tconst")
     )
     means = (
         movies.join(crew.select("tconst", "directors"), "tconst")
         .select(F.explode("directors").alias("director"), "averageRating")
         .groupBy("director")
-        .agg(exact_mean("averageRating").alias("avg_rating"))
+        .agg(mean_rating("averageRating").alias("avg_rating"))
     )
     best = top_k(means, top_n, [F.col("avg_rating").desc(), F.col("director").asc()])
     # At most top_n rows reach this window.
@@ -337,7 +333,7 @@ TOP_DIRECTORS_SQL = CLEANED_TABLES_SQL + """
     FROM basics b JOIN rated r ON r.tconst = b.tconst JOIN crew c ON c.tconst = b.tconst
     WHERE b.titleType = 'movie' AND r.numVotes >= 1000
 ),
-m AS (SELECT director, CAST(sum(averageRating) AS DOUBLE) / count(averageRating) AS avg_rating FROM d GROUP BY director)
+m AS (SELECT director, CAST(sum(CAST(averageRating * 10 AS BIGINT)) AS DOUBLE) / count(averageRating) / 10 AS avg_rating FROM d GROUP BY director)
 SELECT director, avg_rating, CAST(rank AS INTEGER) AS rank FROM (
     SELECT *, row_number() OVER (ORDER BY avg_rating DESC, director ASC) AS rank FROM m
 ) WHERE rank <= 10
@@ -421,12 +417,12 @@ def best_director_per_genre(
     rows = (
         basics.where(F.col("titleType") == MOVIE)
         .select("tconst", F.explode("genres").alias("genre"))
-        .join(_rated(ratings).select("tconst", "averageRating"), "tconst")
+        .join(rated(ratings).select("tconst", "averageRating"), "tconst")
         .join(crew.select("tconst", F.explode("directors").alias("director")), "tconst")
     )
     stats = (
         rows.groupBy("director", "genre")
-        .agg(F.count(F.lit(1)).alias("movie_count"), exact_mean("averageRating").alias("avg_rating"))
+        .agg(F.count(F.lit(1)).alias("movie_count"), mean_rating("averageRating").alias("avg_rating"))
         .where(F.col("movie_count") >= min_movies)
     )
     best = first_per_group(
@@ -449,7 +445,7 @@ BEST_DIRECTOR_PER_GENRE_SQL = CLEANED_TABLES_SQL + """
 ),
 s AS (
     SELECT director, genre, count(*) AS movie_count,
-           CAST(sum(averageRating) AS DOUBLE) / count(averageRating) AS avg_rating
+           CAST(sum(CAST(averageRating * 10 AS BIGINT)) AS DOUBLE) / count(averageRating) / 10 AS avg_rating
     FROM r GROUP BY director, genre HAVING count(*) >= 15
 ),
 b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY genre ORDER BY avg_rating DESC, director) AS rn FROM s) WHERE rn = 1)
@@ -477,7 +473,7 @@ def actors_in_most_voted_flops(
     flops = (
         basics.where(F.col("titleType") == MOVIE)
         .select("tconst")
-        .join(_rated(ratings).where(F.col("averageRating") < max_rating), "tconst")
+        .join(voted(ratings).where(F.col("averageRating") < max_rating), "tconst")
     )
     top = top_k(flops, top_n, [F.col("numVotes").desc(), F.col("tconst").asc()]).select("tconst")
     # At most top_n titles: a broadcast bounded by the parameter.
@@ -497,7 +493,7 @@ def actors_in_most_voted_flops_job(spark: SparkSession, folder: str) -> DataFram
 
 ACTORS_IN_MOST_VOTED_FLOPS_SQL = CLEANED_TABLES_SQL + """
 , top AS (
-    SELECT b.tconst FROM basics b JOIN rated r ON r.tconst = b.tconst
+    SELECT b.tconst FROM basics b JOIN voted r ON r.tconst = b.tconst
     WHERE b.titleType = 'movie' AND r.averageRating < 5.0
     ORDER BY r.numVotes DESC, b.tconst ASC LIMIT 500
 ),
@@ -540,7 +536,7 @@ def director_rating_trends(
     rows = (
         crew.select("tconst", F.explode("directors").alias("nconst"))
         .join(movies, "tconst")
-        .join(_rated(ratings).select("tconst", "averageRating"), "tconst")
+        .join(rated(ratings).select("tconst", "averageRating"), "tconst")
     )
     per_id = rows.groupBy("nconst", "period_start").agg(
         F.count(F.lit(1)).alias("_n"), F.sum(tenths("averageRating")).alias("_t")
@@ -576,7 +572,7 @@ def director_rating_trends(
         .otherwise(shortest_decimal(F.col("_level") - F.col("_prev")))
     )
     label = F.concat(
-        F.col("period_start").cast("string"), F.lit("_"), (F.pmod(F.col("period_start"), F.lit(100)) + F.lit(4)).cast("string")
+        F.col("period_start").cast("string"), F.lit("_"), (F.pmod(F.col("period_start"), F.lit(100)) + F.lit(period - 1)).cast("string")
     )
     return with_prev.select(
         *key, "film_count", "period_start", label.alias("period_label"), "avg_rating", cell.alias("cell")
@@ -586,17 +582,25 @@ def director_rating_trends(
 def director_rating_trends_report(trends: DataFrame) -> DataFrame:
     """The wide form: one row per period, one text column per director name.
 
-    Dots are removed from the names used as column headers.  The column set
-    depends on the data, so Spark runs one small job to find the names.
+    Dots are removed from the names used as column headers.  A header that
+    equals an earlier one, or ``year``, but for case gets the next free number
+    behind it, so every director keeps a column.  The column set depends on the
+    data, so Spark runs one small job to find the names.
     """
-    wide = (
-        trends.withColumn("_col", F.regexp_replace("primaryName", r"\.", ""))
-        .groupBy("period_start", "period_label")
-        .pivot("_col")
-        .agg(F.first("cell"))
-    )
-    directors = [c for c in wide.columns if c not in ("period_start", "period_label")]
-    return wide.orderBy("period_start").select(F.col("period_label").alias("year"), *directors)
+    names = [row[0] for row in trends.select("primaryName").distinct().orderBy("primaryName").collect()]
+    headers, taken = [], {"year"}
+    for name in names:
+        header = plain = name.replace(".", "")
+        number = 1
+        while header.lower() in taken:
+            number += 1
+            header = f"{plain} {number}"
+        taken.add(header.lower())
+        headers.append(header)
+    cells = [F.max(F.when(F.col("primaryName") == name, F.col("cell"))) for name in names]
+    labelled = F.first("period_label")
+    wide = trends.groupBy("period_start").agg(*[c.alias(f"_{i}") for i, c in enumerate([labelled, *cells])])
+    return wide.orderBy("period_start").drop("period_start").toDF("year", *headers)
 
 
 def director_rating_trends_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -712,7 +716,7 @@ def frequent_action_actors(
         basics.where((F.col("titleType") == MOVIE) & F.array_contains("genres", genre))
         .select("tconst")
         .join(
-            _rated(ratings).where((F.col("averageRating") > min_rating) & (F.col("numVotes") >= min_votes)),
+            rated(ratings).where((F.col("averageRating") > min_rating) & (F.col("numVotes") >= min_votes)),
             "tconst",
         )
         .select("tconst")
@@ -782,7 +786,7 @@ def last_year_best_by_active_creators(
         .distinct()
     )
     candidates = dated.where(F.col("startYear") == last).join(
-        _rated(ratings).where(F.col("numVotes") >= min_votes), "tconst"
+        rated(ratings).where(F.col("numVotes") >= min_votes), "tconst"
     )
     active = (
         roles.join(candidates.select("tconst"), "tconst", "left_semi")

@@ -16,10 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenlens.functions.columns import bucket, exact_mean, is_actor
+from screenlens.functions.columns import bucket, is_actor, mean_rating, tenths
 from screenlens.operators.ranking import ntile_in_groups, rank_by_counts, top_k, top_k_per_group
 from screenlens.plans.catalog import Catalog
-from screenlens.plans.clean import CLEANED_TABLES_SQL, UNKNOWN
+from screenlens.plans.clean import CLEANED_TABLES_SQL, UNKNOWN, rated
 
 # Reports run from a catalog folder are pinned to this as-of year so that a
 # rerun gives the same rows whatever the date; the query functions default to
@@ -33,10 +33,6 @@ def _current_year() -> int:
     return datetime.date.today().year
 
 
-def _rated(ratings: DataFrame) -> DataFrame:
-    return ratings.where(F.col("averageRating").isNotNull() & F.col("numVotes").isNotNull())
-
-
 def _known_region(akas: DataFrame) -> DataFrame:
     return akas.where(F.col("region") != UNKNOWN)
 
@@ -98,7 +94,7 @@ def blockbuster_actors_by_region(
     counts once.  People are grouped by name, so namesakes merge; with
     ``by_id=True`` they are grouped by person id and ``nconst`` leads the row.
     """
-    titles = _rated(ratings).where(
+    titles = rated(ratings).where(
         (F.col("averageRating") > min_rating) & (F.col("numVotes") > min_votes)
     ).select("tconst")
     pairs = _actor_region_appearances(titles, akas, principals, names, by_id)
@@ -119,7 +115,7 @@ def high_rated_actors_by_region(
 
     Namesakes merge unless ``by_id=True``, which keeps one row per person id.
     """
-    titles = _rated(ratings).where(F.col("averageRating") >= min_rating).select("tconst")
+    titles = rated(ratings).where(F.col("averageRating") >= min_rating).select("tconst")
     pairs = _actor_region_appearances(titles, akas, principals, names, by_id)
     return pairs.select(
         *(["nconst"] if by_id else []), F.col("primaryName").alias("actor_name"), "region", "appearances"
@@ -173,7 +169,7 @@ def language_rating_trends(
     titles = (
         basics.where(F.col("startYear").isNotNull())
         .select("tconst", "startYear")
-        .join(_rated(ratings).select("tconst", "averageRating"), "tconst")
+        .join(rated(ratings).select("tconst", "averageRating"), "tconst")
     )
     aliases = (
         akas.where(F.col("language") != UNKNOWN)
@@ -218,7 +214,7 @@ s AS (
     SELECT language,
            CAST(sum(averageRating) FILTER (WHERE startYear >= 2025 - 5) AS DOUBLE)
                / count(averageRating) FILTER (WHERE startYear >= 2025 - 5) AS recent,
-           CAST(sum(averageRating) AS DOUBLE) / count(averageRating) AS alltime
+           CAST(sum(CAST(averageRating * 10 AS BIGINT)) AS DOUBLE) / count(averageRating) / 10 AS alltime
     FROM r GROUP BY language HAVING count(*) FILTER (WHERE startYear >= 2025 - 5) > 0
 )
 SELECT language, recent AS Avg_Rating_Last_5_Years, alltime AS Avg_Rating_All_Time,
@@ -242,13 +238,12 @@ def recent_titles_by_region(
     year = _current_year() if as_of_year is None else as_of_year
     recent = basics.where(F.col("startYear") >= year - 5).select("tconst")
     aliases = _aliases_per_title_region(akas).join(recent, "tconst", "left_semi")
-    rated = _rated(ratings).select("tconst", "averageRating")
-    joined = aliases.join(rated, "tconst", "left")
+    joined = aliases.join(rated(ratings).select("tconst", "averageRating"), "tconst", "left")
     return joined.groupBy("region").agg(
         F.sum("_aliases").cast("long").alias("num_original_titles"),
         F.try_divide(
-            F.sum(F.col("averageRating") * F.col("_aliases")).cast("double"),
-            F.sum(F.when(F.col("averageRating").isNotNull(), F.col("_aliases"))).cast("double"),
+            F.sum(tenths("averageRating") * F.col("_aliases")).cast("double"),
+            F.sum(F.when(F.col("averageRating").isNotNull(), F.col("_aliases"))).cast("double") * 10,
         ).alias("avg_rating"),
     )
 
@@ -261,7 +256,7 @@ def recent_titles_by_region_job(spark: SparkSession, folder: str) -> DataFrame:
 _RECENT_BY_REGION_SQL = """
 , rr AS (
     SELECT a.region, count(*) AS num_original_titles,
-           CAST(sum(x.averageRating) AS DOUBLE) / count(x.averageRating) AS avg_rating
+           CAST(sum(CAST(x.averageRating * 10 AS BIGINT)) AS DOUBLE) / count(x.averageRating) / 10 AS avg_rating
     FROM akas a JOIN basics b ON b.tconst = a.titleId LEFT JOIN rated x ON x.tconst = a.titleId
     WHERE a.region <> 'Unknown' AND b.startYear >= 2025 - 5
     GROUP BY a.region
@@ -316,7 +311,7 @@ def ranked_aliases_by_region(
     rows = (
         _known_region(akas)
         .join(recent, "titleId", "left_semi")
-        .join(_rated(ratings).select(F.col("tconst").alias("titleId"), "averageRating"), "titleId")
+        .join(rated(ratings).select(F.col("tconst").alias("titleId"), "averageRating"), "titleId")
         .select("title", "region", "averageRating")
     )
     return rank_by_counts(rows, ["region"], "averageRating", "rank_by_rating").select(
@@ -347,7 +342,7 @@ def rating_quartiles_by_region(akas: DataFrame, basics: DataFrame, ratings: Data
         _known_region(akas)
         .select("titleId", "ordering", "region")
         .join(basics.select(F.col("tconst").alias("titleId"), "primaryTitle"), "titleId")
-        .join(_rated(ratings).select(F.col("tconst").alias("titleId"), "averageRating"), "titleId")
+        .join(rated(ratings).select(F.col("tconst").alias("titleId"), "averageRating"), "titleId")
     )
     quartiles = ntile_in_groups(
         rows, ["region"], [F.col("averageRating").desc(), F.col("titleId").asc(), F.col("ordering").asc()], 4,
@@ -429,13 +424,13 @@ def top_regions_by_rating(
     movies = (
         basics.where(F.col("titleType") == "movie")
         .select("tconst")
-        .join(_rated(ratings).where(F.col("numVotes") >= min_votes).select("tconst", "averageRating"), "tconst")
+        .join(rated(ratings).where(F.col("numVotes") >= min_votes).select("tconst", "averageRating"), "tconst")
     )
     aliases = akas.groupBy(F.col("titleId").alias("tconst"), "region").agg(F.count(F.lit(1)).alias("_w"))
     means = (
         aliases.join(movies, "tconst")
         .groupBy("region")
-        .agg((F.sum(F.col("averageRating") * F.col("_w")).cast("double") / F.sum("_w").cast("double")).alias("avg_rating"))
+        .agg((F.sum(tenths("averageRating") * F.col("_w")).cast("double") / F.sum("_w").cast("double") / 10).alias("avg_rating"))
     )
     best = top_k(means, top_n, [F.col("avg_rating").desc(), F.col("region").asc()])
     return map_labels(best, "region", countries.select("region_code", "country_name"), UNKNOWN, "country")
@@ -448,7 +443,7 @@ def top_regions_by_rating_job(spark: SparkSession, folder: str) -> DataFrame:
 
 TOP_REGIONS_BY_RATING_SQL = CLEANED_TABLES_SQL + """
 , m AS (
-    SELECT a.region, CAST(sum(x.averageRating) AS DOUBLE) / count(x.averageRating) AS avg_rating
+    SELECT a.region, CAST(sum(CAST(x.averageRating * 10 AS BIGINT)) AS DOUBLE) / count(x.averageRating) / 10 AS avg_rating
     FROM akas a JOIN basics b ON b.tconst = a.titleId JOIN rated x ON x.tconst = a.titleId
     WHERE b.titleType = 'movie' AND x.numVotes >= 1000
     GROUP BY a.region ORDER BY avg_rating DESC, a.region ASC LIMIT 10
@@ -482,12 +477,12 @@ def top_directors_by_decade(
         )
         .select("tconst", bucket("startYear", 10).alias("decade"))
         .join(in_regions, "tconst", "left_semi")
-        .join(_rated(ratings).select("tconst", "averageRating"), "tconst")
+        .join(rated(ratings).select("tconst", "averageRating"), "tconst")
     )
     stats = (
         movies.join(crew.select("tconst", F.explode(F.array_distinct("directors")).alias("director")), "tconst")
         .groupBy("decade", "director")
-        .agg(exact_mean("averageRating").alias("avg_rating"), F.count(F.lit(1)).alias("movie_count"))
+        .agg(mean_rating("averageRating").alias("avg_rating"), F.count(F.lit(1)).alias("movie_count"))
         .where(F.col("movie_count") >= min_movies)
     )
     return top_k_per_group(
@@ -509,7 +504,7 @@ TOP_DIRECTORS_BY_DECADE_SQL = CLEANED_TABLES_SQL + """
 ),
 d AS (SELECT DISTINCT tconst, unnest(directors) AS director FROM crew),
 s AS (
-    SELECT m.decade, d.director, CAST(sum(m.averageRating) AS DOUBLE) / count(*) AS avg_rating, count(*) AS movie_count
+    SELECT m.decade, d.director, CAST(sum(CAST(m.averageRating * 10 AS BIGINT)) AS DOUBLE) / count(*) / 10 AS avg_rating, count(*) AS movie_count
     FROM m JOIN d ON d.tconst = m.tconst GROUP BY m.decade, d.director HAVING count(*) >= 3
 )
 SELECT decade, director, avg_rating, movie_count FROM (

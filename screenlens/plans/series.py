@@ -11,18 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from screenlens.functions.columns import exact_mean, is_actor, rating_stddev, tenths
+from screenlens.functions.columns import is_actor, mean_rating, rating_stddev, tenths
 from screenlens.operators.ranking import previous_in_order, top_k
 from screenlens.plans.catalog import Catalog
-from screenlens.plans.clean import CLEANED_TABLES_SQL, UNKNOWN
+from screenlens.plans.clean import CLEANED_TABLES_SQL, UNKNOWN, rated, voted
 
 SERIES = "tvSeries"
 
 
-def _rated(ratings: DataFrame) -> DataFrame:
-    return ratings.where(F.col("averageRating").isNotNull() & F.col("numVotes").isNotNull())
-
-
 def _series(basics: DataFrame) -> DataFrame:
     return basics.where(F.col("titleType") == SERIES)
 
@@ -56,7 +52,7 @@ def series_above_mean_length(
     group = (
         _series(basics)
         .select("tconst", "primaryTitle")
-        .join(_rated(ratings).where(F.col("averageRating") > rating_threshold), "tconst")
+        .join(voted(ratings).where(F.col("averageRating") > rating_threshold), "tconst")
         .join(_episode_counts(episodes), "tconst")
     )
     totals = group.agg(F.sum("numEpisodes").alias("_sum"), F.count(F.lit(1)).alias("_cnt"))
@@ -88,7 +84,7 @@ ORDER BY numEpisodes DESC, b.tconst
 SERIES_ABOVE_MEAN_LENGTH_SQL = CLEANED_TABLES_SQL + """
 , g AS (
     SELECT b.tconst, b.primaryTitle, r.averageRating, r.numVotes, count(*) AS numEpisodes
-    FROM basics b JOIN rated r ON r.tconst = b.tconst JOIN episodes e ON e.parentTconst = b.tconst
+    FROM basics b JOIN voted r ON r.tconst = b.tconst JOIN episodes e ON e.parentTconst = b.tconst
     WHERE b.titleType = 'tvSeries' AND r.averageRating > 7.0
     GROUP BY b.tconst, b.primaryTitle, r.averageRating, r.numVotes
 )
@@ -202,10 +198,10 @@ def consistent_series(
     """Parents with the best mean episode rating, steadier first on ties."""
     stats = (
         episodes.select("tconst", "parentTconst")
-        .join(_rated(ratings), "tconst")
+        .join(voted(ratings), "tconst")
         .groupBy("parentTconst")
         .agg(
-            exact_mean("averageRating").alias("avg_rating"),
+            mean_rating("averageRating").alias("avg_rating"),
             rating_stddev("averageRating").alias("stddev_rating"),
             F.count(F.lit(1)).alias("episode_count"),
             F.sum("numVotes").cast("long").alias("total_votes"),
@@ -228,13 +224,13 @@ def consistent_series_job(spark: SparkSession, folder: str) -> DataFrame:
 CONSISTENT_SERIES_SQL = CLEANED_TABLES_SQL + """
 , s AS (
     SELECT e.parentTconst,
-           CAST(sum(r.averageRating) AS DOUBLE) / count(*) AS avg_rating,
+           CAST(sum(CAST(r.averageRating * 10 AS BIGINT)) AS DOUBLE) / count(*) / 10 AS avg_rating,
            CASE WHEN count(*) > 1 THEN
                sqrt(CAST(count(*) * sum(CAST(r.averageRating * 10 AS BIGINT) * CAST(r.averageRating * 10 AS BIGINT))
                          - sum(CAST(r.averageRating * 10 AS BIGINT)) * sum(CAST(r.averageRating * 10 AS BIGINT)) AS DOUBLE)
                     / CAST(count(*) * (count(*) - 1) AS DOUBLE)) / 10.0 END AS stddev_rating,
            count(*) AS episode_count, CAST(sum(r.numVotes) AS BIGINT) AS total_votes
-    FROM episodes e JOIN rated r ON r.tconst = e.tconst
+    FROM episodes e JOIN voted r ON r.tconst = e.tconst
     GROUP BY e.parentTconst
     HAVING count(*) >= 3 AND sum(r.numVotes) >= 100000
 )
@@ -297,12 +293,12 @@ def episode_rating_drops(episodes: DataFrame, ratings: DataFrame, basics: DataFr
     numbering and an equi-join, so a parent with a huge share of episodes is
     spread over many tasks.
     """
-    rated = (
+    well_voted = (
         episodes.select("tconst", "parentTconst", "seasonNumber", "episodeNumber")
-        .join(_rated(ratings).where(F.col("numVotes") >= min_votes), "tconst")
+        .join(rated(ratings).where(F.col("numVotes") >= min_votes), "tconst")
     )
     with_prev = previous_in_order(
-        rated, ["parentTconst"], ["seasonNumber", "episodeNumber", "tconst"], ["averageRating"], "previous_"
+        well_voted, ["parentTconst"], ["seasonNumber", "episodeNumber", "tconst"], ["averageRating"], "previous_"
     )
     drops = with_prev.where(F.col("averageRating") < F.col("previous_averageRating")).select(
         "tconst", "parentTconst", "seasonNumber", "episodeNumber", "averageRating", "numVotes",
@@ -354,7 +350,7 @@ def series_with_top_episodes(
     top_n: int = 10,
 ) -> DataFrame:
     """Series with the most episodes rated at least ``min_rating`` with ``min_votes`` votes."""
-    outstanding = _rated(ratings).where((F.col("averageRating") >= min_rating) & (F.col("numVotes") >= min_votes))
+    outstanding = rated(ratings).where((F.col("averageRating") >= min_rating) & (F.col("numVotes") >= min_votes))
     counts = (
         episodes.select("tconst", "parentTconst")
         .join(outstanding.select("tconst"), "tconst")
@@ -395,7 +391,7 @@ def declining_seasons(episodes: DataFrame, ratings: DataFrame, basics: DataFrame
     """
     seasons = (
         episodes.select("tconst", "parentTconst", "seasonNumber")
-        .join(_rated(ratings).select("tconst", "averageRating"), "tconst")
+        .join(rated(ratings).select("tconst", "averageRating"), "tconst")
         .groupBy("parentTconst", "seasonNumber")
         .agg(F.sum(tenths("averageRating")).alias("_t"), F.count(F.lit(1)).alias("_n"))
         .join(_series(basics).select(F.col("tconst").alias("parentTconst")), "parentTconst", "left_semi")
@@ -457,15 +453,13 @@ def season_rating_trends(episodes: DataFrame, ratings: DataFrame, basics: DataFr
     """
     seasons = (
         episodes.select("tconst", "parentTconst", "seasonNumber")
-        .join(_rated(ratings).select("tconst", "averageRating"), "tconst")
+        .join(rated(ratings).select("tconst", "averageRating"), "tconst")
         .groupBy("parentTconst", "seasonNumber")
-        .agg(F.sum("averageRating").alias("_s"), F.count(F.lit(1)).alias("episodes"))
+        .agg(mean_rating("averageRating").alias("avg_rating"), F.count(F.lit(1)).alias("episodes"))
         .join(_series(basics).select(F.col("tconst").alias("parentTconst"), "primaryTitle"), "parentTconst")
     )
-    mean = F.col("_s").cast("double") / F.col("episodes").cast("double")
     w = Window.partitionBy("parentTconst").orderBy("seasonNumber")
-    with_mean = seasons.withColumn("avg_rating", mean)
-    return with_mean.select(
+    return seasons.select(
         "parentTconst",
         "primaryTitle",
         "seasonNumber",
@@ -484,7 +478,7 @@ def season_rating_trends_job(spark: SparkSession, folder: str) -> DataFrame:
 SEASON_RATING_TRENDS_SQL = CLEANED_TABLES_SQL + """
 , s AS (
     SELECT e.parentTconst, b.primaryTitle, e.seasonNumber, count(*) AS episodes,
-           CAST(sum(r.averageRating) AS DOUBLE) / count(*) AS avg_rating
+           CAST(sum(CAST(r.averageRating * 10 AS BIGINT)) AS DOUBLE) / count(*) / 10 AS avg_rating
     FROM episodes e JOIN rated r ON r.tconst = e.tconst JOIN basics b ON b.tconst = e.parentTconst
     WHERE b.titleType = 'tvSeries'
     GROUP BY e.parentTconst, b.primaryTitle, e.seasonNumber

@@ -17,20 +17,17 @@ from screenlens.functions.columns import (
     bucket,
     exact_mean,
     hundredths_half_up,
+    mean_rating,
     tenths,
     two_decimals,
 )
 from screenlens.operators.ranking import first_per_group, top_k, top_k_per_group
 from screenlens.plans.catalog import Catalog
-from screenlens.plans.clean import CLEANED_TABLES_SQL, filter_by_group_limit, filter_by_values
+from screenlens.plans.clean import CLEANED_TABLES_SQL, filter_by_group_limit, filter_by_values, rated, voted
 
 MOVIE = "movie"
 
 
-def _rated(ratings: DataFrame) -> DataFrame:
-    return ratings.where(F.col("averageRating").isNotNull() & F.col("numVotes").isNotNull())
-
-
 # --------------------------------------------------------------------------
 # Top genres by decade
 
@@ -45,10 +42,10 @@ def top_genres_by_decade(basics: DataFrame, ratings: DataFrame, top_n: int = 5,
     rows = (
         basics.where(F.col("startYear") >= decade_start)
         .select("tconst", bucket("startYear", 10).alias("decade"), F.explode("genres").alias("genre"))
-        .join(_rated(ratings).select("tconst", "averageRating"), "tconst")
+        .join(rated(ratings).select("tconst", "averageRating"), "tconst")
     )
     cells = rows.groupBy("genre", "decade").agg(
-        F.sum("averageRating").alias("_sum"), F.count("averageRating").alias("_n")
+        F.sum(tenths("averageRating")).alias("_sum"), F.count("averageRating").alias("_n")
     )
     by_genre = Window.partitionBy("genre")
     scored = cells.select(
@@ -64,7 +61,7 @@ def top_genres_by_decade(basics: DataFrame, ratings: DataFrame, top_n: int = 5,
         "_rank", F.dense_rank().over(Window.orderBy(F.col("_score").desc(), F.col("genre").asc()))
     )
     return ranked.where(F.col("_rank") <= top_n).select(
-        "genre", "decade", (F.col("_sum").cast("double") / F.col("_n").cast("double")).alias("avg_rating")
+        "genre", "decade", (F.col("_sum").cast("double") / F.col("_n").cast("double") / 10).alias("avg_rating")
     )
 
 
@@ -81,9 +78,9 @@ TOP_GENRES_BY_DECADE_SQL = CLEANED_TABLES_SQL + """
 ),
 top AS (
     SELECT genre FROM g GROUP BY genre
-    ORDER BY CAST(sum(averageRating) AS DOUBLE) / count(averageRating) DESC, genre ASC LIMIT 5
+    ORDER BY CAST(sum(CAST(averageRating * 10 AS BIGINT)) AS DOUBLE) / count(averageRating) / 10 DESC, genre ASC LIMIT 5
 )
-SELECT genre, decade, CAST(sum(averageRating) AS DOUBLE) / count(averageRating) AS avg_rating
+SELECT genre, decade, CAST(sum(CAST(averageRating * 10 AS BIGINT)) AS DOUBLE) / count(averageRating) / 10 AS avg_rating
 FROM g WHERE genre IN (SELECT genre FROM top)
 GROUP BY genre, decade
 """
@@ -122,7 +119,7 @@ def top_genre_movies_per_year(
             "tconst",
             "left_anti",
         )
-        .join(_rated(ratings).where(F.col("numVotes") > min_votes), "tconst")
+        .join(rated(ratings).where(F.col("numVotes") > min_votes), "tconst")
     )
     winners = top_k_per_group(
         candidates, ["startYear"], [F.col("averageRating").desc(), F.col("tconst").asc()], per_year
@@ -181,7 +178,7 @@ def _dated_rated_movies(basics: DataFrame, ratings: DataFrame) -> DataFrame:
     return (
         basics.where((F.col("titleType") == MOVIE) & F.col("startYear").isNotNull())
         .select("tconst", "primaryTitle", "startYear", bucket("startYear", 10).alias("decade"))
-        .join(_rated(ratings), "tconst")
+        .join(voted(ratings), "tconst")
     )
 
 
@@ -221,7 +218,7 @@ _DECADE_MOVIES_SQL = CLEANED_TABLES_SQL + """
 , m AS (
     SELECT b.tconst, b.primaryTitle, CAST((b.startYear // 10) * 10 AS INTEGER) AS decade, b.startYear,
            r.averageRating, r.numVotes
-    FROM basics b JOIN rated r ON r.tconst = b.tconst
+    FROM basics b JOIN voted r ON r.tconst = b.tconst
     WHERE b.titleType = 'movie' AND b.startYear IS NOT NULL
 )
 """
@@ -253,7 +250,7 @@ def genre_decade_matrix(basics: DataFrame, ratings: DataFrame, decades: Sequence
     rows = (
         basics.where((F.col("titleType") == MOVIE) & F.col("startYear").isNotNull())
         .select("tconst", bucket("startYear", 10).alias("decade"), F.explode("genres").alias("genre"))
-        .join(_rated(ratings).select("tconst", "averageRating"), "tconst")
+        .join(rated(ratings).select("tconst", "averageRating"), "tconst")
         .select(F.trim("genre").alias("genre"), "decade", "averageRating")
     )
     cells = rows.groupBy("genre", "decade").agg(
@@ -322,14 +319,14 @@ def genre_runtime_rating(basics: DataFrame, ratings: DataFrame, min_movies: int
     movies = (
         basics.where(F.col("titleType") == MOVIE)
         .select("tconst", "runtimeMinutes", F.explode(F.array_distinct("genres")).alias("genre"))
-        .join(_rated(ratings).select("tconst", "averageRating"), "tconst", "left")
+        .join(rated(ratings).select("tconst", "averageRating"), "tconst", "left")
     )
     return (
         movies.groupBy("genre")
         .agg(
             F.count(F.lit(1)).alias("movie_count"),
             exact_mean("runtimeMinutes").alias("avg_runtime"),
-            exact_mean("averageRating").alias("avg_rating"),
+            mean_rating("averageRating").alias("avg_rating"),
         )
         .where(F.col("movie_count") >= min_movies)
     )
@@ -407,7 +404,7 @@ GENRE_RUNTIME_RATING_SQL = CLEANED_TABLES_SQL + """
 )
 SELECT genre, count(*) AS movie_count,
        CAST(sum(runtimeMinutes) AS DOUBLE) / count(runtimeMinutes) AS avg_runtime,
-       CAST(sum(averageRating) AS DOUBLE) / count(averageRating) AS avg_rating
+       CAST(sum(CAST(averageRating * 10 AS BIGINT)) AS DOUBLE) / count(averageRating) / 10 AS avg_rating
 FROM m GROUP BY genre HAVING count(*) >= 100
 """
 LONGEST_MOVIES_SQL = CLEANED_TABLES_SQL + """

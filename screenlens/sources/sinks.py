@@ -26,7 +26,8 @@ def flatten_lists(df: DataFrame, sep: str = ",") -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a result as a headed CSV folder, replacing what was there."""
-    flatten_lists(df).write.mode("overwrite").option("header", "true").csv(path)
+    writer = flatten_lists(df).write.mode("overwrite").option("header", "true")
+    writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
 
 
 def write_tsv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -37,7 +38,7 @@ def write_tsv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """
     out = flatten_lists(df)
     if single_file:
-        out = out.coalesce(1)
+        out = out.repartition(1)
     (
         out.write.mode("overwrite")
         .option("sep", "\t")
