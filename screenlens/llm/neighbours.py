@@ -113,6 +113,8 @@ def usable(vector: str) -> Column:
 
 def fit(vectors: DataFrame, rows: int, k: int, recall: float = 0.95) -> PartitionIndex:
     """Learn the partitions of ``vectors`` (``id``, ``vector``) from at most ``LARGEST_SAMPLE`` of its ``rows``."""
+    if not rows:
+        return PartitionIndex(np.zeros((1, 1), np.float32), 1)
     count = int(np.clip(np.sqrt(rows) / 6, 1, LARGEST_SAMPLE // SAMPLE_PER_PARTITION))
     share = min(1.0, max(4096, count * SAMPLE_PER_PARTITION) / max(1, rows))
     picked = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30)
