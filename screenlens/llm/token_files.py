@@ -183,7 +183,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
 
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one short row per file
     named = files.where("documents > 0").select("path", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("start"))
-    return named.repartition("path").mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
+    return named.repartition(max(1, files.count())).mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def token_files_job(spark: SparkSession, folder: str) -> DataFrame:
