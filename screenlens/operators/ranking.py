@@ -116,16 +116,19 @@ def previous_in_order(
     )
 
 
-def ntile_in_groups(df: DataFrame, group: Sequence[str], order: Sequence, n: int, name: str = "ntile") -> DataFrame:
+def ntile_in_groups(
+    df: DataFrame, group: Sequence[str], order: Sequence, n: int, name: str = "ntile", few_groups: bool = False
+) -> DataFrame:
     """Equal-count buckets 1..n within each group, like ``ntile(n)``.
 
     Rows are numbered over the whole DataFrame in (group, order); each group's
     first position and size come from a grouped aggregate.  Bucket sizes differ
-    by at most one, the larger buckets first.
+    by at most one, the larger buckets first.  ``few_groups`` says that the
+    groups are a bounded code list, so their sizes are broadcast.
     """
     numbered = positions(df, [*group, *order], "_pos")
     stats = numbered.groupBy(*group).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_size"))
-    joined = numbered.join(stats, [*group])
+    joined = numbered.join(F.broadcast(stats) if few_groups else stats, [*group])
     r = F.col("_pos") - F.col("_start")  # 0-based row number in the group
     size = F.col("_size")
     q = F.floor(size / F.lit(n)).cast("long")
@@ -137,15 +140,23 @@ def ntile_in_groups(df: DataFrame, group: Sequence[str], order: Sequence, n: int
     return joined.withColumn(name, bucket.cast("int")).drop("_pos", "_start", "_size")
 
 
-def rank_by_counts(df: DataFrame, group: Sequence[str], value: str, name: str = "rank", descending: bool = True) -> DataFrame:
+def rank_by_counts(
+    df: DataFrame,
+    group: Sequence[str],
+    value: str,
+    name: str = "rank",
+    descending: bool = True,
+    few_values: bool = False,
+) -> DataFrame:
     """Rank with gaps within each group by ``value``: 1 + rows strictly better.
 
     Counts per (group, value) go through the window, not the rows; the counts
     table is joined back.  Its size is bounded by the number of groups times
-    the number of distinct values, not by the number of rows.
+    the number of distinct values, not by the number of rows.  ``few_values``
+    says that both are bounded code lists, so the table is broadcast.
     """
     counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
     v = F.col(value).desc() if descending else F.col(value).asc()
     w = Window.partitionBy(*group).orderBy(v).rowsBetween(Window.unboundedPreceding, -1)
     ranks = counts.select(*group, value, (F.coalesce(F.sum("_c").over(w), F.lit(0)) + F.lit(1)).cast("int").alias(name))
-    return df.join(ranks, [*group, value])
+    return df.join(F.broadcast(ranks) if few_values else ranks, [*group, value])

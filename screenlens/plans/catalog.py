@@ -77,7 +77,8 @@ class Catalog:
 
     @cached_property
     def akas(self) -> DataFrame:
-        return clean.clean_title_akas(self.raw("title_akas"), self.raw("country_codes"))
+        """Cleaned aliases; ``cleaned("title_akas")`` adds their country names."""
+        return clean.clean_title_akas(self.raw("title_akas"))
 
     @cached_property
     def principals(self) -> DataFrame:
@@ -86,7 +87,7 @@ class Catalog:
     @cached_property
     def akas_rowwise(self) -> DataFrame:
         """Cleaned aliases with exact repeats kept, for set-style uses only."""
-        return clean.clean_title_akas(self.raw("title_akas"), self.raw("country_codes"), dedupe=False)
+        return clean.clean_title_akas(self.raw("title_akas"), dedupe=False)
 
     @cached_property
     def principals_rowwise(self) -> DataFrame:
@@ -116,7 +117,10 @@ class Catalog:
 
     def cleaned(self, name: str) -> DataFrame:
         """The cleaned table of a raw table name."""
-        return getattr(self, CLEANED_ATTRIBUTES[name])
+        table = getattr(self, CLEANED_ATTRIBUTES[name])
+        if name == "title_akas" and "country" not in table.columns:
+            return clean.add_country(table, self.countries)
+        return table
 
 
 # Raw table name -> Catalog attribute holding its cleaned form.

@@ -11,10 +11,11 @@ They are lazy and row-wise apart from removing exact repeats:
   that repeats always repeats the whole row, so the short columns are grouped
   on and long free text (alias titles, character lists) is carried with
   ``first``: Spark prunes the text when a query does not read it, and query
-  filters on the grouped columns reach the Parquet scan.  Copies collapse in
-  the map-side partial aggregate, and the shuffle hashes all grouped columns,
-  so even a title holding a large share of the rows is spread over many
-  tasks.
+  filters on the grouped columns reach the Parquet scan.
+* A title has some dozens of aliases at most and few rows are copies, so
+  aliases are shuffled once by title; counting per title and joining other
+  tables on the title then need no further shuffle of them.  Credits are
+  grouped on all columns, which spreads a hot person over many tasks.
 
 The reference SQL at the bottom states the same rules for DuckDB; the queries'
 SQL builds on it.
@@ -83,17 +84,15 @@ def normalize_missing(df: DataFrame, token: str = MISSING, fill: dict[str, str]
 def require_not_null(df: DataFrame, columns) -> DataFrame:
     """Fail the job if any of ``columns`` is NULL, naming the column.
 
-    The check is a filter that passes every row or raises, so the columns keep
-    their identity and any partitioning on them is kept.
+    Each check belongs to its column, so a query that does not read the column
+    does not pay for the check either.
     """
-    checks = [
-        F.when(F.col(c).isNull(), F.raise_error(F.lit(f"NULL value in required column {c}"))).otherwise(F.lit(True))
-        for c in columns
-    ]
-    cond = checks[0]
-    for c in checks[1:]:
-        cond = cond & c
-    return df.where(cond)
+    return df.withColumns(
+        {
+            c: F.when(F.col(c).isNull(), F.raise_error(F.lit(f"NULL value in required column {c}"))).otherwise(F.col(c))
+            for c in columns
+        }
+    )
 
 
 def runtime_limit(title_type: str | Column = "titleType", limits: dict[str, int] | None = None) -> Column:
@@ -157,39 +156,42 @@ def voted(ratings: DataFrame) -> DataFrame:
     return rated(ratings).where(F.col("numVotes").isNotNull())
 
 
-def clean_title_akas(raw: DataFrame, countries: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Aliases with known-or-'Unknown' region and language and a country name.
+def clean_title_akas(raw: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Aliases with known-or-'Unknown' region and language.
 
-    ``countries`` is the ISO region lookup (``region_code``, ``country_name``).
-    Its keys are two-letter codes, so it holds at most 26 * 26 = 676 rows and
-    is broadcast.
+    A missing id, order or title fails the job when a query reads that column.
     With ``dedupe=False`` exact repeats stay: for set-style uses (semi and anti
     joins, distinct counts, sets of values) they cannot change the result, and
     skipping the de-duplication lets filters reach the scan.
     """
     unknown = F.lit(UNKNOWN)
-    checked = require_not_null(raw.where(F.col("isOriginalTitle").isNotNull()), ["titleId", "ordering", "title"])
-    akas = (
-        checked
-        .select(
-            "titleId",
-            "ordering",
-            "title",
-            F.when(is_missing("region"), unknown).otherwise(F.col("region")).alias("region"),
-            F.when(is_missing("language"), unknown).otherwise(F.col("language")).alias("language"),
-            "isOriginalTitle",
-        )
+    marked = raw.where(F.col("isOriginalTitle").isNotNull())
+    akas = require_not_null(marked, ["titleId", "ordering", "title"]).select(
+        "titleId",
+        "ordering",
+        "title",
+        F.when(is_present("region"), F.col("region")).otherwise(unknown).alias("region"),
+        F.when(is_present("language"), F.col("language")).otherwise(unknown).alias("language"),
+        "isOriginalTitle",
     )
-    if dedupe:
-        akas = akas.groupBy("titleId", "ordering", "region", "language", "isOriginalTitle").agg(
-            F.first("title").alias("title")
-        )
+    if not dedupe:
+        return akas
+    key = ["titleId", "ordering", "region", "language", "isOriginalTitle"]
+    rows = akas.repartition("titleId").groupBy(*key).agg(F.first("title").alias("title"))
+    return rows.select(akas.columns)
+
+
+def add_country(akas: DataFrame, countries: DataFrame) -> DataFrame:
+    """Add the country name of each alias region; a region without one keeps its code.
+
+    ``countries`` is the ISO region lookup (``region_code``, ``country_name``).
+    Its keys are two-letter codes, so it holds at most 26 * 26 = 676 rows and
+    is broadcast.
+    """
     lookup = F.broadcast(countries.select(F.col("region_code").alias("_code"), F.col("country_name").alias("_name")))
-    labelled = akas.join(lookup, akas["region"] == lookup["_code"], "left").select(
-        "titleId", "ordering", "title", "region", "language", "isOriginalTitle",
-        F.coalesce(F.col("_name"), F.col("region")).alias("country"),
+    return akas.join(lookup, akas["region"] == lookup["_code"], "left").select(
+        *akas.columns, F.coalesce(F.col("_name"), F.col("region")).alias("country")
     )
-    return labelled
 
 
 def clean_title_principals(raw: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -334,7 +336,7 @@ def clean_title_ratings_job(spark, folder: str) -> DataFrame:
 
 
 def clean_title_akas_job(spark, folder: str) -> DataFrame:
-    return _catalog(spark, folder).akas
+    return _catalog(spark, folder).cleaned("title_akas")
 
 
 def clean_title_principals_job(spark, folder: str) -> DataFrame:

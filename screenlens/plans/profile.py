@@ -222,32 +222,34 @@ def approx_distinct_counts(tables: Mapping[str, DataFrame], rsd: float = 0.01) -
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: NULLs, distinct values, rows, NULL share, type and smallest value.
 
-    NULLs, rows and the smallest value (text by code point, numbers as
-    numbers) come from one global aggregate per table; distinct values from
-    the narrow (column, value) pass of ``distinct_values_per_column``.
+    Each table is read once, into counts per (column, value); all measures come
+    from these.  Text is compared by code point, numbers as numbers.
     """
     frames = []
     for name, df in tables.items():
-        types = {f.name: f.dataType for f in df.schema.fields}
-        measures = {
-            "nulls": lambda c: F.count_if(F.col(c).isNull()).cast("long"),
-            "total_rows": lambda c: F.count(F.lit(1)).cast("long"),
-            "example": lambda c: F.coalesce(F.min(c).cast("string"), F.lit("N/A")),
-        }
-        prof = _per_column(df, measures, df.columns, ("table", F.lit(name)))
-        distinct = distinct_values_per_column(df).select("column", "distinct_values")
-        type_map = F.create_map(*[x for c in df.columns for x in (F.lit(c), F.lit(types[c].simpleString()))])
+        text = [i for i, f in enumerate(df.schema.fields) if _is_text(f.dataType)]
+        smallest = F.when(F.col("i").isin(*text), F.col("_text")).otherwise(F.col("_number"))
+        measured = _value_groups(df).groupBy("i").agg(
+            F.sum(F.when(F.col("v").isNull(), F.col("_n"))).alias("_nulls"),
+            F.count("v").alias("_values"),
+            F.sum("_n").alias("_rows"),
+            F.min("v").alias("_text"),
+            F.min_by("v", F.expr("try_cast(v AS double)")).alias("_number"),
+        )
+        types = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
+        columns = df.sparkSession.createDataFrame(types, "i int, column string, data_type string")
+        nulls, rows = (F.coalesce(F.col(c), F.lit(0).cast("long")) for c in ("_nulls", "_rows"))
         # Both sides have one row per column.
         frames.append(
-            prof.join(F.broadcast(distinct), "column").select(
-                "table",
+            columns.join(F.broadcast(measured), "i", "left").select(
+                F.lit(name).alias("table"),
                 "column",
-                "nulls",
-                "distinct_values",
-                "total_rows",
-                F.try_divide(F.col("nulls") * F.lit(100.0), F.col("total_rows").cast("double")).alias("null_pct"),
-                F.element_at(type_map, F.col("column")).alias("data_type"),
-                "example",
+                nulls.alias("nulls"),
+                F.coalesce(F.col("_values"), F.lit(0).cast("long")).alias("distinct_values"),
+                rows.alias("total_rows"),
+                F.try_divide(nulls * F.lit(100.0), rows.cast("double")).alias("null_pct"),
+                "data_type",
+                F.coalesce(smallest, F.lit("N/A")).alias("example"),
             )
         )
     return _union(frames)
@@ -751,7 +753,7 @@ def rows_at_max_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def country_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
-    return country_coverage(Catalog.from_parquet(spark, folder).akas)
+    return country_coverage(Catalog.from_parquet(spark, folder).cleaned("title_akas"))
 
 
 def list_lengths_job(spark: SparkSession, folder: str) -> DataFrame:

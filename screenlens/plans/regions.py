@@ -153,6 +153,145 @@ GROUP BY n.primaryName, a.region
 """
 
 
+# --------------------------------------------------------------------------
+# Actors by person and region
+
+
+def blockbuster_actors_by_person(
+    akas: DataFrame,
+    ratings: DataFrame,
+    principals: DataFrame,
+    names: DataFrame,
+    min_rating: float = 7.5,
+    blockbuster_rating: float = 8.0,
+    blockbuster_votes: int = 1_000_000,
+) -> DataFrame:
+    """Appearances of each actor per region, in high-rated titles and in the blockbusters among them.
+
+    Counts (alias row, actor credit) pairs as ``high_rated_actors_by_region``
+    does, but per person id, so namesakes stay apart.
+    """
+    big = (F.col("averageRating") > blockbuster_rating) & (F.col("numVotes") > blockbuster_votes)
+    titles = (
+        rated(ratings)
+        .where(F.col("averageRating") >= min_rating)
+        .select("tconst", F.coalesce(big, F.lit(False)).alias("_big"))
+    )
+    credits = (
+        principals.where(is_actor("category"))
+        .join(titles, "tconst")
+        .groupBy("tconst", "nconst", "_big")
+        .agg(F.count(F.lit(1)).alias("_credits"))
+    )
+    pairs = F.col("_credits") * F.col("_aliases")
+    counts = (
+        credits.join(_aliases_per_title_region(akas), "tconst")
+        .groupBy("nconst", "region")
+        .agg(
+            F.sum(pairs).alias("high_rated_appearances"),
+            F.sum(F.when(F.col("_big"), pairs).otherwise(0)).alias("blockbuster_appearances"),
+        )
+    )
+    return counts.join(names.select("nconst", "primaryName"), "nconst").select(
+        "nconst", "primaryName", "region", "high_rated_appearances", "blockbuster_appearances"
+    )
+
+
+def blockbuster_actors_by_person_job(spark: SparkSession, folder: str) -> DataFrame:
+    cat = Catalog.from_parquet(spark, folder)
+    return blockbuster_actors_by_person(cat.akas, cat.ratings, cat.principals, cat.names)
+
+
+BLOCKBUSTER_ACTORS_BY_PERSON_SQL = CLEANED_TABLES_SQL + """
+SELECT n.nconst, n.primaryName, a.region, count(*) AS high_rated_appearances,
+       count(*) FILTER (WHERE t.averageRating > 8.0 AND t.numVotes > 1000000) AS blockbuster_appearances
+FROM rated t JOIN akas a ON a.titleId = t.tconst
+JOIN principals p ON p.tconst = t.tconst
+JOIN names n ON n.nconst = p.nconst
+WHERE t.averageRating >= 7.5 AND a.region <> 'Unknown' AND p.category IN ('actor', 'actress')
+GROUP BY n.nconst, n.primaryName, a.region
+"""
+
+
+def actor_rating_effect_by_region(
+    akas: DataFrame,
+    ratings: DataFrame,
+    principals: DataFrame,
+    names: DataFrame,
+    blockbuster_rating: float = 8.0,
+    blockbuster_votes: int = 1_000_000,
+) -> DataFrame:
+    """Mean rating of a region's titles with each blockbuster actor against the region's other titles.
+
+    Each title weighs once per region, so ``akas`` and ``principals`` may keep
+    exact repeats.  The titles without an actor are never listed: their count
+    and rating sum are the region's totals less those of the actor's titles.
+    """
+    scored = rated(ratings).select("tconst", tenths("averageRating").alias("_t"))
+    blockbusters = ratings.where(
+        (F.col("averageRating") > blockbuster_rating) & (F.col("numVotes") > blockbuster_votes)
+    )
+    credits = principals.where(is_actor("category")).select("tconst", "nconst")
+    stars = credits.join(blockbusters, "tconst", "left_semi").select("nconst").distinct()
+    released = _known_region(akas).select(F.col("titleId").alias("tconst"), "region").distinct().join(scored, "tconst")
+    totals = released.groupBy("region").agg(F.count(F.lit(1)).alias("_all"), F.sum("_t").alias("_all_t"))
+    own = (
+        credits.join(stars, "nconst", "left_semi")
+        .distinct()
+        .join(released, "tconst")
+        .groupBy("nconst", "region")
+        .agg(F.count(F.lit(1)).alias("titles"), F.sum("_t").alias("_own_t"))
+    )
+    mean_with = F.col("_own_t").cast("double") / F.col("titles").cast("double") / F.lit(10.0)
+    others = F.col("_all") - F.col("titles")
+    mean_without = F.try_divide((F.col("_all_t") - F.col("_own_t")).cast("double"), others.cast("double")) / F.lit(10.0)
+    # Region codes are a short list, so their totals are broadcast.
+    return (
+        own.join(F.broadcast(totals), "region")
+        .join(names.select("nconst", "primaryName"), "nconst")
+        .select(
+            "nconst",
+            "primaryName",
+            "region",
+            "titles",
+            mean_with.alias("avg_with"),
+            mean_without.alias("avg_without"),
+            (mean_with - mean_without).alias("rating_effect"),
+        )
+    )
+
+
+def actor_rating_effect_by_region_job(spark: SparkSession, folder: str) -> DataFrame:
+    cat = Catalog.from_parquet(spark, folder)
+    return actor_rating_effect_by_region(cat.akas_rowwise, cat.ratings, cat.principals_rowwise, cat.names)
+
+
+ACTOR_RATING_EFFECT_BY_REGION_SQL = CLEANED_TABLES_SQL + """
+, credits AS (SELECT DISTINCT tconst, nconst FROM principals WHERE category IN ('actor', 'actress')),
+stars AS (
+    SELECT DISTINCT n.nconst, n.primaryName
+    FROM names n JOIN credits c ON c.nconst = n.nconst JOIN voted r ON r.tconst = c.tconst
+    WHERE r.averageRating > 8.0 AND r.numVotes > 1000000
+),
+released AS (
+    SELECT DISTINCT a.region, r.tconst, CAST(r.averageRating * 10 AS BIGINT) AS t
+    FROM akas a JOIN rated r ON r.tconst = a.titleId WHERE a.region <> 'Unknown'
+),
+totals AS (SELECT region, count(*) AS n, sum(t) AS t FROM released GROUP BY region),
+own AS (
+    SELECT s.nconst, s.primaryName, x.region, count(*) AS titles, sum(x.t) AS t
+    FROM stars s JOIN credits c ON c.nconst = s.nconst JOIN released x ON x.tconst = c.tconst
+    GROUP BY s.nconst, s.primaryName, x.region
+),
+means AS (
+    SELECT o.nconst, o.primaryName, o.region, o.titles, CAST(o.t AS DOUBLE) / o.titles / 10 AS avg_with,
+           CASE WHEN a.n > o.titles THEN CAST(a.t - o.t AS DOUBLE) / (a.n - o.titles) / 10 END AS avg_without
+    FROM own o JOIN totals a ON a.region = o.region
+)
+SELECT *, avg_with - avg_without AS rating_effect FROM means
+"""
+
+
 # --------------------------------------------------------------------------
 # Language rating trends
 
@@ -314,7 +453,8 @@ def ranked_aliases_by_region(
         .join(rated(ratings).select(F.col("tconst").alias("titleId"), "averageRating"), "titleId")
         .select("title", "region", "averageRating")
     )
-    return rank_by_counts(rows, ["region"], "averageRating", "rank_by_rating").select(
+    # Some hundred region codes times 91 possible ratings.
+    return rank_by_counts(rows, ["region"], "averageRating", "rank_by_rating", few_values=True).select(
         "title", "region", "averageRating", "rank_by_rating"
     )
 
@@ -346,7 +486,7 @@ def rating_quartiles_by_region(akas: DataFrame, basics: DataFrame, ratings: Data
     )
     quartiles = ntile_in_groups(
         rows, ["region"], [F.col("averageRating").desc(), F.col("titleId").asc(), F.col("ordering").asc()], 4,
-        "rating_quartile",
+        "rating_quartile", few_groups=True,
     )
     return quartiles.select("primaryTitle", "region", "averageRating", "rating_quartile")
 

@@ -7,14 +7,19 @@ nothing in the library depends on this helper.
 
 from __future__ import annotations
 
-import tempfile
+import zlib
 
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, app_name: str = "screenlens", memory: str = "8g") -> SparkSession:
-    """A local Spark session with adaptive execution and no web UI."""
-    return (
+def local_session(
+    cores: int = 8, app_name: str = "screenlens", memory: str = "8g", checkpoints: str | None = None
+) -> SparkSession:
+    """A local Spark session with adaptive execution and no web UI.
+
+    ``checkpoints`` names the folder for checkpoints and job outputs.
+    """
+    builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(cores))
@@ -26,27 +31,31 @@ def local_session(cores: int = 8, app_name: str = "screenlens", memory: str = "8
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", memory)
-        .getOrCreate()
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
+    if checkpoints:
+        builder = builder.config("spark.checkpoint.dir", checkpoints)
+    return builder.getOrCreate()
 
 
-def checkpoint_folder(spark: SparkSession) -> str:
-    """The shared folder Spark checkpoints into.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share: ``spark.checkpoint.dir``.
 
-    The cluster names it in ``spark.checkpoint.dir``; that setting is used as
-    is.  Only a local session without the setting gets a fresh folder of its
-    own, because a machine-local folder is not visible to other executors.
+    Where that is not set it is a folder in the SQL warehouse, which every
+    executor reaches as well.
     """
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    return (named or f"{spark.conf.get('spark.sql.warehouse.dir')}/_shared").rstrip("/")
+
+
+def output_folder(spark: SparkSession, job: str, source: str) -> str:
+    """Where a job over the tables in ``source`` writes: the same folder on every run, so a rerun replaces it."""
+    return f"{shared_folder(spark)}/{job}-{zlib.crc32(source.rstrip('/').encode()):08x}"
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The folder this session checkpoints into, under the shared one unless the session chose its own."""
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir()
-    if folder:
-        return folder
-    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not folder:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; name a folder shared by all executors"
-            )
-        folder = tempfile.mkdtemp(prefix="screenlens-checkpoint-")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir() or folder
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_folder(spark))
+    return sc.getCheckpointDir()

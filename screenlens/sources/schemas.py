@@ -56,6 +56,23 @@ RAW_SCHEMAS: dict[str, StructType] = {
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 EXPORT_TABLES: tuple[str, ...] = RAW_TABLES[:7]
 
+# Columns that hold ids of other tables' rows: (table, column, table referred to).
+REFERENCES: tuple[tuple[str, str, str], ...] = (
+    ("title_ratings", "tconst", "title_basics"),
+    ("title_akas", "titleId", "title_basics"),
+    ("title_principals", "tconst", "title_basics"),
+    ("title_crew", "tconst", "title_basics"),
+    ("title_episode", "tconst", "title_basics"),
+    ("title_episode", "parentTconst", "title_basics"),
+    ("title_awards", "tconst", "title_basics"),
+    ("name_basics", "knownForTitles", "title_basics"),
+    ("title_principals", "nconst", "name_basics"),
+    ("title_crew", "directors", "name_basics"),
+    ("title_crew", "writers", "name_basics"),
+)
+# The columns among them that hold comma-joined lists of ids.
+ID_LISTS = frozenset(["knownForTitles", "directors", "writers"])
+
 # Columns that identify a row of each raw table.
 RAW_KEYS: dict[str, tuple[str, ...]] = {
     "title_basics": ("tconst",),
