@@ -3,8 +3,8 @@
 The library reads the seven tables of a film and TV catalog export (titles,
 ratings, localized names, credits, crews, episodes and people), cleans them,
 profiles their quality and answers analytical questions about them.  Every
-transform is a lazy DataFrame function built from Spark's own operators, so the
-same code runs on a laptop and on a cluster.
+transform is a DataFrame function built from Spark's own operators, so the same
+code runs on a laptop and on a cluster.
 
 Layout:
 
@@ -14,7 +14,6 @@ Layout:
   ranking, binning, density estimates)
 * ``screenlens.plans``     -- cleaning transforms, analytical queries,
   profiles and batch jobs
-* ``screenlens.streaming`` -- incremental cleaning of newly arriving exports
 """
 
 __all__ = ["__version__"]

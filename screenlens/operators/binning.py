@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenlens.functions.columns import int_div, whole_variance
+from screenlens.operators.lineage import cut_lineage
 
 
 def equal_width_histogram(
@@ -35,7 +36,7 @@ def equal_width_histogram(
     by = list(by)
     x = F.col(value)
     scaled = (x.cast("decimal(38,6)") * F.lit(scale)).cast("long") if scale != 1 else x.cast("long")
-    values = (
+    values = cut_lineage(
         df.where(x.isNotNull())
         .groupBy(*by, scaled.alias("_x"))
         .agg(F.count(F.lit(1)).alias("_c"), F.min(x.cast("double")).alias("_v"))

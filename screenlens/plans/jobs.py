@@ -3,11 +3,12 @@
 ``showcase_report`` is the catalog's main batch: it cleans each raw table once
 into Parquet (cutting the lineage, so the de-duplication shuffles run once and
 the queries read columnar files with pushdown), computes the six showcase
-results, writes each once as a headed CSV folder, and returns the row counts
-read back from what was written.
+results, writes each once as a headed CSV folder, logs the first rows and
+returns the row counts, both read back from what was written.
 
 ``clean_catalog_export`` writes every cleaned table as headed tab-separated
-text and returns raw and exported row counts.
+text, confirms that it reads back to the same rows and returns raw and exported
+row counts.
 
 Run from the command line::
 
@@ -19,19 +20,22 @@ from __future__ import annotations
 
 import argparse
 import functools
-import uuid
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from screenlens.operators.lineage import working_folder
 from screenlens.plans import people, regions, titles
 from screenlens.plans.catalog import Catalog
-from screenlens.session import checkpoint_folder
+from screenlens.session import output_folder
 from screenlens.sources.schemas import CLEAN_SCHEMAS, EXPORT_TABLES
 from screenlens.sources.sinks import read_tsv_export, write_csv, write_tsv
 
+log = logging.getLogger(__name__)
+
 # Output folder of each showcase result.
 SHOWCASE_FOLDERS: tuple[str, ...] = (
     "top_comedy_movies",
@@ -43,18 +47,16 @@ SHOWCASE_FOLDERS: tuple[str, ...] = (
 )
 
 
-def _run_folder(spark: SparkSession, prefix: str) -> str:
-    """A new folder under the session's shared checkpoint folder."""
-    return f"{checkpoint_folder(spark).rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-
-
-# Cleaned tables and columns the six showcase results read.
+# Columns of the cleaned tables that the showcase batch keeps for its results.
+# Episodes are cleaned with the rest, so a damaged table stops the batch before
+# it replaces any result.
 SHOWCASE_COLUMNS: dict[str, tuple[str, ...]] = {
     "title_basics": ("tconst", "titleType", "primaryTitle", "startYear", "genres"),
     "title_ratings": ("tconst", "averageRating", "numVotes"),
     "title_akas": ("titleId", "ordering", "region", "language"),
     "title_principals": ("tconst", "ordering", "nconst", "category"),
     "title_crew": ("tconst", "directors"),
+    "title_episode": ("tconst", "parentTconst"),
     "name_basics": ("nconst", "primaryName"),
 }
 
@@ -115,58 +117,65 @@ def showcase_results(catalog: Catalog, as_of_year: int | None = None) -> dict[st
     }
 
 
-def showcase_report(
-    catalog: Catalog, out_dir: str, staging_dir: str | None = None, as_of_year: int | None = None
-) -> DataFrame:
+def showcase_report(catalog: Catalog, out_dir: str, as_of_year: int | None = None, preview: int = 5) -> DataFrame:
     """Clean once, write the six showcase results as CSV folders, return their sizes.
 
-    The cleaned columns the results need are written to Parquet once, under
-    ``staging_dir`` (default: a new folder under the checkpoint folder).  Each
-    result is computed once and written in overwrite mode to
-    ``out_dir/<folder>``; the six writes run as concurrent Spark jobs, and a
-    rerun rewrites every folder whole.  The returned
-    DataFrame (``result``, ``rows``) counts the data rows read back from the
-    written folders.
+    The cleaned columns the results need are written to Parquet once and deleted
+    after the last result.  Each result is computed once and written in
+    overwrite mode to ``out_dir/<folder>``; the six writes run as concurrent
+    Spark jobs, and a rerun rewrites every folder whole.  The first ``preview``
+    rows of each written result go to the log.  The returned DataFrame
+    (``result``, ``rows``) counts the data rows read back from the written
+    folders.
     """
     spark = catalog.spark
-    staging = staging_dir or _run_folder(spark, "screenlens-cleaned")
-    cleaned = materialize_cleaned(catalog, staging, SHOWCASE_COLUMNS)
     out = out_dir.rstrip("/")
-    results = showcase_results(cleaned, as_of_year)
-    run_concurrently(functools.partial(write_csv, df, f"{out}/{folder}") for folder, df in results.items())
-    # Read back with the known columns, so no job is needed to find the header.
-    counts = [
-        spark.read.schema(StructType([StructField(c, StringType(), True) for c in results[folder].columns]))
-        .option("header", "true")
-        .csv(f"{out}/{folder}")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(folder).alias("result"), F.col("rows").cast("long").alias("rows"))
-        for folder in SHOWCASE_FOLDERS
-    ]
+    with working_folder(spark, "cleaned") as staging:
+        results = showcase_results(materialize_cleaned(catalog, staging, SHOWCASE_COLUMNS), as_of_year)
+        run_concurrently(functools.partial(write_csv, df, f"{out}/{folder}") for folder, df in results.items())
+    counts = []
+    for folder in SHOWCASE_FOLDERS:
+        # Read back with the known columns, so no job is needed to find the header.
+        schema = StructType([StructField(c, StringType(), True) for c in results[folder].columns])
+        written = spark.read.schema(schema).option("header", "true").csv(f"{out}/{folder}")
+        for row in written.take(preview):
+            log.info("%s: %s", folder, row.asDict())
+        counts.append(
+            written.agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(folder).alias("result"), F.col("rows").cast("long").alias("rows")
+            )
+        )
     return functools.reduce(DataFrame.unionByName, counts)
 
 
 def showcase_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """The showcase batch over a folder of raw Parquet tables.
 
-    Results go to a new folder under the session's checkpoint folder.
+    Results go to a folder under the session's shared one that a rerun replaces.
     """
     catalog = Catalog.from_parquet(spark, folder)
-    return showcase_report(catalog, _run_folder(spark, "screenlens-showcase"), as_of_year=regions.AS_OF_YEAR)
+    return showcase_report(catalog, output_folder(spark, "showcase", folder), as_of_year=regions.AS_OF_YEAR)
 
 
 def clean_catalog_export(catalog: Catalog, out_dir: str, single_file: bool = False) -> DataFrame:
     """Write every cleaned table as headed TSV in ``out_dir/<raw table>``.
 
-    Returns ``table``, ``raw_rows`` and ``clean_rows`` (rows read back from the
-    written folder with the cleaned schema).
+    Every export is read back and compared with its cleaned table; the job fails
+    if any row differs.  Returns ``table``, ``raw_rows`` and ``clean_rows`` (rows
+    read back from the written folder with the cleaned schema).
     """
     spark = catalog.spark
     out = out_dir.rstrip("/")
+    run_concurrently(
+        functools.partial(write_tsv, catalog.cleaned(name), f"{out}/{name}", single_file=single_file)
+        for name in EXPORT_TABLES
+    )
+    wrong = export_differences(catalog, out).where("only_cleaned > 0 OR only_exported > 0").collect()
+    if wrong:
+        raise RuntimeError(f"exports differ from their cleaned tables: {[row.asDict() for row in wrong]}")
     frames = []
     for name in EXPORT_TABLES:
         path = f"{out}/{name}"
-        write_tsv(catalog.cleaned(name), path, single_file=single_file)
         raw_rows = catalog.raw(name).agg(F.count(F.lit(1)).alias("raw_rows"))
         clean_rows = read_tsv_export(spark, path, CLEAN_SCHEMAS[name]).agg(F.count(F.lit(1)).alias("clean_rows"))
         # Both sides are single-row aggregates.
@@ -203,17 +212,17 @@ def export_differences(catalog: Catalog, out_dir: str) -> DataFrame:
         )
         frames.append(
             diff.agg(
-                F.sum(F.greatest(F.col("_a") - F.col("_b"), F.lit(0))).cast("long").alias("only_cleaned"),
-                F.sum(F.greatest(F.col("_b") - F.col("_a"), F.lit(0))).cast("long").alias("only_exported"),
+                F.coalesce(F.sum(F.greatest(F.col("_a") - F.col("_b"), F.lit(0))), F.lit(0)).alias("only_cleaned"),
+                F.coalesce(F.sum(F.greatest(F.col("_b") - F.col("_a"), F.lit(0))), F.lit(0)).alias("only_exported"),
             ).select(F.lit(name).alias("table"), "only_cleaned", "only_exported")
         )
     return functools.reduce(DataFrame.unionByName, frames)
 
 
 def clean_catalog_export_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the cleaned catalog of a raw Parquet folder to a new folder under the checkpoint folder."""
+    """Export the cleaned catalog of a raw Parquet folder to a folder that a rerun replaces."""
     catalog = Catalog.from_parquet(spark, folder)
-    return clean_catalog_export(catalog, _run_folder(spark, "screenlens-export"))
+    return clean_catalog_export(catalog, output_folder(spark, "export", folder))
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -227,6 +236,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"screenlens-{args.job}").getOrCreate()
     catalog = Catalog.from_tsv(spark, args.raw) if args.tsv else Catalog.from_parquet(spark, args.raw)
+    logging.basicConfig(level=logging.INFO, format="%(message)s")
+    logging.getLogger("py4j").setLevel(logging.WARNING)
     if args.job == "showcase":
         result = showcase_report(catalog, args.out, as_of_year=args.as_of_year)
     else:
@@ -234,11 +245,6 @@ def main(argv: list[str] | None = None) -> None:
     result.show(truncate=False)
 
 
-if __name__ == "__main__":
-    main()
-
-
-
 def _count_of(sql: str) -> str:
     return f"(SELECT count(*) FROM ({sql}))"
 
@@ -278,3 +284,7 @@ def _clean_catalog_export_sql() -> str:
 # DuckDB statements of the jobs' returned row counts.
 SHOWCASE_REPORT_SQL = _showcase_report_sql()
 CLEAN_CATALOG_EXPORT_SQL = _clean_catalog_export_sql()
+
+
+if __name__ == "__main__":
+    main()

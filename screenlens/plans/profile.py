@@ -37,6 +37,7 @@ from screenlens.plans.clean import (
     normalize_missing as _normalize_missing,
     runtime_limit,
 )
+from screenlens.session import output_folder
 from screenlens.sources.schemas import MISSING, RAW_KEYS, RAW_TABLES
 
 INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
@@ -805,7 +806,11 @@ def density_curve_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog_quality_report(_raw(spark, folder))
+    """Profile the raw tables of a folder and keep the report as a table that a rerun replaces."""
+    report = catalog_quality_report(_raw(spark, folder))
+    path = output_folder(spark, "quality-report", folder)
+    report.write.mode("overwrite").parquet(path)
+    return spark.read.schema(report.schema).parquet(path)
 
 
 def normalize_missing_job(spark: SparkSession, folder: str) -> DataFrame:

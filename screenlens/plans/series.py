@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from screenlens.functions.columns import is_actor, mean_rating, rating_stddev, tenths
+from screenlens.operators.lineage import cut_lineage
 from screenlens.operators.ranking import previous_in_order, top_k
 from screenlens.plans.catalog import Catalog
 from screenlens.plans.clean import CLEANED_TABLES_SQL, UNKNOWN, rated, voted
@@ -49,7 +50,8 @@ def series_above_mean_length(
     The comparison ``numEpisodes > sum / count`` is made exactly as
     ``numEpisodes * count > sum`` against a one-row aggregate.
     """
-    group = (
+    # Both the rows and their mean come from this table, so it is made once.
+    group = cut_lineage(
         _series(basics)
         .select("tconst", "primaryTitle")
         .join(voted(ratings).where(F.col("averageRating") > rating_threshold), "tconst")
@@ -112,7 +114,7 @@ def director_actor_collaborations(
         .join(eps, "tconst")
         .distinct()
     )
-    actors = principals.where(is_actor("category")).select("tconst", F.col("nconst").alias("actor")).distinct()
+    actors = principals.where(is_actor("category")).select("tconst", F.col("nconst").alias("actor"))
     pairs = (
         directors.join(actors, "tconst")
         .select("director", "actor", "parentTconst")

@@ -124,13 +124,15 @@ def top_genre_movies_per_year(
     winners = top_k_per_group(
         candidates, ["startYear"], [F.col("averageRating").desc(), F.col("tconst").asc()], per_year
     )
-    languages = (
+    # At most ``per_year`` winners for each year after ``after_year``.
+    listed = (
         akas.where(F.col("language") != "Unknown")
-        .join(winners.select(F.col("tconst").alias("titleId")), "titleId", "left_semi")
-        .groupBy("titleId")
+        .select(F.col("titleId").alias("tconst"), "language")
+        .join(F.broadcast(winners), "tconst")
+        .groupBy(*winners.columns)
         .agg(F.array_join(F.array_sort(F.collect_set("language")), ",").alias("languages"))
     )
-    return winners.join(languages, winners["tconst"] == languages["titleId"]).select(
+    return listed.select(
         "tconst",
         "primaryTitle",
         F.make_date(F.col("startYear"), F.lit(1), F.lit(1)).alias("startYear"),

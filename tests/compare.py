@@ -20,7 +20,7 @@ def data_dir(scale: str) -> str:
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in RAW_TABLES:
+    for t in (*RAW_TABLES, "title_awards"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     rel = con.sql(sql)
     cols = list(rel.columns)

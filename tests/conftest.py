@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import sys
+import tempfile
 
 import pytest
 
@@ -13,7 +14,8 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 def spark():
     from screenlens.session import local_session
 
-    session = local_session(cores=8, app_name="screenlens-tests", memory="6g")
+    checkpoints = tempfile.mkdtemp(prefix="run-checkpoints-")
+    session = local_session(cores=8, app_name="screenlens-tests", memory="6g", checkpoints=checkpoints)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

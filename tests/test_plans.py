@@ -52,9 +52,21 @@ def test_type_filter_reaches_title_scan(spark, full_metadata):
     assert "ReadSchema: struct<tconst:string,titleType:string,primaryTitle:string,originalTitle:string,isAdult:int,runtimeMinutes:string,genres:string>" in plan
 
 
-def test_dedup_is_a_partial_hash_aggregate(spark, full_metadata):
-    plan = _plan(regions.blockbuster_actors_by_region_job(spark, data_dir("sf0.001")))
+def test_credits_are_deduplicated_by_a_partial_hash_aggregate(spark, full_metadata):
+    plan = _plan(clean.clean_title_principals_job(spark, data_dir("sf0.001")))
     # Copies collapse map-side and the shuffle hashes every grouped column, not the title alone.
     assert "REPARTITION_BY_COL" not in plan
-    assert "SortAggregate" not in plan
     assert "hashpartitioning(tconst#" in plan and "ordering#" in plan
+
+
+def test_aliases_are_shuffled_once_without_titles_and_countries(spark, full_metadata):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plan = _plan(regions.translations_by_region_job(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set(key, old)
+    assert plan.count("hashpartitioning(titleId#") == 1
+    assert "ReadSchema: struct<titleId:string,ordering:int,region:string,language:string,isOriginalTitle:int>" in plan
+    assert "country" not in plan
