@@ -37,6 +37,14 @@ SCORED_BYTES = 8_000_000
 #: Distinct words whose letters are looked up together.
 WORDS = 50_000
 UNKNOWN = "und"
+#: Share of texts that are less strange than what the limit of rejection is reckoned from.
+USUAL = 0.95
+#: Strangeness grows as this power of rarity: real texts hold repeated words, capitals and codes.
+TAIL = 0.5
+#: A language's own spread counts as much as that of all languages if it has so many texts.
+BORROWED = 20
+#: Standard deviations in a median distance of normal values.
+NORMAL = 1.4826
 
 
 def _hashes(chars: np.ndarray) -> np.ndarray:
@@ -158,11 +166,18 @@ class LanguageModel:
 
 
 def _sample(known: DataFrame, per_language: int) -> DataFrame:
-    """About ``per_language`` rows of each language, chosen by the hash ``pick``."""
-    share = F.lit(0.0)
-    for row in known.groupBy("lang").count().collect():  # one row per language
-        share = F.when(F.col("lang") == row["lang"], min(1.0, per_language / row["count"])).otherwise(share)
-    return known.where(F.pmod("pick", F.lit(1 << 30)) < share * (1 << 30))
+    """About ``per_language`` rows of each language, chosen by the hash ``pick``, and whether each is ``held`` from learning.
+
+    Half are held.  Every language has a row to learn from, and one that is held if it has two.
+    """
+    share, held = F.lit(0.0), F.col("pick") % 2 == 0
+    ends = known.groupBy("lang").agg(F.count("*").alias("n"), F.min("pick").alias("low"), F.max("pick").alias("high"))
+    for row in ends.collect():  # one row per language
+        own = F.col("lang") == row["lang"]
+        share = F.when(own, min(1.0, per_language / row["n"])).otherwise(share)
+        if row["n"] <= per_language:
+            held = F.when(own & F.col("pick").isin(row["low"], row["high"]), F.col("pick") != row["low"]).otherwise(held)
+    return known.where(F.pmod("pick", F.lit(1 << 30)) < share * (1 << 30)).withColumn("held", held)
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,6 +189,26 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from counted.combine_chunks().to_batches()
 
 
+def _set_limits(model: LanguageModel, held: pd.DataFrame, false_rejection: float) -> None:
+    """Set what is typical of each language, and the limit of rejection, from held texts (``lang``, ``bits``, ``chars``).
+
+    Medians and a quantile far from the end decide, so a few wrongly labelled
+    texts move nothing.  Languages with few texts borrow the spread of all.
+    """
+    size = np.sqrt(np.minimum(held["chars"], 400))
+    middle = held.groupby("lang")["bits"].median()
+    above = (held["bits"] - held["lang"].map(middle)) * size
+    pooled = above.abs().median() if len(held) else 0.0
+    for i, name in enumerate(model.models.languages):
+        own = above[held["lang"] == name].abs()
+        model.typical[i] = middle.get(name, middle.max() if len(middle) else np.log2(ALPHABET))
+        spread = (own.median() * len(own) if len(own) else 0) + pooled * BORROWED
+        model.spread[i] = max(0.05, NORMAL * spread / (len(own) + BORROWED))
+    known = pd.Series(model.spread, model.models.languages)
+    usual = np.quantile(above / held["lang"].map(known), USUAL) if len(held) else 0.0
+    model.limit[:] = max(usual, 2) * ((1 - USUAL) / false_rejection) ** TAIL
+
+
 def fit(
     labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 2000,
     max_grams: int = 2_000_000, false_rejection: float = 0.001,
@@ -181,15 +216,15 @@ def fit(
     """Learn from texts with a language each; None if there are none.
 
     About ``per_language`` texts of each language are counted, and as many more
-    set the limits of rejection: no more than a share ``false_rejection`` of a
-    language's texts should be refused, and where they are too few to tell,
-    none is.  At most ``max_grams`` n-grams are kept, the most frequent ones.
+    set the limits of rejection, which aim at refusing a share ``false_rejection``
+    of texts in known languages.  At most ``max_grams`` n-grams are kept, the most
+    frequent ones.
     """
     pick = F.xxhash64(*labelled.columns).alias("pick")  # other columns tell copies of a text apart
     known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), pick)
     known = known.where("text is not null and lang is not null")
     scratch = Scratch(labelled.sparkSession)
-    sample = scratch.save(_sample(known, 2 * per_language).withColumn("held", F.xxhash64("pick") % 2 == 0))
+    sample = scratch.save(_sample(known, 2 * per_language))
     words = sample.where("not held").select("text", "lang").mapInArrow(_word_counts, "word string, lang string, n long")
     words = words.where("word <> ''").groupBy("word", "lang").agg(F.sum("n").alias("n"))
     starts = F.sequence(F.lit(1), F.length("word") + 1)
@@ -208,15 +243,7 @@ def fit(
     model = LanguageModel(models, *np.ones((3, len(languages))))
     held = predict(sample.where("held").withColumn("doc_id", F.lit(0)), model, "text", "lang").where("lang = lang_pred")
     held = held.select("lang", "bits", "chars").toPandas()  # numbers only, of about per_language texts each
-    for i, name in enumerate(languages):
-        mine = held[held["lang"] == name]
-        n, bits, chars = len(mine), mine["bits"].to_numpy(), mine["chars"].to_numpy()
-        rank = int(np.ceil((n + 1) * (1 - false_rejection)))
-        model.typical[i] = np.median(bits) if n else 0
-        model.spread[i] = max(0.05, np.sqrt(np.mean((bits - model.typical[i]) ** 2 * np.minimum(chars, 400)))) if n else 1
-        strange = np.sort((bits - model.typical[i]) / model.spread[i] * np.sqrt(np.minimum(chars, 400)))
-        # Half as much again: the texts to judge are more varied than the labelled ones.
-        model.limit[i] = 1.5 * max(strange[rank - 1], 3) if rank <= n else np.inf
+    _set_limits(model, held, false_rejection)
     return model
 
 

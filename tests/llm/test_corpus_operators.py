@@ -88,6 +88,19 @@ def test_languages_of_unseen_texts(docs, spark):
     assert language.keep_known_languages(docs).columns == docs.columns
 
 
+def test_texts_in_unlearned_languages_are_rejected(docs, spark):
+    strange = "zxqv wkpj qqyk vuxz jfpq xozk"
+    # Invented labels: two texts of no language pass for English, and a third language has only six texts.
+    junk = [(1000 + i, strange * 20, "en", "s0", 0.5, 1) for i in range(2)]
+    rare = [(1010 + i, "kala vesi talo joki " * (5 + i), "fi", "s0", 0.5, 1) for i in range(6)]
+    model = language.fit(docs.union(spark.createDataFrame(junk + rare, DOCS)))
+    assert model.models.languages == ["de", "en", "fi"] and np.isfinite(model.limit).all()
+    unknown = spark.createDataFrame([(1, "mbwç hñgâ ycîy gÿpû " * 20), (2, "привет большой мир " * 20)], "doc_id long, text string")
+    assert not any(r.accepted for r in language.predict(unknown, model).collect())
+    known = language.predict(docs.where("doc_id < 200").union(spark.createDataFrame(rare, DOCS)), model)
+    assert all(r.accepted for r in known.collect())
+
+
 def test_text_measures_equal_a_plain_count():
     rng = random.Random(5)
     texts = ["".join(rng.choices(["a", "b ", "é ", "\n", "\t", "##", "a b c ", " "], k=rng.randrange(60))) for _ in range(300)]
