@@ -3,16 +3,19 @@
 A page is read as a stream of parser events and cut into lines at block
 elements.  Each line has a text-to-tag ratio: its characters outside links per
 tag.  The ratios are smoothed with a Gaussian, since an article's lines stand
-together, and the lines above a threshold mark the regions that are content.
-All lines of such a region are kept, short ones too.  Elements whose name or
-class says that they are menus, adverts, comments and the like hold no lines.
+together, and the regions whose text lies above a threshold are content.
+All lines of such a region are kept, short ones too.  Elements whose name or class says that they are menus, adverts,
+comments and the like are left out, unless the class is that of a wrapper around
+the page's main text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +40,8 @@ BOILERPLATE = frozenset(
     " header login menu modal nav navbar navigation newsletter notice pagination popup promo related replies search"
     " share sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those of them that readers write: such an element is never a wrapper, however long.
+COMMENTS = frozenset(["comment", "comments", "replies"])
 #: Elements that hold a region of lines; the first group holds whole articles.
 ARTICLES = frozenset(["article", "main"])
 REGIONS = ARTICLES | {"body", "section", "div", "td", "center"}
@@ -44,21 +49,38 @@ REGIONS = ARTICLES | {"body", "section", "div", "td", "center"}
 SIGMA = 1.0
 
 
+class Place(NamedTuple):
+    """Where text stands: numbers of its region and of the elements named like boilerplate."""
+
+    region: int = 0
+    article: bool = False
+    named: tuple[int, ...] = ()
+
+
+class Line(NamedTuple):
+    """A line's text, its characters outside links, its tags and its place."""
+
+    text: str
+    plain: int
+    tags: int
+    place: Place
+
+
 class LineParser(HTMLParser):
-    """Collects ``lines``: text, region, whether in an article, characters outside links, and tags."""
+    """Collects the ``lines`` of a page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool, int, int]] = []
-        self.stack: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]  # element, skipped, region, article
-        self.regions = self.links = self.tags = self.plain = 0
+        self.lines: list[Line] = []
+        self.stack: list[tuple[str, bool, Place]] = [("", False, Place())]  # element, skipped, place
+        self.regions = self.named = self.links = self.tags = self.plain = 0
         self.text: list[str] = []
+        self.plainly: set[int] = set()  # elements with no other name than boilerplate
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            _, _, region, article = self.stack[-1]
-            self.lines.append((text, region, article, self.plain, self.tags))
+            self.lines.append(Line(text, self.plain, self.tags, self.stack[-1][2]))
         self.text, self.plain, self.tags = [], 0, 0
 
     def _close(self, name: str) -> None:
@@ -83,18 +105,23 @@ class LineParser(HTMLParser):
             self.text.append(" ")
         if name in VOID:
             return
-        _, skipped, region, article = self.stack[-1]
+        _, skipped, place = self.stack[-1]
         if not skipped:
-            skipped = name in SKIPPED
-            if attrs and name not in ARTICLES and name not in ("html", "body"):
-                named = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role"))
-                skipped |= any(key == "hidden" for key, _ in attrs)
-                skipped |= not BOILERPLATE.isdisjoint(re.split(r"[^a-z]+", named.lower()))
-            if name in REGIONS and not article:
+            skipped = name in SKIPPED or any(key == "hidden" for key, _ in attrs)
+            if name in REGIONS and not place.article:
                 self.regions += 1
-                region, article = self.regions, name in ARTICLES
+                place = place._replace(region=self.regions, article=name in ARTICLES)
+            if attrs and name not in ("html", "body"):
+                named = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role")).lower()
+                if not COMMENTS.isdisjoint(named.split()):
+                    skipped = True
+                elif name not in ARTICLES and not BOILERPLATE.isdisjoint(words := re.findall("[a-z]+", named)):
+                    self.named += 1
+                    if BOILERPLATE.issuperset(words):
+                        self.plainly.add(self.named)
+                    place = place._replace(named=(*place.named, self.named))
         self.links += name == "a"
-        self.stack.append((name, skipped, region, article))
+        self.stack.append((name, skipped, place))
 
     def handle_startendtag(self, name: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(name, attrs)  # the slash of <div/> means nothing in HTML
@@ -122,6 +149,29 @@ def smooth(values: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
     return np.convolve(np.pad(values, reach, mode="edge"), weights / weights.sum(), "valid")
 
 
+def _without_boilerplate(lines: list[Line], plainly: set[int]) -> list[Line]:
+    """The lines outside elements named like boilerplate, and those in wrappers that only share such a name.
+
+    A wrapper holds most of the page's text.  One in ``plainly`` has no other
+    name, and is only believed to be one if no article stands outside.
+    """
+    sizes = Counter()
+    for line in lines:
+        sizes[line.place.named] += line.plain
+    depth = min((len(line.place.named) for line in lines if line.place.article), default=-1)
+    wrappers: set[int] = set()
+    for named, size in sizes.items():
+        if 2 * size > sizes.total() and (depth or plainly.isdisjoint(named)):
+            wrappers.update(named)
+    kept = [line for line in lines if wrappers.issuperset(line.place.named)]
+    # An article within the fewest such elements is the page's own, if it outweighs all other text.
+    articles = [line for line in lines if line.place.article and len(line.place.named) == depth]
+    if depth > 0 and sum(line.plain for line in articles) > sum(line.plain for line in kept):
+        own = {line.place for line in (*kept, *articles)}
+        kept = [line for line in lines if line.place in own]
+    return kept
+
+
 def main_text(html: str | None) -> str:
     """The blocks of a page's article, joined by an empty line; empty for NULL and pages without text.
 
@@ -131,15 +181,14 @@ def main_text(html: str | None) -> str:
     parser = LineParser()
     parser.feed(html or "")
     parser.close()
-    lines = parser.lines
-    if any(article for _, _, article, _, _ in lines):
-        lines = [line for line in lines if line[2]]
+    lines = _without_boilerplate(parser.lines, parser.plainly)
+    lines = [line for line in lines if line.place.article] or lines
     if not lines:
         return ""
-    ratio = np.array([plain / max(1, tags) for _, _, _, plain, tags in lines], float)
+    ratio = np.array([line.plain / max(1, line.tags) for line in lines], float)
     smoothed = smooth(ratio)
-    content = {line[1] for line, value in zip(lines, smoothed) if value >= min(ratio.std(), smoothed.max())}
-    return "\n\n".join(text for text, region, _, _, _ in lines if region in content)
+    content = {line.place.region for line, value in zip(lines, smoothed) if value >= min(ratio.std(), smoothed.max())}
+    return "\n\n".join(line.text for line in lines if line.place.region in content)
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:

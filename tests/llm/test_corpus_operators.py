@@ -173,6 +173,19 @@ def test_page_text_leaves_out_everything_around_the_article():
     assert html_text.main_text(None) == html_text.main_text("<p>") == ""
 
 
+PROSE = [f"Paragraph {i} of the main text is long enough to tell that it belongs to an article about rivers." for i in range(6)]
+
+
+@pytest.mark.parametrize("wrapper", ['class="page with-sidebar"', 'id="search-page"'])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_page_text_survives_a_wrapper_named_like_boilerplate(wrapper, element):
+    body = "".join(f"<p>{text}</p>" for text in PROSE)
+    page = f"""<body><div class="menu">All pages</div><div {wrapper}><{element}>{body}</{element}>
+    <div class="sidebar"><p>Weather today</p></div><div class="related"><article>Another page</article></div>
+    <div class="comments"><p>{"A reader wrote a very long comment. " * 40}</p></div></div></body>"""
+    assert html_text.main_text(page) == "\n\n".join(PROSE)
+
+
 def test_blocked_pages_take_their_aliases_along(spark):
     pages = spark.createDataFrame([
         (1, "http://a.com/x", '<link rel="canonical" href="https://b.net/y">'), (2, "https://B.net/y#top", ""),
