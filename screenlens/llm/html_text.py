@@ -4,7 +4,8 @@ A page is read as a stream of parser events and cut into lines at block
 elements.  Each line has a text-to-tag ratio: its characters outside links per
 tag.  The ratios are smoothed with a Gaussian, since an article's lines stand
 together, and the regions whose text lies above a threshold are content.
-All lines of such a region are kept, short ones too.  Elements whose name or class says that they are menus, adverts,
+All lines of such a region are kept, short ones too.  An article mark raises the
+ratios within it.  Elements whose name or class says that they are menus, adverts,
 comments and the like are left out, unless the class is that of a wrapper around
 the page's main text.
 """
@@ -45,14 +46,19 @@ COMMENTS = frozenset(["comment", "comments", "replies"])
 #: Elements that hold a region of lines; the first group holds whole articles.
 ARTICLES = frozenset(["article", "main"])
 REGIONS = ARTICLES | {"body", "section", "div", "td", "center"}
+#: Elements that hold lines of a region, but are left out by themselves if they mostly link elsewhere.
+LISTS = frozenset(["ul", "ol", "dl"])
+#: How much more the ratios within an article count.
+MARKED = 1.5
 #: Width of the smoothing, in lines.
 SIGMA = 1.0
 
 
 class Place(NamedTuple):
-    """Where text stands: numbers of its region and of the elements named like boilerplate."""
+    """Where text stands: numbers of its region and innermost list or region, and of the elements named like boilerplate."""
 
     region: int = 0
+    block: int = 0
     article: bool = False
     named: tuple[int, ...] = ()
 
@@ -73,7 +79,7 @@ class LineParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.stack: list[tuple[str, bool, Place]] = [("", False, Place())]  # element, skipped, place
-        self.regions = self.named = self.links = self.tags = self.plain = 0
+        self.blocks = self.named = self.links = self.tags = self.plain = 0
         self.text: list[str] = []
         self.plainly: set[int] = set()  # elements with no other name than boilerplate
 
@@ -108,9 +114,10 @@ class LineParser(HTMLParser):
         _, skipped, place = self.stack[-1]
         if not skipped:
             skipped = name in SKIPPED or any(key == "hidden" for key, _ in attrs)
-            if name in REGIONS and not place.article:
-                self.regions += 1
-                place = place._replace(region=self.regions, article=name in ARTICLES)
+            if name in REGIONS or name in LISTS:
+                self.blocks += 1
+                region = self.blocks if name in REGIONS else place.region
+                place = place._replace(region=region, block=self.blocks, article=place.article or name in ARTICLES)
             if attrs and name not in ("html", "body"):
                 named = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role")).lower()
                 if not COMMENTS.isdisjoint(named.split()):
@@ -135,7 +142,7 @@ class LineParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.stack[-1][1]:
             self.text.append(data)
-            self.plain += 0 if self.links else len(data)
+            self.plain += 0 if self.links else len(data.strip())
 
     def close(self) -> None:
         super().close()
@@ -172,23 +179,34 @@ def _without_boilerplate(lines: list[Line], plainly: set[int]) -> list[Line]:
     return kept
 
 
+def _without_link_lists(lines: list[Line]) -> list[Line]:
+    """The lines of lists and regions that aren't mostly links; all lines if there are no others."""
+    plain, size = Counter(), Counter()
+    for line in lines:
+        plain[line.place.block] += line.plain
+        size[line.place.block] += len(line.text)
+    return [line for line in lines if 2 * plain[line.place.block] >= size[line.place.block]] or lines
+
+
 def main_text(html: str | None) -> str:
     """The blocks of a page's article, joined by an empty line; empty for NULL and pages without text.
 
     Character references are decoded and white space within a block becomes one
-    space.  If the page marks an article, only marked text can be content.
+    space.
     """
     parser = LineParser()
     parser.feed(html or "")
     parser.close()
-    lines = _without_boilerplate(parser.lines, parser.plainly)
-    lines = [line for line in lines if line.place.article] or lines
+    lines = _without_link_lists(_without_boilerplate(parser.lines, parser.plainly))
     if not lines:
         return ""
     ratio = np.array([line.plain / max(1, line.tags) for line in lines], float)
-    smoothed = smooth(ratio)
-    content = {line.place.region for line, value in zip(lines, smoothed) if value >= min(ratio.std(), smoothed.max())}
-    return "\n\n".join(line.text for line in lines if line.place.region in content)
+    value = smooth(ratio) * [MARKED if line.place.article else 1 for line in lines]
+    regions, own = np.unique([line.place.region for line in lines], return_inverse=True)
+    size = np.array([len(line.text) for line in lines])
+    mean = np.bincount(own, value * size) / np.bincount(own, size)  # long lines tell more about a region
+    content = mean >= min(ratio.std(), mean.max())
+    return "\n\n".join(line.text for line, region in zip(lines, own) if content[region])
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:

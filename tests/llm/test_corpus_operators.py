@@ -186,6 +186,14 @@ def test_page_text_survives_a_wrapper_named_like_boilerplate(wrapper, element):
     assert html_text.main_text(page) == "\n\n".join(PROSE)
 
 
+def test_page_text_is_chosen_within_and_outside_articles():
+    body, links = "".join(f"<p>{text}</p>" for text in PROSE), "".join(f'<li> <a href="/{i}">Other page {i}</a></li>' for i in range(6))
+    short = "".join(f"<p><b>Buy</b> <i>now</i> {i}</p>" for i in range(8))
+    assert html_text.main_text(f"<article>{body}<ul>{links}</ul><div>{short}</div></article>") == "\n\n".join(PROSE)
+    teaser = f"<article><p>Read more</p></article><div>{body}</div>"
+    assert html_text.main_text(teaser).endswith("\n\n".join(PROSE))
+
+
 def test_blocked_pages_take_their_aliases_along(spark):
     pages = spark.createDataFrame([
         (1, "http://a.com/x", '<link rel="canonical" href="https://b.net/y">'), (2, "https://B.net/y#top", ""),
