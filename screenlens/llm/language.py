@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -84,16 +85,20 @@ class Table:
 class CharacterModels:
     """Kneser-Ney models of several languages over the same character n-grams."""
 
-    def __init__(self, languages: list[str], language: np.ndarray, grams: np.ndarray, counts: np.ndarray):
-        """``grams`` holds ``ORDER`` code points a row, each row once per language."""
+    def __init__(
+        self, languages: list[str], language: np.ndarray, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray
+    ):
+        """``grams`` holds ``ORDER`` code points a row, each row once per language.
+
+        ``discounts`` has a row for each length of n-grams, from 1 on, and a column for each language.
+        """
         self.languages = languages
         self.levels: list[tuple[Table, Table]] = []
         own, chars, counts = language, grams, counts.astype(np.float64)
         for size in range(ORDER, 0, -1):
             rows = pd.DataFrame({"language": own, "context": _hashes(chars[:, :-1]) if size > 1 else 0, "n": counts})
             totals = rows.groupby(["language", "context"])["n"]
-            once, twice = (np.bincount(own, counts == k, len(languages)) for k in (1, 2))
-            discount = np.clip(once / np.maximum(once + 2 * twice, 1), 0.1, 0.9)[own]
+            discount = discounts[size - 1][own]
             total, kinds = totals.transform("sum").to_numpy(), totals.transform("size").to_numpy()
             seen = Table.build(chars, own, (counts - discount) / total, len(languages), 0.0)
             rest = Table.build(chars[:, :-1], own, discount * kinds / total, len(languages), 1.0)
@@ -189,6 +194,49 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from counted.combine_chunks().to_batches()
 
 
+def _discounts(grams: DataFrame, languages: list[str]) -> np.ndarray:
+    """What Kneser-Ney smoothing takes off each count, by length of the n-grams and language.
+
+    ``grams`` (``lang``, ``gram``, ``n``) must be all of them: rare ones decide.
+    """
+    parts, level = [], grams
+    for size in range(ORDER, 0, -1):
+        rare = [F.count_if(F.col("n") == k).alias(name) for k, name in ((1, "once"), (2, "twice"))]
+        parts.append(level.groupBy("lang").agg(*rare).withColumn("size", F.lit(size)))
+        level = level.groupBy("lang", F.substring("gram", 2, ORDER).alias("gram")).agg(F.count("*").alias("n"))
+    out = np.zeros((ORDER, len(languages)))
+    for row in reduce(DataFrame.union, parts).collect():  # one row per language and length
+        share = row["once"] / max(row["once"] + 2 * row["twice"], 1)
+        out[row["size"] - 1, languages.index(row["lang"])] = min(max(share, 0.1), 0.9)
+    return out
+
+
+def fair_shares(sizes: list[int], total: int) -> list[int]:
+    """How much of ``total`` each gets: all it needs, or as much as any other that needs more."""
+    out, left = [0] * len(sizes), total
+    for done, i in enumerate(sorted(range(len(sizes)), key=sizes.__getitem__)):
+        out[i] = min(sizes[i], left // (len(sizes) - done))
+        left -= out[i]
+    return out
+
+
+def _most_frequent(grams: DataFrame, total: int) -> DataFrame:
+    """The most frequent n-grams of each language, about ``total`` in all, shared out by ``fair_shares``."""
+    counts = grams.groupBy("lang", "n").agg(F.count("*").alias("grams")).toPandas()  # few different counts
+    sizes = counts.groupby("lang")["grams"].sum()
+    share = F.lit(1.0)  # of the n-grams with the lowest count that is kept
+    least = F.lit(1)
+    for (name, size), most in zip(sizes.items(), fair_shares(sizes.tolist(), total)):
+        if size > most:
+            own = counts[counts["lang"] == name].sort_values("n", ascending=False)
+            at = int(np.searchsorted(own["grams"].cumsum(), most, "right"))
+            room = most - int(own["grams"][:at].sum())
+            least = F.when(F.col("lang") == name, int(own["n"].iloc[at])).otherwise(least)
+            share = F.when(F.col("lang") == name, room / int(own["grams"].iloc[at])).otherwise(share)
+    chosen = F.pmod(F.xxhash64("gram"), F.lit(1 << 30)) < share * (1 << 30)
+    return grams.where((F.col("n") > least) | ((F.col("n") == least) & chosen))
+
+
 def _set_limits(model: LanguageModel, held: pd.DataFrame, false_rejection: float) -> None:
     """Set what is typical of each language, and the limit of rejection, from held texts (``lang``, ``bits``, ``chars``).
 
@@ -217,8 +265,8 @@ def fit(
 
     About ``per_language`` texts of each language are counted, and as many more
     set the limits of rejection, which aim at refusing a share ``false_rejection``
-    of texts in known languages.  At most ``max_grams`` n-grams are kept, the most
-    frequent ones.
+    of texts in known languages.  About ``max_grams`` n-grams are kept, the most
+    frequent ones of each language; one that needs less than an equal share keeps all.
     """
     pick = F.xxhash64(*labelled.columns).alias("pick")  # other columns tell copies of a text apart
     known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), pick)
@@ -231,15 +279,12 @@ def fit(
     spaced = F.concat(F.lit(GAP), "word", F.lit(" "))
     grams = words.select("lang", "n", F.explode(F.transform(starts, lambda i: F.substring(spaced, i, F.lit(ORDER)))).alias("gram"))
     grams = scratch.save(grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    least = 1
-    while grams.where(F.col("n") >= least).count() > max_grams:
-        least += 1
-    rows = grams.where(F.col("n") >= least).toArrow().to_pydict()
+    rows = _most_frequent(grams, max_grams).toArrow().to_pydict()
     if not rows["gram"]:
         return None
     languages, own = np.unique(np.array(rows["lang"], object), return_inverse=True)
     chars = np.array(rows["gram"], f"U{ORDER}").view(np.uint32).reshape(-1, ORDER)
-    models = CharacterModels(list(languages), own, chars, np.array(rows["n"]))
+    models = CharacterModels(list(languages), own, chars, np.array(rows["n"]), _discounts(grams, list(languages)))
     model = LanguageModel(models, *np.ones((3, len(languages))))
     held = predict(sample.where("held").withColumn("doc_id", F.lit(0)), model, "text", "lang").where("lang = lang_pred")
     held = held.select("lang", "bits", "chars").toPandas()  # numbers only, of about per_language texts each

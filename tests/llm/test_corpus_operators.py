@@ -101,6 +101,14 @@ def test_texts_in_unlearned_languages_are_rejected(docs, spark):
     assert all(r.accepted for r in known.collect())
 
 
+def test_large_languages_leave_small_ones_their_ngrams(docs, spark):
+    assert language.fair_shares([5, 100, 40], 75) == [5, 35, 35] and language.fair_shares([5, 6], 75) == [5, 6]
+    rare = [(1000 + i, f"kala vesi talo joki {word}", "fi", "s0", 0.5, 1) for i, word in enumerate(["maa", "puu", "tie", "suo"])]
+    rare = spark.createDataFrame(rare, DOCS)  # invented: each n-gram is seen a few times, those of English hundreds
+    model = language.fit(docs.where("lang = 'en'").union(rare), max_grams=50)
+    assert {r.lang_pred for r in language.predict(rare, model).collect()} == {"fi"}
+
+
 def test_text_measures_equal_a_plain_count():
     rng = random.Random(5)
     texts = ["".join(rng.choices(["a", "b ", "é ", "\n", "\t", "##", "a b c ", " "], k=rng.randrange(60))) for _ in range(300)]
