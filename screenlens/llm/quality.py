@@ -34,7 +34,7 @@ RULES = {
     "shouts": ("n_shouts", "n_words"),
 }
 STEPS = 1000
-#: Strata with fewer labelled good documents are judged together.
+#: Strata with fewer labelled good documents learn what bad ones look like from all such strata.
 LEAST_LABELS = 300
 
 
@@ -174,32 +174,33 @@ def learn_cutoffs(
     """Cutoffs by stratum and rule, from measured rows with a label 1 (good) or 0.
 
     With a chance of ``1 - error``, every cutoff at once rejects at most a share
-    ``risk`` of its stratum's good documents.  The entry None is for the strata
-    with fewer than ``LEAST_LABELS`` good documents together, and for new ones.
+    ``risk`` of its stratum's good documents.  NULL is a stratum like any other.
+    Strata with fewer than ``LEAST_LABELS`` good documents share their bad ones,
+    but the good ones that prove a cutoff are always a stratum's own.  One
+    without an entry has no cutoff.
     """
     name = F.col(stratum).cast("string").alias("stratum")
     levels = F.explode(F.array(*[F.struct(F.lit(rule).alias("rule"), level(rule).alias("level")) for rule in RULES]))
     rows = labelled.where(F.col(good).isin(0, 1)).select(name, F.col(good).alias("good"), levels.alias("of"))
-    rows = rows.groupBy("stratum", "good", "of.rule", "of.level").count().toPandas()  # at most STEPS a rule
-    sizes = rows[(rows["good"] == 1) & (rows["rule"] == "symbols")].groupby("stratum")["count"].sum()
-    large = set(sizes[sizes >= LEAST_LABELS].index)
-    rows["stratum"] = [s if s in large else "" for s in rows["stratum"]]
-    tests, out = len(RULES) * (len(large) + 1), {}
-    for (own, rule), group in rows.groupby(["stratum", "rule"]):
-        counts = [np.bincount(g["level"], g["count"], STEPS + 1) for g in (group[group["good"] == k] for k in (1, 0))]
-        cutoff = choose_cutoff(*counts, risk, error / tests)
-        out[(own if own in large else None, rule)] = STEPS if cutoff is None else cutoff
+    counts: dict[tuple[str | None, str], np.ndarray] = {}  # bad and good documents by level
+    for row in rows.groupBy("stratum", "good", "of.rule", "of.level").count().collect():  # at most STEPS a rule
+        own = counts.setdefault((row["stratum"], row["rule"]), np.zeros((2, STEPS + 1), np.int64))
+        own[row["good"], row["level"]] += row["count"]
+    small = {key for key, own in counts.items() if own[1].sum() < LEAST_LABELS}
+    pooled = {rule: sum(counts[key][0] for key in small if key[1] == rule) for rule in RULES}
+    out = {}
+    for key, own in counts.items():
+        cutoff = choose_cutoff(own[1], pooled[key[1]] if key in small else own[0], risk, error / len(counts))
+        if cutoff is not None:
+            out[key] = cutoff
     return out
 
 
 def passes(cutoffs: dict[tuple[str | None, str], int], stratum: str = "lang") -> Column:
     """Whether a measured row is within every cutoff of its stratum."""
     kept = F.lit(True)
-    for rule in RULES:
-        most = F.lit(cutoffs.get((None, rule), STEPS))
-        for (own, _), cutoff in ((k, v) for k, v in cutoffs.items() if k[1] == rule and k[0] is not None):
-            most = F.when(F.col(stratum) == own, cutoff).otherwise(most)
-        kept &= level(rule) <= most
+    for (own, rule), cutoff in cutoffs.items():
+        kept &= ~F.col(stratum).cast("string").eqNullSafe(F.lit(own)) | (level(rule) <= cutoff)
     return kept
 
 
@@ -213,7 +214,7 @@ def judge(docs: DataFrame, labels: DataFrame, text: str = "text", stratum: str =
     the worst counts, and others than 0 and 1 don't.  Texts of fewer than 50
     words, or with more than half of them in repeated windows, fail at once, NULL
     and empty texts among them.  The others are kept unless a rule's cutoff
-    rejects them.  Without labels there are no cutoffs.
+    rejects them.  Strata whose labels are too few to prove a cutoff have none.
     """
     measured = Scratch(docs.sparkSession).save(measure(docs, text, *dict.fromkeys(["doc_id", stratum, *keep])))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

@@ -131,6 +131,19 @@ def test_cutoffs_keep_their_promise():
     assert quality.choose_cutoff(good // 100, bad, 0.05, 0.001) is None  # too few labels to promise anything
 
 
+def test_cutoffs_need_proof_in_their_own_stratum(spark):
+    # Invented measures: all good documents of the small stratum "xx" have symbols, as only bad ones have elsewhere.
+    sizes = [("en", 1, 0, 250), ("en", 0, 400, 60), ("de", 1, 0, 250), ("de", 0, 400, 60), ("xx", 1, 400, 6), (None, 1, 400, 2)]
+    rows = [(lang, good, symbols) for lang, good, symbols, n in sizes for _ in range(n)]
+    table = spark.createDataFrame(rows, "lang string, quality int, n_symbols long")
+    zero = {name: F.lit(0).cast("long") for name in quality.COUNTS if name != "n_symbols"}
+    table = table.withColumns({**zero, "word_chars": F.lit(1000), "n_words": F.lit(100), "n_lines": F.lit(1)})
+    cutoffs = quality.learn_cutoffs(table)
+    assert set(cutoffs) == {("en", "symbols"), ("de", "symbols")}
+    kept = table.where(quality.passes(cutoffs)).groupBy("lang", "quality").count().collect()
+    assert {tuple(r) for r in kept} == {("en", 1, 250), ("de", 1, 250), ("xx", 1, 6), (None, 1, 2)}
+
+
 def test_quality_keeps_columns_and_handles_empty_tables(docs, spark):
     labels = spark.createDataFrame([(i, 1) for i in range(200)] + [(900, None)], "doc_id long, quality int")
     kept = quality.keep_good(docs, labels)
