@@ -71,17 +71,46 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column
     return out
 
 
+def without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` parts applied, as in RFC 3986."""
+    parts = F.split(path, "/")
+    last = F.when(F.element_at(parts, -1).isin(".", ".."), F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))
+
+    def step(done: Column, part: Column) -> Column:
+        up = F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))  # the part before the first slash stays
+        return F.when(part == "..", up).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+
+    joined = F.array_join(F.concat(F.aggregate(parts, F.array().cast("array<string>"), step), last), "/")
+    return F.when(F.contains(path, F.lit("/.")), joined).otherwise(path)
+
+
+def resolve(base: Column, target: Column) -> Column:
+    """The address that ``target`` means on the page ``base``; NULL for other things than pages, such as ``mailto:``."""
+    path, rest = F.regexp_extract(target, r"(?s)^([^?#]*)", 1), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    own = F.when(path_of(base) == "", "/").otherwise(path_of(base))
+    folder = F.regexp_replace(own, r"[^/]*$", "")
+    full = F.when(F.startswith(path, F.lit("/")), path).otherwise(F.concat(folder, path))
+    site = F.concat(F.lit("http://"), host_of(base))
+    whole = F.when(F.startswith(target, F.lit("//")), F.concat(F.lit("http:"), target))
+    whole = whole.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+    return (
+        F.when(whole.isNotNull(), F.concat(F.lit("http://"), host_of(whole), without_dots(path_of(whole)), F.regexp_extract(whole, r"(?s)^[^?#]*(.*)$", 1)))
+        .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+        .when(F.startswith(target, F.lit("#")), base)
+        .when(path == "", F.concat(site, path_of(base), rest))
+        .otherwise(F.concat(site, without_dots(full), rest))
+    )
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """``source, target``: the addresses that pages redirect to or call canonical.
 
-    A target without a host is taken from the root of the page's own.
+    A relative target is resolved against the page's own address.
     """
     targets = F.array(*[F.regexp_extract(html, pattern, 1) for pattern in (CANONICAL, REFRESH)])
     rows = pages.select(F.col(url).alias("source"), F.explode(targets).alias("target")).where("target <> ''")
     target = F.replace("target", F.lit("&amp;"), F.lit("&"))
-    rooted = F.concat(F.lit("http://"), host_of(F.col("source")), F.when(F.startswith(target, F.lit("/")), "").otherwise("/"), target)
-    whole = F.when(F.startswith(target, F.lit("//")), F.concat(F.lit("http:"), target))
-    return rows.select("source", F.coalesce(whole, F.when(F.contains(target, F.lit("://")), target), rooted).alias("target"))
+    return rows.select("source", resolve(F.col("source"), target).alias("target"))
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: tuple[Rule, ...] = RULES, url: str = "url") -> DataFrame:

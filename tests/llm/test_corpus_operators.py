@@ -228,6 +228,19 @@ def test_blocked_pages_take_their_aliases_along(spark):
     }
 
 
+def test_relative_links_start_from_the_page(spark):
+    base = "http://a.com/x/y.html?q=1"
+    cases = {
+        "next.html": "/x/next.html", "?p=2": "/x/y.html?p=2", "./z": "/x/z", "../z?u=http://b.com/../c": "/z?u=http://b.com/../c",
+        "../../../z/.": "/z/", "/r/./s/../t": "/r/t", "..": "/", "#top": "/x/y.html?q=1", "a/b/../c": "/x/a/c", ".hidden/..x": "/x/.hidden/..x",
+    }
+    whole = {"//b.com/u/../v": "http://b.com/v", "https://b.com/v?w": "http://b.com/v?w", "mailto:me": None}
+    expected = {**{k: f"http://a.com{v}" for k, v in cases.items()}, **whole}
+    pages = spark.createDataFrame([(base, f'<link rel="canonical" href="{target}">') for target in expected], "url string, html string")
+    found = url_filter.page_links(pages).select(url_filter.address_of(F.col("target"))).collect()
+    assert [r[0] for r in found] == list(expected.values())
+
+
 def test_nearest_neighbours_equal_brute_force_with_ties(spark):
     rng = np.random.default_rng(2)
     vectors = [*rng.normal(size=(300, 8)).tolist(), *[[1.0] * 8] * 1500]
