@@ -21,11 +21,16 @@ from screenlens.llm.scratch import Scratch
 
 #: Bits of the random order, and those of them that number the slices of an epoch.
 ORDER_BITS, SLICE_BITS = 52, 12
+#: Between Chinese or Thai (1.5) and plain English (5) in a byte-level BPE vocabulary of 50,000.
+BYTES_PER_TOKEN = 2.5
 
 
-def word_count(text: str) -> Column:
-    """Tokens of a text, counted as words and one end mark; NULL counts as empty."""
-    return F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(r"\S+")).cast("long") + 1
+def token_estimate(text: str) -> Column:
+    """About how many tokens a text has, with one end mark, from its UTF-8 bytes; NULL counts as empty.
+
+    Unlike words, bytes also measure text that is written without spaces.
+    """
+    return F.ceil(F.coalesce(F.octet_length(text), F.lit(0)) / BYTES_PER_TOKEN).cast("long") + 1
 
 
 def weights(tokens: list[int], exponent: float) -> list[float]:
@@ -72,7 +77,7 @@ class Mixture:
     ):
         self.docs, self.seed = docs.withColumn("_key", F.xxhash64("doc_id", text)), seed
         self.source, self.scratch = source, Scratch(docs.sparkSession)
-        named = self.docs.select("doc_id", F.col(source).alias("source"), "_key", word_count(text).alias("tokens"))
+        named = self.docs.select("doc_id", F.col(source).alias("source"), "_key", token_estimate(text).alias("tokens"))
         self.sized = self.scratch.save(named)
         rows = self.sized.groupBy("source").agg(F.sum("tokens").alias("tokens")).collect()  # one row per source
         tokens = [row["tokens"] for row in rows] or [1]

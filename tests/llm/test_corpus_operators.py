@@ -173,6 +173,14 @@ def test_mixture_meets_its_weights(docs):
     assert mixing.Mixture(empty(docs)).schedule().count() == 0
 
 
+def test_sources_without_spaces_have_their_share(spark):
+    # Invented: two sources of as many bytes, one in Chinese.
+    texts = [("zh", "河水流过城市的石桥" * 100), ("en", "river water flows by " * 129)]
+    rows = spark.createDataFrame([(i, text, source) for i, (source, text) in enumerate(texts * 20)], "doc_id long, text string, source string")
+    found = {r.source: r.weight for r in mixing.Mixture(rows).sources.collect()}
+    assert abs(found["zh"] - 0.5) < 0.05
+
+
 def test_chat_round_trip_with_control_strings(spark):
     pieces = [*chat.Template().controls(), "\\", ".", "-", "<", "s>", "[", "x\n"]
     rng = random.Random(7)  # invented turns, made of control strings and parts of them
