@@ -5,7 +5,8 @@ elements.  Each line has a text-to-tag ratio: its characters outside links per
 tag.  The ratios are smoothed with a Gaussian, since an article's lines stand
 together, and the regions whose text lies above a threshold are content.
 All lines of such a region are kept, short ones too.  An article mark raises the
-ratios within it.  Elements whose name or class says that they are menus, adverts,
+ratios within it, and once an article is chosen, its short sections and tables
+stay with it: only parts full of markup or links go.  Elements whose name or class says that they are menus, adverts,
 comments and the like are left out, unless the class is that of a wrapper around
 the page's main text.
 """
@@ -46,6 +47,10 @@ COMMENTS = frozenset(["comment", "comments", "replies"])
 #: Elements that hold a region of lines; the first group holds whole articles.
 ARTICLES = frozenset(["article", "main"])
 REGIONS = ARTICLES | {"body", "section", "div", "td", "center"}
+#: Of these, table cells are regions only outside articles, where tables lay out pages.
+CELLS = frozenset(["td"])
+#: Text of a region in an article has so many characters for each inline tag, at least.
+PLAIN_PER_MARK = 5
 #: Elements that hold lines of a region, but are left out by themselves if they mostly link elsewhere.
 LISTS = frozenset(["ul", "ol", "dl"])
 #: How much more the ratios within an article count.
@@ -55,20 +60,22 @@ SIGMA = 1.0
 
 
 class Place(NamedTuple):
-    """Where text stands: numbers of its region and innermost list or region, and of the elements named like boilerplate."""
+    """Where text stands: numbers of its region, innermost list or region, outermost article and innermost element
+    named like boilerplate; 0 for none."""
 
     region: int = 0
     block: int = 0
-    article: bool = False
-    named: tuple[int, ...] = ()
+    article: int = 0
+    named: int = 0
 
 
 class Line(NamedTuple):
-    """A line's text, its characters outside links, its tags and its place."""
+    """A line's text, its characters outside links, its tags, the inline ones among them, and its place."""
 
     text: str
     plain: int
     tags: int
+    marks: int
     place: Place
 
 
@@ -79,22 +86,28 @@ class LineParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.stack: list[tuple[str, bool, Place]] = [("", False, Place())]  # element, skipped, place
-        self.blocks = self.named = self.links = self.tags = self.plain = 0
+        self.open: Counter[str] = Counter()
+        self.blocks = self.links = self.tags = self.marks = self.plain = 0
         self.text: list[str] = []
-        self.plainly: set[int] = set()  # elements with no other name than boilerplate
+        self.around = [0]  # the next such element around each one named like boilerplate
+        self.plainly: set[int] = set()  # those with no other name
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append(Line(text, self.plain, self.tags, self.stack[-1][2]))
-        self.text, self.plain, self.tags = [], 0, 0
+            self.lines.append(Line(text, self.plain, self.tags, self.marks, self.stack[-1][2]))
+        self.text, self.plain, self.tags, self.marks = [], 0, 0, 0
 
     def _close(self, name: str) -> None:
         """Leave the innermost open element of this name and all within it; ignore it if there is none."""
+        if not self.open[name]:
+            return
         for at in range(len(self.stack) - 1, 0, -1):
             own = self.stack[at][0]
             if own == name:
-                self.links -= sum(e[0] == "a" for e in self.stack[at:])
+                for left, *_ in self.stack[at:]:
+                    self.open[left] -= 1
+                self.links = self.links if self.open["a"] else 0
                 del self.stack[at:]
                 return
             if own in REGIONS and (name in INLINE or name == "p"):
@@ -107,6 +120,7 @@ class LineParser(HTMLParser):
             if name == "body":
                 self._close("head")
         self.tags += 1
+        self.marks += name in INLINE
         if name == "br":
             self.text.append(" ")
         if name in VOID:
@@ -114,20 +128,23 @@ class LineParser(HTMLParser):
         _, skipped, place = self.stack[-1]
         if not skipped:
             skipped = name in SKIPPED or any(key == "hidden" for key, _ in attrs)
-            if name in REGIONS or name in LISTS:
+            if name in LISTS or name in REGIONS and not (name in CELLS and place.article):
                 self.blocks += 1
                 region = self.blocks if name in REGIONS else place.region
-                place = place._replace(region=region, block=self.blocks, article=place.article or name in ARTICLES)
+                article = place.article or (self.blocks if name in ARTICLES else 0)
+                place = place._replace(region=region, block=self.blocks, article=article)
             if attrs and name not in ("html", "body"):
                 named = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role")).lower()
                 if not COMMENTS.isdisjoint(named.split()):
                     skipped = True
                 elif name not in ARTICLES and not BOILERPLATE.isdisjoint(words := re.findall("[a-z]+", named)):
-                    self.named += 1
+                    self.around.append(place.named)
+                    place = place._replace(named=len(self.around) - 1)
                     if BOILERPLATE.issuperset(words):
-                        self.plainly.add(self.named)
-                    place = place._replace(named=(*place.named, self.named))
-        self.links += name == "a"
+                        self.plainly.add(place.named)
+        # What an article cites lies elsewhere; menus lead to pages of the same site.
+        self.links += name == "a" and not (place.article and any(key == "href" and "://" in (value or "") for key, value in attrs))
+        self.open[name] += 1
         self.stack.append((name, skipped, place))
 
     def handle_startendtag(self, name: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -144,6 +161,10 @@ class LineParser(HTMLParser):
             self.text.append(data)
             self.plain += 0 if self.links else len(data.strip())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip a mark such as ``<![if IE]>`` up to its end; what it surrounds is read as usual."""
+        return self.rawdata.find(">", i) + 1 or -1
+
     def close(self) -> None:
         super().close()
         self._end_line()
@@ -156,24 +177,33 @@ def smooth(values: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
     return np.convolve(np.pad(values, reach, mode="edge"), weights / weights.sum(), "valid")
 
 
-def _without_boilerplate(lines: list[Line], plainly: set[int]) -> list[Line]:
+def _without_boilerplate(lines: list[Line], around: list[int], plainly: set[int]) -> list[Line]:
     """The lines outside elements named like boilerplate, and those in wrappers that only share such a name.
 
-    A wrapper holds most of the page's text.  One in ``plainly`` has no other
-    name, and is only believed to be one if no article stands outside.
+    ``around`` tells which such element each one stands in.  A wrapper holds most
+    of the page's text.  One in ``plainly`` has no other name, and is only
+    believed to be one if no article stands outside.
     """
+    depth = [0] * len(around)
+    for i in range(1, len(around)):
+        depth[i] = depth[around[i]] + 1
     sizes = Counter()
     for line in lines:
         sizes[line.place.named] += line.plain
-    depth = min((len(line.place.named) for line in lines if line.place.article), default=-1)
-    wrappers: set[int] = set()
-    for named, size in sizes.items():
-        if 2 * size > sizes.total() and (depth or plainly.isdisjoint(named)):
-            wrappers.update(named)
-    kept = [line for line in lines if wrappers.issuperset(line.place.named)]
+    least = min((depth[line.place.named] for line in lines if line.place.article), default=-1)
+    allowed = [True] + [False] * (len(around) - 1)
+    largest, size = max(sizes.items(), key=lambda own: own[1], default=(0, 0))
+    if 2 * size > sizes.total():
+        chain = [largest]
+        while chain[-1]:
+            chain.append(around[chain[-1]])
+        if least or plainly.isdisjoint(chain):
+            for i in chain:
+                allowed[i] = True
+    kept = [line for line in lines if allowed[line.place.named]]
     # An article within the fewest such elements is the page's own, if it outweighs all other text.
-    articles = [line for line in lines if line.place.article and len(line.place.named) == depth]
-    if depth > 0 and sum(line.plain for line in articles) > sum(line.plain for line in kept):
+    articles = [line for line in lines if line.place.article and depth[line.place.named] == least]
+    if least > 0 and sum(line.plain for line in articles) > sum(line.plain for line in kept):
         own = {line.place for line in (*kept, *articles)}
         kept = [line for line in lines if line.place in own]
     return kept
@@ -197,7 +227,7 @@ def main_text(html: str | None) -> str:
     parser = LineParser()
     parser.feed(html or "")
     parser.close()
-    lines = _without_link_lists(_without_boilerplate(parser.lines, parser.plainly))
+    lines = _without_link_lists(_without_boilerplate(parser.lines, parser.around, parser.plainly))
     if not lines:
         return ""
     ratio = np.array([line.plain / max(1, line.tags) for line in lines], float)
@@ -206,7 +236,11 @@ def main_text(html: str | None) -> str:
     size = np.array([len(line.text) for line in lines])
     mean = np.bincount(own, value * size) / np.bincount(own, size)  # long lines tell more about a region
     content = mean >= min(ratio.std(), mean.max())
-    return "\n\n".join(line.text for line, region in zip(lines, own) if content[region])
+    chosen = {line.place.article for line, region in zip(lines, own) if content[region]} - {0}
+    marks, plain = (np.bincount(own, [getattr(line, name) for line in lines]) for name in ("marks", "plain"))
+    prose = plain >= PLAIN_PER_MARK * marks
+    kept = [content[region] or (prose[region] and line.place.article in chosen) for line, region in zip(lines, own)]
+    return "\n\n".join(line.text for line, keep in zip(lines, kept) if keep)
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
