@@ -211,32 +211,6 @@ def _discounts(grams: DataFrame, languages: list[str]) -> np.ndarray:
     return out
 
 
-def fair_shares(sizes: list[int], total: int) -> list[int]:
-    """How much of ``total`` each gets: all it needs, or as much as any other that needs more."""
-    out, left = [0] * len(sizes), total
-    for done, i in enumerate(sorted(range(len(sizes)), key=sizes.__getitem__)):
-        out[i] = min(sizes[i], left // (len(sizes) - done))
-        left -= out[i]
-    return out
-
-
-def _most_frequent(grams: DataFrame, total: int) -> DataFrame:
-    """The most frequent n-grams of each language, about ``total`` in all, shared out by ``fair_shares``."""
-    counts = grams.groupBy("lang", "n").agg(F.count("*").alias("grams")).toPandas()  # few different counts
-    sizes = counts.groupby("lang")["grams"].sum()
-    share = F.lit(1.0)  # of the n-grams with the lowest count that is kept
-    least = F.lit(1)
-    for (name, size), most in zip(sizes.items(), fair_shares(sizes.tolist(), total)):
-        if size > most:
-            own = counts[counts["lang"] == name].sort_values("n", ascending=False)
-            at = int(np.searchsorted(own["grams"].cumsum(), most, "right"))
-            room = most - int(own["grams"][:at].sum())
-            least = F.when(F.col("lang") == name, int(own["n"].iloc[at])).otherwise(least)
-            share = F.when(F.col("lang") == name, room / int(own["grams"].iloc[at])).otherwise(share)
-    chosen = F.pmod(F.xxhash64("gram"), F.lit(1 << 30)) < share * (1 << 30)
-    return grams.where((F.col("n") > least) | ((F.col("n") == least) & chosen))
-
-
 def _set_limits(model: LanguageModel, held: pd.DataFrame, false_rejection: float) -> None:
     """Set what is typical of each language, and the limit of rejection, from held texts (``lang``, ``bits``, ``chars``).
 
@@ -259,14 +233,14 @@ def _set_limits(model: LanguageModel, held: pd.DataFrame, false_rejection: float
 
 def fit(
     labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 2000,
-    max_grams: int = 2_000_000, false_rejection: float = 0.001,
+    false_rejection: float = 0.001,
 ) -> LanguageModel | None:
     """Learn from texts with a language each; None if there are none.
 
     About ``per_language`` texts of each language are counted, and as many more
     set the limits of rejection, which aim at refusing a share ``false_rejection``
-    of texts in known languages.  About ``max_grams`` n-grams are kept, the most
-    frequent ones of each language; one that needs less than an equal share keeps all.
+    of texts in known languages.  All n-grams of the counted texts are kept, so
+    ``per_language`` and the number of languages bound the model's size.
     """
     pick = F.xxhash64(*labelled.columns).alias("pick")  # other columns tell copies of a text apart
     known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), pick)
@@ -279,7 +253,7 @@ def fit(
     spaced = F.concat(F.lit(GAP), "word", F.lit(" "))
     grams = words.select("lang", "n", F.explode(F.transform(starts, lambda i: F.substring(spaced, i, F.lit(ORDER)))).alias("gram"))
     grams = scratch.save(grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    rows = _most_frequent(grams, max_grams).toArrow().to_pydict()
+    rows = grams.toArrow().to_pydict()
     if not rows["gram"]:
         return None
     languages, own = np.unique(np.array(rows["lang"], object), return_inverse=True)
@@ -302,7 +276,7 @@ def predict(docs: DataFrame, model: LanguageModel | None, text: str = "text", *k
     ``chars`` (letters and word ends) tell what it rests on.
     """
     names = ["doc_id", *keep]
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # at most fit's max_grams entries
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # as large as fit's sample allows
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
@@ -312,7 +286,8 @@ def predict(docs: DataFrame, model: LanguageModel | None, text: str = "text", *k
             lowest, chars = np.zeros(n), np.zeros(n)
             if own is not None:
                 bits, chars = own.models.entropy(part.column(0))
-                best, some = bits.argmin(1), chars > 0
+                written = pc.match_substring_regex(part.column(0).fill_null(""), r"\p{L}").to_numpy(zero_copy_only=False)
+                best, some = bits.argmin(1), written & (chars > 0)  # accents alone are no text
                 lowest = np.where(some, bits.min(1), 0)
                 share = 1 / np.exp2(-(bits - bits.min(1)[:, None]) * np.minimum(chars, EVIDENCE)[:, None]).sum(1)
                 lang[some], score[some] = np.array(own.models.languages, object)[best[some]], share[some]
@@ -340,11 +315,14 @@ def languages_job(spark: SparkSession, folder: str) -> DataFrame:
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is in one of the languages that their labels teach.
 
-    Columns are unchanged.  If no row has a label, nothing can be told and all stay.
+    Rows without a label get the language found in ``lang``; all other values are
+    unchanged.  If no row has a label, nothing can be told and all stay.
     """
     model = fit(docs)
     if model is None:
         return docs
     rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("_rest")
     kept = predict(docs.select("doc_id", "text", rest), model, "text", "text", "_rest").where("accepted")
-    return kept.select(*[F.col(c) if c == "text" else F.col("_rest")[c].alias(c) for c in docs.columns])
+    own = {c: F.col("text") if c == "text" else F.col("_rest")[c] for c in docs.columns}
+    own["lang"] = F.coalesce(own["lang"], "lang_pred")
+    return kept.select(*[value.alias(c) for c, value in own.items()])

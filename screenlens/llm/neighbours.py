@@ -13,6 +13,7 @@ number never meet in one task.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -179,15 +180,20 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5, id: str = "vec_id",
 
     ``score`` is the cosine in double precision; ties go to the smaller id.
     Vectors that are NULL, zero or not finite take no part, nor do rows without
-    an id or with another length than most.  Of repeated ids one row counts.  A
-    query that finds fewer than ``k`` in its partitions searches all of them.
+    an id.  Vectors of different lengths have no cosine: each length is searched
+    by itself.  Of repeated ids one row counts.  A query that finds fewer than
+    ``k`` in its partitions searches all of them.
     """
     scratch = Scratch(vectors.sparkSession)
     own = vectors.withColumn("asks", is_query).where(usable(vector) & F.col(id).isNotNull())
     own = own.select(F.col(id).cast("long").alias("id"), F.col(vector).alias("vector"), "asks").dropDuplicates(["id"])
-    lengths = own.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    length, rows = (lengths["n"], lengths["count"]) if lengths else (1, 0)
-    own = own.where(F.size("vector") == length)
+    lengths = own.groupBy(F.size("vector").alias("n")).count().collect()  # a table has few different ones
+    parts = [_search(own.where(F.size("vector") == row["n"]), row["count"], k, scratch) for row in lengths]
+    return reduce(DataFrame.union, parts or [_search(own, 0, k, scratch)])
+
+
+def _search(own: DataFrame, rows: int, k: int, scratch: Scratch) -> DataFrame:
+    """``search`` among ``rows`` usable vectors of one length, with columns ``id``, ``vector`` and ``asks``."""
     index = fit(own, rows, k)
 
     def route(batches):

@@ -34,8 +34,8 @@ RULES = {
     "shouts": ("n_shouts", "n_words"),
 }
 STEPS = 1000
-#: Strata with fewer labelled good documents learn what bad ones look like from all such strata.
-LEAST_LABELS = 300
+#: Bad documents of all strata count as so many of each one's own.
+BORROWED = 50
 
 
 def _bytes_table(values: bytes) -> np.ndarray:
@@ -175,9 +175,9 @@ def learn_cutoffs(
 
     With a chance of ``1 - error``, every cutoff at once rejects at most a share
     ``risk`` of its stratum's good documents.  NULL is a stratum like any other.
-    Strata with fewer than ``LEAST_LABELS`` good documents share their bad ones,
-    but the good ones that prove a cutoff are always a stratum's own.  One
-    without an entry has no cutoff.
+    What bad documents look like is learned from a stratum's own and, the fewer
+    it has the more, from those of all strata.  The good ones that prove a cutoff
+    are always a stratum's own.  One without an entry has no cutoff.
     """
     name = F.col(stratum).cast("string").alias("stratum")
     levels = F.explode(F.array(*[F.struct(F.lit(rule).alias("rule"), level(rule).alias("level")) for rule in RULES]))
@@ -186,11 +186,11 @@ def learn_cutoffs(
     for row in rows.groupBy("stratum", "good", "of.rule", "of.level").count().collect():  # at most STEPS a rule
         own = counts.setdefault((row["stratum"], row["rule"]), np.zeros((2, STEPS + 1), np.int64))
         own[row["good"], row["level"]] += row["count"]
-    small = {key for key, own in counts.items() if own[1].sum() < LEAST_LABELS}
-    pooled = {rule: sum(counts[key][0] for key in small if key[1] == rule) for rule in RULES}
+    pooled = {rule: sum((own[0] for key, own in counts.items() if key[1] == rule), np.zeros(STEPS + 1)) for rule in RULES}
     out = {}
     for key, own in counts.items():
-        cutoff = choose_cutoff(own[1], pooled[key[1]] if key in small else own[0], risk, error / len(counts))
+        every = pooled[key[1]]
+        cutoff = choose_cutoff(own[1], own[0] + BORROWED * every / max(1, every.sum()), risk, error / len(counts))
         if cutoff is not None:
             out[key] = cutoff
     return out

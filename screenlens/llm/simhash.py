@@ -202,6 +202,17 @@ def near_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     return rows.mapInPandas(_compare(max_bits), "a long, b long")
 
 
+def _named_groups(prints: DataFrame, max_bits: int, scratch: Scratch) -> DataFrame:
+    """For each fingerprint its ``component_id`` and, where that id has several texts, the one that names the group."""
+    distinct = scratch.save(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
+    groups = connected_components(near_fingerprints(distinct, max_bits))
+    groups = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    groups = scratch.save(groups.select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("group")))
+    named = groups.where("first is not null").groupBy("group").agg(F.min(F.struct("first", "fingerprint")).alias("own"))
+    named = groups.join(named, "group", "left")
+    return scratch.save(named.select("fingerprint", F.col("own.first").alias("component_id"), F.col("own.fingerprint").alias("chosen")))
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs``.
 
@@ -213,12 +224,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", shingle: int = 4, max_b
     """
     scratch = Scratch(docs.sparkSession)
     prints = scratch.save(fingerprints(docs, text, shingle))
-    distinct = scratch.save(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    groups = connected_components(near_fingerprints(distinct, max_bits))
-    groups = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    groups = scratch.save(groups.select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("group")))
-    smallest = groups.groupBy("group").agg(F.min("first").alias("component_id"))
-    named = scratch.save(groups.join(smallest, "group").select("fingerprint", "component_id"))
+    named = _named_groups(prints, max_bits, scratch)
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
@@ -232,11 +238,21 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, text: str = "text", shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """The rows of ``docs`` that stay when each group of near duplicates keeps its smallest ``doc_id``.
 
-    Columns are unchanged.  Rows that repeat a ``doc_id`` count as copies of one
-    document, of which one stays; rows without a ``doc_id`` can't be told apart
-    and all stay.
+    Columns are unchanged.  Rows that share a ``doc_id`` are documents of their
+    own: of near duplicates among them one stays.  Rows without a ``doc_id``
+    can't be told apart and all stay.
     """
-    found = near_duplicates(docs, text, shingle, max_bits)
-    keep = found.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(keep, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null"))
+    scratch = Scratch(docs.sparkSession)
+    prints = scratch.save(fingerprints(docs, text, shingle))
+    keep = _named_groups(prints, max_bits, scratch).where("fingerprint = chosen").select(F.col("component_id").alias("doc_id"), "fingerprint")
+    repeated = scratch.save(prints.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    unnamed = docs.where("doc_id is null")
+    if repeated.isEmpty():
+        return docs.join(keep, "doc_id", "left_semi").unionByName(unnamed)
+    kept = docs.join(keep.join(repeated, "doc_id", "left_anti"), "doc_id", "left_semi")
+    # Only texts with a repeated id are hashed again, to tell which of them stay.
+    rows = docs.join(repeated, "doc_id", "left_semi")
+    rest = F.struct(F.col("doc_id"), F.struct(*docs.columns).alias("row")).alias("doc_id")
+    again = fingerprints(rows.select(text, rest), text, shingle).select("doc_id.*", "fingerprint")
+    again = again.join(keep, ["doc_id", "fingerprint"], "left_semi").dropDuplicates(["doc_id", "fingerprint"])
+    return kept.unionByName(again.select("row.*")).unionByName(unnamed)

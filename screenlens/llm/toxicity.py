@@ -57,10 +57,11 @@ LEAST_RATIO = 8
 def fold_word(word: str) -> str:
     """A lower-case word with digits, signs and foreign letters read as the Latin letters they imitate.
 
-    Only words with at least as many Latin letters as others change: numbers
-    and words of other scripts stay.
+    Numbers and words of other scripts stay: a word must have two Latin letters,
+    or as many as other characters.
     """
-    if 2 * len(LATIN.findall(word)) < len(word):
+    letters = len(LATIN.findall(word))
+    if letters < 2 and 2 * letters < len(word):
         return word
     return word.translate(LOOKALIKES).translate(DIGITS)
 

@@ -22,6 +22,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: The address in a canonical link or a refresh instruction of a page.
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl\s*=\s*["']?([^"'\s>]+)"""
+#: Comments and scripts, whose content is no markup.
+UNREAD = r"(?is)<!--.*?(-->|\z)|<script\b.*?(</script\b|\z)"
 
 
 @dataclass(frozen=True)
@@ -105,10 +107,13 @@ def resolve(base: Column, target: Column) -> Column:
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """``source, target``: the addresses that pages redirect to or call canonical.
 
-    A relative target is resolved against the page's own address.
+    A relative target is resolved against the page's own address.  Links in
+    comments and scripts count for nothing.
     """
-    targets = F.array(*[F.regexp_extract(html, pattern, 1) for pattern in (CANONICAL, REFRESH)])
-    rows = pages.select(F.col(url).alias("source"), F.explode(targets).alias("target")).where("target <> ''")
+    linking = pages.where(F.col(html).rlike(CANONICAL) | F.col(html).rlike(REFRESH))
+    read = F.regexp_replace(html, UNREAD, " ")
+    targets = F.array(*[F.regexp_extract(read, pattern, 1) for pattern in (CANONICAL, REFRESH)])
+    rows = linking.select(F.col(url).alias("source"), F.explode(targets).alias("target")).where("target <> ''")
     target = F.replace("target", F.lit("&amp;"), F.lit("&"))
     return rows.select("source", resolve(F.col("source"), target).alias("target"))
 
@@ -125,15 +130,15 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: tuple[Rule, ...] = RUL
     ends = links.select(address_of(F.col("source")).alias("a"), address_of(F.col("target")).alias("b"))
     groups = connected_components(ends)
     ruled = groups.withColumn("verdict", matching_rule(host_of(F.col("node")), path_of(F.col("node")), rules)["verdict"])
-    decided = ruled.groupBy("component").agg(F.min("verdict").alias("shared"))  # allow comes before block
-    aliases = groups.join(decided.where("shared is not null"), "component").select("node", "shared")
+    decided = ruled.groupBy("component").agg(F.min("verdict").alias("_shared"))  # allow comes before block
+    aliases = groups.join(decided.where("_shared is not null"), "component").select("node", "_shared")
     aliases = Scratch(pages.sparkSession).save(aliases.withColumnRenamed("node", "_address"))
 
     kept = pages.select([c for c in pages.columns if c not in ("host", "path", "rule", "verdict")])
     parts = kept.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url)), "_address": address_of(F.col(url))})
     own = parts.withColumn("_own", matching_rule(F.col("host"), F.col("path"), rules)).join(aliases, "_address", "left")
-    verdict = F.coalesce(F.col("_own.verdict"), "shared", F.lit("allow"))
-    return own.withColumns({"rule": F.col("_own.rule"), "verdict": verdict}).drop("_address", "_own", "shared")
+    verdict = F.coalesce(F.col("_own.verdict"), "_shared", F.lit("allow"))
+    return own.withColumns({"rule": F.col("_own.rule"), "verdict": verdict}).drop("_address", "_own", "_shared")
 
 
 def url_filter_job(spark: SparkSession, folder: str) -> DataFrame:
