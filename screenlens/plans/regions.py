@@ -328,8 +328,9 @@ def language_rating_trends(
         )
         .where(F.col("_rn") > 0)
     )
-    recent_mean = F.col("_rs").cast("double") / F.col("_rn").cast("double")
-    all_mean = F.col("_s").cast("double") / F.col("_n").cast("double")
+    # Ratings are whole tenths, so equal means are equal numbers whatever the counts.
+    recent_mean = (F.col("_rs") * 10).cast("double") / (F.col("_rn") * 10).cast("double")
+    all_mean = (F.col("_s") * 10).cast("double") / (F.col("_n") * 10).cast("double")
     return stats.select(
         "language",
         recent_mean.alias("Avg_Rating_Last_5_Years"),

@@ -56,7 +56,7 @@ def test_clean_akas_regions_and_flags(spark):
             {"titleId": tt(1), "ordering": 1, "region": "DE", "language": "de"},
         ],
     )
-    rows = sorted((r.ordering, r.region, r.language, r.country) for r in cat.akas.collect())
+    rows = sorted((r.ordering, r.region, r.language, r.country) for r in cat.cleaned("title_akas").collect())
     assert rows == [(1, "DE", "de", "Germany"), (2, "XWW", "Unknown", "XWW"), (3, "Unknown", "Unknown", "Unknown")]
 
 
