@@ -6,9 +6,9 @@ roots of the sources form one more tree.  A row's proof is the list of its
 siblings on the way up.  Who has it can tell whether the row is unchanged from
 the root alone, without reading any other row.
 
-A level is built by joins only.  Every node sends its digest to the computed
-indices of its siblings, where an equijoin meets the nodes, and the nodes at the
-first place of their run then emit the parents.  Indices are spread evenly, so a
+A level is built by joins only.  The node at the first place of each run meets
+its siblings in an equijoin with their computed indices, and then emits the
+parent, which keeps the digests of the run.  Indices are spread evenly, so a
 source with a third of all rows is no heavier for any task.  Texts are read
 once and never moved.
 """
@@ -25,6 +25,8 @@ from screenlens.operators.ranking import positions
 
 #: Nodes under one parent, at most.
 FAN = 16
+#: Bytes of a digest.
+DIGEST = 32
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
@@ -38,22 +40,20 @@ def _text(digests: Column) -> Column:
     return F.lower(F.hex(digests))
 
 
-def _with_siblings(nodes: DataFrame) -> DataFrame:
-    """``nodes`` with the digests ``before`` and ``after`` each in its run, one after another.
+def _emit_parents(nodes: DataFrame) -> DataFrame:
+    """The nodes one level up, each with the ``run`` of digests below it.
 
     Nodes have a ``tree``, their ``index`` in it, its ``size`` and a ``digest``.
+    The first of each run looks for its siblings at their computed indices.
     """
-    slot = F.col("index") % FAN
-    others = F.transform(F.sequence(F.lit(1), F.lit(FAN - 1)), lambda k: F.col("index") - slot + (slot + k) % FAN)
-    sent = nodes.select("tree", F.explode(F.filter(others, lambda i: i < F.col("size"))).alias("index"), slot.alias("slot"), "digest")
-    met = sent.groupBy("tree", "index").agg(F.sort_array(F.collect_list(F.struct("slot", "digest"))).alias("siblings"))
-    found = nodes.join(met, ["tree", "index"], "left")
-
-    def joined(side) -> Column:
-        own = F.filter("siblings", lambda s: side(s["slot"]))
-        return F.coalesce(F.aggregate(own, F.lit(b""), lambda done, s: F.concat(done, s["digest"])), F.lit(b""))
-
-    return found.withColumns({"before": joined(lambda s: s < slot), "after": joined(lambda s: s > slot)}).drop("siblings")
+    first = nodes.where((F.col("size") > 1) & (F.col("index") % FAN == 0))
+    run = F.sequence("index", F.least(F.col("index") + (FAN - 1), F.col("size") - 1))
+    wanted = first.select("tree", "size", F.expr(f"index div {FAN}").alias("parent"), F.explode(run).alias("index"))
+    met = wanted.join(nodes.select("tree", "index", "digest"), ["tree", "index"]).groupBy("tree", "parent", "size")
+    runs = met.agg(F.sort_array(F.collect_list(F.struct("index", "digest"))).alias("run"))
+    runs = runs.withColumn("run", F.aggregate("run", F.lit(b""), lambda done, s: F.concat(done, s["digest"])))
+    size = F.expr(f"(size + {FAN - 1}) div {FAN}").alias("size")
+    return runs.select("tree", F.col("parent").alias("index"), size, F.unhex(F.sha2(_text(F.col("run")), 256)).alias("digest"), "run")
 
 
 def _grow(leaves: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
@@ -63,27 +63,22 @@ def _grow(leaves: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     and beside them the ``digest`` of each tree's root.  There are as many steps
     as the largest tree has levels.
     """
-    levels = [scratch.save(_with_siblings(leaves))]
-    while True:
-        first = levels[-1].where((F.col("size") > 1) & (F.col("index") % FAN == 0))
-        above = first.select(
-            "tree",
-            F.expr(f"index div {FAN}").alias("index"),
-            F.expr(f"(size + {FAN - 1}) div {FAN}").alias("size"),
-            F.unhex(F.sha2(F.concat(_text(F.col("digest")), _text(F.col("after"))), 256)).alias("digest"),
-        )
-        if above.isEmpty():
-            break
-        levels.append(scratch.save(_with_siblings(above)))
+    levels = [scratch.save(leaves)]
+    while not levels[-1].where("size > 1").isEmpty():
+        levels.append(scratch.save(_emit_parents(levels[-1])))
     roots = reduce(DataFrame.union, [level.where("size = 1").select("tree", "digest") for level in levels])
-    step = F.when(F.col("size") > 1, F.array(F.struct("before", "after"))).otherwise(F.array())
-    paths = levels[-1].withColumn("path", step)
+    slot = (F.col("index") % FAN).cast("int") * DIGEST
+    siblings = F.struct(
+        F.substring("_run", F.lit(1), slot).alias("before"),
+        F.substring("_run", slot + DIGEST + 1, F.lit(FAN * DIGEST)).alias("after"),
+    )
+    path = F.when(F.col("_run").isNotNull(), F.concat(F.array(siblings), "_higher")).otherwise(F.array())
+    paths = levels[-1].withColumn("path", F.array().cast("array<struct<before: binary, after: binary>>"))
     for level in levels[-2::-1]:
-        higher = paths.select("tree", F.col("index").alias("_parent"), F.col("path").alias("_higher"))
-        own = level.withColumn("_parent", F.when(F.col("size") > 1, F.expr(f"index div {FAN}")))
-        paths = own.join(higher, ["tree", "_parent"], "left").withColumn("path", F.concat(step, F.coalesce("_higher", F.array())))
-        paths = paths.drop("_parent", "_higher")
-    return paths.drop("before", "after"), roots
+        above = paths.select("tree", F.col("index").alias("_parent"), F.col("run").alias("_run"), F.col("path").alias("_higher"))
+        own = level.withColumn("_parent", F.expr(f"index div {FAN}")).join(above, ["tree", "_parent"], "left")
+        paths = own.withColumn("path", path).drop("_parent", "_run", "_higher")
+    return paths, roots
 
 
 def build_manifest(docs: DataFrame, fields: tuple[str, ...] = FIELDS) -> DataFrame:
