@@ -16,6 +16,7 @@ file, and the id, NULL flag and length of each document, all as little-endian
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -150,16 +151,19 @@ def write_token_files(
             count = writer.close()
         yield pa.RecordBatch.from_pylist([{"part": part, "path": address, "documents": count, "tokens": writer.tokens}])
 
-    rows = docs.select("doc_id", text).repartitionByRange("doc_id", text_hash).sortWithinPartitions("doc_id", text_hash)
+    # Dealt out by id alone: the texts needn't be read to find the ranges.
+    rows = docs.select("doc_id", text).repartitionByRange("doc_id").sortWithinPartitions("doc_id", text_hash)
     return rows.mapInArrow(run, "part long, path string, documents long, tokens long")
 
 
-def read_token_files(files: DataFrame) -> DataFrame:
+def read_token_files(files: DataFrame, checksums: bool = False) -> DataFrame:
     """Every document in ``files`` (the saved result of ``write_token_files``).
 
     Columns: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``
-    and ``ids``, its ids as little-endian unsigned 32-bit integers.
+    and ``ids``, its ids as little-endian unsigned 32-bit integers.  With
+    ``checksums`` there is ``ids_crc32`` in place of them, so no id leaves its task.
     """
+    last = "ids_crc32 long" if checksums else "ids binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for r in batch.to_pylist()):
@@ -171,19 +175,22 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 while low < len(reader.lengths):
                     high = max(low + 1, int(np.searchsorted(ends, ends[low] + BATCH_IDS, "right")) - 1)
                     raw = reader.ids(int(ends[low]), int(ends[high])).tobytes()
-                    offsets = pa.array(4 * (ends[low : high + 1] - ends[low]), pa.int64())
-                    ids = pa.LargeBinaryArray.from_buffers(
-                        pa.large_binary(), high - low, [None, offsets.buffers()[1], pa.py_buffer(raw)]
-                    )
+                    offsets = 4 * (ends[low : high + 1] - ends[low])
+                    if checksums:
+                        view, at = memoryview(raw), offsets.tolist()
+                        ids = pa.array([zlib.crc32(view[a:b]) for a, b in zip(at, at[1:])], pa.int64())
+                    else:
+                        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(raw)]
+                        ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), high - low, buffers).cast(pa.binary())
                     own = pa.array(reader.doc_ids[low:high], mask=reader.null[low:high])
                     start = pa.array(row["start"] + ends[low:high])
-                    columns = [own, start, pa.array(reader.lengths[low:high]), ids.cast(pa.binary())]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids"])
+                    columns = [own, start, pa.array(reader.lengths[low:high]), ids]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", last.split()[0]])
                     low = high
 
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one short row per file
     named = files.where("documents > 0").select("path", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("start"))
-    return named.repartition(max(1, files.count())).mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
+    return named.repartition(max(1, files.count())).mapInArrow(run, f"doc_id long, start long, n_tokens long, {last}")
 
 
 def token_files_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,4 +199,4 @@ def token_files_job(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     with small_arrow_batches(spark):
         files = scratch.save(write_token_files(docs, f"{scratch.folder}/ids"))
-    return read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_token_files(files, checksums=True)
