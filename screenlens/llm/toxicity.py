@@ -38,7 +38,7 @@ DIGITS = str.maketrans("013457@$!|", "oieastasii")
 LOOKALIKES = str.maketrans("авекмнорстухіјѕԁαεικνορτυχ", "abekmhopctyxijsdaeikvoptux")
 #: What only some texts hold: the others need no folding beyond lower case.
 DISGUISED = (
-    r"[a-z][0-9@$!|]+[a-z]|\b[0-9@$|]+[a-z]|[a-z][0-9@$|]|[a-z]\p{M}|[a-z][\p{Greek}\p{Cyrillic}]|[\p{Greek}\p{Cyrillic}][a-z]"
+    r"[a-z][0-9@$!|]+[a-z]|[0-9@$|][a-z]|[a-z][0-9@$|]|[a-z]\p{M}|[a-z][\p{Greek}\p{Cyrillic}]|[\p{Greek}\p{Cyrillic}][a-z]"
     r"|[\x{ad}\x{200b}-\x{200d}\x{2060}\x{ff21}-\x{ff5a}\x{1d400}-\x{1d7ff}]"
 )
 INVISIBLE = re.compile(r"[\u00ad\u200b-\u200d\u2060]")
