@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from screenlens.functions.columns import is_actor
 from screenlens.operators.lineage import cut_lineage
 from screenlens.operators.ranking import top_k
 from screenlens.plans.catalog import Catalog
+from screenlens.plans.clean import CLEANED_TABLES_SQL
 
 
 def collaboration_distance(basics: DataFrame, principals: DataFrame, start: str | None = None) -> DataFrame:
@@ -55,3 +56,128 @@ def collaboration_distance(basics: DataFrame, principals: DataFrame, start: str
 def collaboration_distance_job(spark: SparkSession, folder: str) -> DataFrame:
     cat = Catalog.from_parquet(spark, folder)
     return collaboration_distance(cat.basics, cat.principals_rowwise)
+
+
+def people_on_overlapping_series(
+    basics: DataFrame, episodes: DataFrame, principals: DataFrame, names: DataFrame
+) -> DataFrame:
+    """People on two or more series that ran in one same year, with the most at once.
+
+    A series runs from its start year to its end year, both included, or for
+    ever.  Each one adds a person's start and takes it back after the end; these
+    changes are summed per person and year before anything is put in order, so
+    nobody has more rows there than years, however busy.
+    """
+    own = (F.col("titleType") == "tvSeries") & F.col("startYear").isNotNull()
+    series = basics.where(own & (F.col("endYear").isNull() | (F.col("endYear") >= F.col("startYear"))))
+    series = series.select(F.col("tconst").alias("series"), "startYear", "endYear")
+    parts = episodes.select("tconst", F.col("parentTconst").alias("series")).union(series.select("series", "series"))
+    credits = principals.select("tconst", "nconst").join(parts, "tconst").select("nconst", "series").distinct()
+    runs = credits.join(series, "series")
+    changes = F.array(
+        F.struct(F.col("startYear").alias("year"), F.lit(1).alias("change")),
+        F.struct((F.col("endYear") + 1).alias("year"), F.lit(-1).alias("change")),
+    )
+    yearly = runs.select("nconst", F.inline(changes)).where("year is not null")
+    yearly = yearly.groupBy("nconst", "year").agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("started"))
+    running = F.sum("change").over(Window.partitionBy("nconst").orderBy("year"))
+    most = (
+        yearly.withColumn("running", running)
+        .groupBy("nconst")
+        .agg(F.sum("started").alias("series"), F.min(F.struct((-F.col("running")).alias("less"), "year")).alias("first"))
+        .select("nconst", "series", (-F.col("first.less")).alias("most_at_once"), F.col("first.year").alias("first_year"))
+        .where("most_at_once >= 2")
+    )
+    found = most.join(names.select("nconst", "primaryName"), "nconst", "left")
+    return found.select("nconst", "primaryName", "series", "most_at_once", "first_year")
+
+
+def _needed(size: Column, other: Column, similarity: float) -> Column:
+    """How many people two casts of these sizes share at least if they are similar."""
+    return F.ceil((size + other) * F.lit(similarity / (1 + similarity)) - F.lit(1e-9))
+
+
+def similar_casts(
+    basics: DataFrame, principals: DataFrame, min_cast: int = 2, min_similarity: float = 0.5
+) -> DataFrame:
+    """All pairs of movies whose casts share at least ``min_similarity`` of the people in either.
+
+    People are put in order from rare to busy.  If two casts of given sizes must
+    share ``n`` people, one of these is among the first ``size - n + 1`` of each
+    cast, so only such people are joined, together with both sizes.  No pair is
+    missed, and an actor with a tenth of all credits, last in every cast, brings
+    no pairs together.  ``min_cast`` must be 2 or more.
+    """
+    movies = basics.where(F.col("titleType") == "movie").select("tconst")
+    cast = principals.where(is_actor("category")).join(movies, "tconst", "left_semi").select("tconst", "nconst").distinct()
+    cast = cut_lineage(cast)
+    busy = cast.groupBy("nconst").agg(F.count(F.lit(1)).alias("titles"))
+    people = cast.join(busy, "nconst").groupBy("tconst").agg(F.sort_array(F.collect_list(F.struct("titles", "nconst"))).alias("people"))
+    people = people.where(F.size("people") >= min_cast).select("tconst", F.col("people.nconst").alias("people"))
+    people = cut_lineage(people.withColumn("size", F.size("people")))
+
+    sizes = F.sequence(
+        F.greatest(F.lit(min_cast), F.ceil(F.col("size") * min_similarity - F.lit(1e-9)).cast("int")),
+        F.floor(F.col("size") / min_similarity + F.lit(1e-9)).cast("int"),
+    )
+    first = F.slice("people", F.lit(1), (F.col("size") - _needed(F.col("size"), F.col("other"), min_similarity) + 1).cast("int"))
+    keys = people.withColumn("other", F.explode(sizes)).select("tconst", "size", "other", F.explode(first).alias("nconst"))
+    met = keys.alias("a").join(
+        keys.alias("b"),
+        (F.col("a.nconst") == F.col("b.nconst"))
+        & (F.col("a.size") == F.col("b.other"))
+        & (F.col("a.other") == F.col("b.size"))
+        & (F.col("a.tconst") < F.col("b.tconst")),
+    )
+    pairs = met.select(F.col("a.tconst").alias("tconst_a"), F.col("b.tconst").alias("tconst_b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(people.select(F.col("tconst").alias(f"tconst_{side}"), F.col("people").alias(side)), f"tconst_{side}")
+    shared = F.size(F.array_intersect("a", "b")).cast("long")
+    found = pairs.select("tconst_a", "tconst_b", shared.alias("shared_actors"), (F.size("a") + F.size("b")).alias("_both"))
+    similarity = F.col("shared_actors") / (F.col("_both") - F.col("shared_actors"))
+    return found.withColumn("similarity", similarity).where(F.col("similarity") >= min_similarity).drop("_both")
+
+
+def people_on_overlapping_series_job(spark: SparkSession, folder: str) -> DataFrame:
+    cat = Catalog.from_parquet(spark, folder)
+    return people_on_overlapping_series(cat.basics, cat.episodes_rowwise, cat.principals_rowwise, cat.names)
+
+
+def similar_casts_job(spark: SparkSession, folder: str) -> DataFrame:
+    cat = Catalog.from_parquet(spark, folder)
+    return similar_casts(cat.basics, cat.principals_rowwise)
+
+
+PEOPLE_ON_OVERLAPPING_SERIES_SQL = CLEANED_TABLES_SQL + """
+SELECT r.nconst, n.primaryName, r.series, r.most_at_once, r.first_year
+FROM (
+    SELECT nconst, any_value(total) AS series, max(running) AS most_at_once, arg_min(year, (-running, year)) AS first_year
+    FROM (
+        SELECT a.nconst, a.startYear AS year, count(DISTINCT b.series) AS running,
+            (SELECT count(*) FROM on_series o WHERE o.nconst = a.nconst) AS total
+        FROM on_series a JOIN on_series b
+            ON a.nconst = b.nconst AND b.startYear <= a.startYear AND coalesce(b.endYear, 9999) >= a.startYear
+        GROUP BY a.nconst, a.startYear
+    )
+    GROUP BY nconst
+) r LEFT JOIN names n ON n.nconst = r.nconst
+WHERE r.most_at_once >= 2
+""".replace("on_series", """(
+    SELECT DISTINCT p.nconst, s.tconst AS series, s.startYear, s.endYear
+    FROM principals p
+    JOIN (SELECT tconst, parentTconst AS series FROM episodes UNION SELECT tconst, tconst FROM basics) m ON m.tconst = p.tconst
+    JOIN basics s ON s.tconst = m.series AND s.titleType = 'tvSeries' AND s.startYear <= coalesce(s.endYear, 9999)
+)""")
+
+SIMILAR_CASTS_SQL = CLEANED_TABLES_SQL + """
+, casts AS (
+    SELECT tconst, list(DISTINCT nconst) AS people
+    FROM principals JOIN basics USING (tconst)
+    WHERE titleType = 'movie' AND category IN ('actor', 'actress')
+    GROUP BY tconst HAVING count(DISTINCT nconst) >= 2
+)
+SELECT a.tconst AS tconst_a, b.tconst AS tconst_b, len(list_intersect(a.people, b.people)) AS shared_actors,
+    shared_actors / (len(a.people) + len(b.people) - shared_actors) AS similarity
+FROM casts a JOIN casts b ON a.tconst < b.tconst AND list_has_any(a.people, b.people)
+WHERE similarity >= 0.5
+"""

@@ -430,3 +430,49 @@ WHERE runtimeMinutes IS NOT NULL AND runtimeMinutes <= CASE titleType
     WHEN 'video' THEN 100 WHEN 'videoGame' THEN 150
     WHEN 'movie' THEN 180 WHEN 'tvMovie' THEN 180 WHEN 'tvSpecial' THEN 180 END
 """
+
+
+# --------------------------------------------------------------------------
+# Ratings by genre, decade and type
+
+
+def rating_cube(basics: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Number of rated titles and their mean rating by genre, decade and type, with every subtotal.
+
+    NULL in one of the three columns stands for all.  A title counts once in the
+    rows of each of its genres, and once where the genre is NULL, so it is dealt
+    out to its genres and to "all genres" before the subtotals are made.  Those
+    come from the summed groups, not from the titles.
+    """
+    every = F.explode(F.concat(F.array_distinct("genres"), F.array(F.lit(None).cast("string")))).alias("genre")
+    rows = basics.join(rated(ratings).select("tconst", "averageRating"), "tconst").select(
+        every, bucket("startYear", 10).alias("decade"), "titleType", tenths("averageRating").alias("_tenths")
+    )
+    groups = rows.groupBy("genre", "decade", "titleType").agg(F.count(F.lit(1)).alias("_titles"), F.sum("_tenths").alias("_tenths"))
+    genre, decade, kind = (F.col(c) for c in ("genre", "decade", "titleType"))
+    cube = groups.groupingSets([(genre, decade, kind), (genre, decade), (genre, kind), (genre,)], genre, decade, kind).agg(
+        F.sum("_titles").alias("titles"), F.sum("_tenths").alias("_tenths"), F.grouping("decade").alias("_all")
+    )
+    dated = cube.where((F.col("_all") == 1) | F.col("decade").isNotNull())  # undated titles only count in rows for all decades
+    mean = F.col("_tenths").cast("double") / (F.col("titles") * 10).cast("double")
+    return dated.select("genre", "decade", "titleType", "titles", mean.alias("avg_rating"))
+
+
+def rating_cube_job(spark: SparkSession, folder: str) -> DataFrame:
+    cat = Catalog.from_parquet(spark, folder)
+    return rating_cube(cat.basics, cat.ratings)
+
+
+RATING_CUBE_SQL = CLEANED_TABLES_SQL + """
+, rated_titles AS (
+    SELECT b.tconst, CAST(floor(b.startYear / 10) * 10 AS INTEGER) AS decade, b.titleType, b.genres, r.averageRating
+    FROM basics b JOIN ratings r USING (tconst) WHERE r.averageRating IS NOT NULL
+)
+SELECT genre, decade, titleType, count(*) AS titles, CAST(sum(averageRating) AS DOUBLE) / count(*) AS avg_rating
+FROM (
+    SELECT DISTINCT tconst, unnest(genres) AS genre, decade, titleType, averageRating FROM rated_titles
+    UNION ALL SELECT tconst, NULL, decade, titleType, averageRating FROM rated_titles
+)
+GROUP BY GROUPING SETS ((genre, decade, titleType), (genre, decade), (genre, titleType), (genre))
+HAVING grouping(decade) = 1 OR decade IS NOT NULL
+"""
