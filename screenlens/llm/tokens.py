@@ -20,11 +20,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text whose pieces are encoded together; one longer text is one part.
-PART_BYTES = 16_000_000
+PART_BYTES = 4_000_000
 #: Pieces handed to the library at once.
 PIECES = 20_000
 #: Bytes of pieces and their ids that an encoder remembers, and of the longest piece among them.
-REMEMBERED_BYTES = 64_000_000
+REMEMBERED_BYTES = 32_000_000
 LONGEST = 64
 #: Marks the cuts; no UTF-8 text holds this byte.
 CUT = b"\xff"
