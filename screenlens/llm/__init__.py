@@ -5,7 +5,9 @@ tables, a ``*_job(spark, folder)`` function that runs it with production
 parameters.  Nothing outside this package imports it.
 
 Functions that run inside tasks are sent along with the job, so executors need
-the libraries these functions use but no installed copy of this package.
+the libraries these functions use but no installed copy of this package.  The
+exception is ``language``, whose model is broadcast: there the package must be
+importable on the executors (``PYTHONPATH`` or ``--py-files``).
 """
 
 import sys
