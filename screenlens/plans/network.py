@@ -138,6 +138,76 @@ def similar_casts(
     return found.withColumn("similarity", similarity).where(F.col("similarity") >= min_similarity).drop("_both")
 
 
+def _averages(credits: DataFrame, values: DataFrame, key: str, other: str) -> DataFrame:
+    """For each ``other``, the mean of the values at its ``key``s, with its own number of credits.
+
+    A key with many credits has these dealt out in parts, and its value is sent to each part.
+    Sums are of decimals, so they don't depend on the order of rows.
+    """
+    sent = values.select(key, "value", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias(f"{key}_part"))
+    met = credits.join(sent, [key, f"{key}_part"]).groupBy(other)
+    found = met.agg(
+        F.sum(F.col("value").cast("decimal(28,18)")).cast("double").alias("total"),
+        F.count(F.lit(1)).alias("credits"),
+        F.max(f"{other}_parts").alias("parts"),
+    )
+    return found.select(other, (F.col("total") / F.col("credits")).alias("value"), "credits", "parts")
+
+
+def person_influence(
+    principals: DataFrame, stay: float = 0.85, tolerance: float = 5e-4, part_size: int = 100_000
+) -> DataFrame:
+    """How central each person is in the network of people who worked on the same titles.
+
+    A walker goes from a person to one of their titles and on to one of its
+    people, each equally likely, or with probability ``1 - stay`` to anybody.
+    A person's weight is the share of steps spent there.  Weights sum to 1.
+
+    What is solved for is the weight per title: a fixed part plus ``stay`` times
+    its mean over the people of each title, then over the titles of each person.
+    So pairs of people are never listed.  Steps are sized by Chebyshev's rule for
+    equations whose eigenvalues lie between ``1 - stay`` and 1, which takes about
+    a fifth of the steps of the walk itself.  As a mean can't widen differences,
+    what is left over in the equations bounds the error; the search ends when
+    that bound is within ``tolerance`` of every weight.
+    """
+    credits = principals.where("tconst is not null and nconst is not null").select("tconst", "nconst").distinct()
+    credits = cut_lineage(credits)
+    for key, other in (("nconst", "tconst"), ("tconst", "nconst")):
+        large = credits.groupBy(key).count().where(F.col("count") > part_size)
+        # At most one key per part_size credits, far fewer than there are people or titles.
+        large = large.select(key, F.ceil(F.col("count") / part_size).cast("int").alias("large"))
+        credits = credits.join(large, key, "left").withColumn(f"{key}_parts", F.coalesce("large", F.lit(1))).drop("large")
+        credits = credits.withColumn(f"{key}_part", F.pmod(F.xxhash64(other), f"{key}_parts").cast("int"))
+    credits = cut_lineage(credits)
+
+    people = credits.groupBy("nconst").agg(F.count(F.lit(1)).alias("credits"), F.max("nconst_parts").alias("parts"))
+    people = cut_lineage(people.withColumn("value", F.lit(1.0)).withColumn("step", F.lit(0.0)))
+    size = people.agg(F.count(F.lit(1)).alias("people"), F.sum("credits").alias("credits")).first()
+    if not size.people:
+        return people.select("nconst", F.col("value").alias("weight"))
+    jump = (1 - stay) * size.credits / size.people
+    centre, radius = 1 - stay / 2, stay / 2  # of the eigenvalues
+    keep, gain, rate = 0.0, 1 / centre, radius / centre
+    while True:
+        titles = _averages(credits, people, "nconst", "tconst")
+        means = _averages(credits, titles, "tconst", "nconst").select("nconst", F.col("value").alias("mean"))
+        left = F.lit(jump) / F.col("credits") + F.lit(stay) * F.col("mean") - F.col("value")
+        people = cut_lineage(people.join(means, "nconst").withColumn("left", left).drop("mean"))
+        worst = people.agg(F.max(F.abs("left")).alias("left"), F.min(F.col("value") + F.col("left")).alias("value")).first()
+        if worst.left * stay / (1 - stay) <= tolerance * worst.value:
+            weight = (F.col("value") + F.col("left")) * F.col("credits") / F.lit(size.credits)
+            return people.select("nconst", weight.alias("weight"))
+        people = people.withColumn("step", F.lit(keep) * F.col("step") + F.lit(gain) * F.col("left"))
+        people = people.withColumn("value", F.col("value") + F.col("step")).drop("left")
+        following = 1 / (2 * centre / radius - rate)
+        keep, gain, rate = following * rate, 2 * following / radius, following
+
+
+def person_influence_job(spark: SparkSession, folder: str) -> DataFrame:
+    return person_influence(Catalog.from_parquet(spark, folder).principals_rowwise)
+
+
 def people_on_overlapping_series_job(spark: SparkSession, folder: str) -> DataFrame:
     cat = Catalog.from_parquet(spark, folder)
     return people_on_overlapping_series(cat.basics, cat.episodes_rowwise, cat.principals_rowwise, cat.names)

@@ -1,16 +1,105 @@
-"""Results that are kept current as rows arrive, without reading earlier ones again."""
+"""Tables and results that are kept current as exports and rows arrive."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from screenlens.functions.columns import tenths
 from screenlens.plans import clean
 from screenlens.plans.catalog import Catalog
 from screenlens.plans.clean import CLEANED_TABLES_SQL
 from screenlens.session import output_folder
-from screenlens.sources.schemas import RAW_SCHEMAS
+from screenlens.sources.schemas import RAW_KEYS, RAW_SCHEMAS
+
+# How a row of a stored table came about.  Removed ones are kept for the record only.
+KINDS = ("added", "removed", "changed", "unchanged")
+
+
+class StoredTable:
+    """A table kept under ``path`` as each numbered export left it, with every row's kind of change.
+
+    Each export is one folder, parted by kind: all but ``removed`` are the
+    table's rows, all but ``unchanged`` are what the export did to them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark, self.path = spark, path
+        self.columns = schema.fieldNames()
+        self.schema = StructType(schema.fields).add("export", "long").add("kind", "string")
+        # An empty export before all others, so that there is always one to read.
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/export=-1/kind=unchanged")
+
+    def _export(self, before: int | None = None) -> DataFrame:
+        stored = self.spark.read.schema(self.schema).parquet(self.path)
+        known = stored if before is None else stored.where(F.col("export") < before)
+        last = known.agg(F.max("export")).first()[0]
+        return stored.where(F.col("export") == (-1 if last is None else last))
+
+    def rows(self, before: int | None = None) -> DataFrame:
+        """The table after the last export, or after the last one numbered below ``before``."""
+        return self._export(before).where("kind <> 'removed'").select(self.columns)
+
+    def changes(self) -> DataFrame:
+        """The rows that the last export added, removed or changed, with their ``kind``."""
+        return self._export().where("kind <> 'unchanged'").select("kind", *self.columns)
+
+    def counts(self) -> DataFrame:
+        """One row: how many rows of each kind the last export has."""
+        return self._export().agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in KINDS])
+
+    def apply(self, export: DataFrame, keys: Sequence[str], number: int) -> None:
+        """Bring the table to the rows of ``export``.
+
+        Rows match by ``keys``; of rows with equal keys the largest is kept, so
+        exact repeats count once.  Old and new rows are each reduced to one per
+        key before they meet, so no key is hot.  An export that was cut off is
+        applied again under its number: it is compared with the same rows as
+        before and replaces what the first try left.
+        """
+        rest = [c for c in self.columns if c not in keys]
+
+        def keyed(df: DataFrame, side: str) -> DataFrame:
+            return df.groupBy(*keys).agg(F.max(F.struct(*rest) if rest else F.lit(True)).alias(side))
+
+        old, new = keyed(self.rows(before=number), "old").alias("o"), keyed(export, "new").alias("n")
+        same_key = F.lit(True)
+        for key in keys:
+            same_key &= F.col(f"o.{key}").eqNullSafe(F.col(f"n.{key}"))
+        kind = (
+            F.when(F.col("old").isNull(), "added")
+            .when(F.col("new").isNull(), "removed")
+            .when(F.col("old") == F.col("new"), "unchanged")  # structs with NULL in the same fields are equal
+            .otherwise("changed")
+        )
+        row = F.coalesce("new", "old")
+        met = old.join(new, same_key, "full").select(
+            *[F.coalesce(f"n.{key}", f"o.{key}").alias(key) for key in keys], row.alias("row"), kind.alias("kind")
+        )
+        cells = [F.col(c) if c in keys else F.col("row")[c].alias(c) for c in self.columns]
+        met.select(*cells, "kind").write.mode("overwrite").partitionBy("kind").parquet(f"{self.path}/export={number}")
+
+
+def refresh_catalog(
+    tables: Mapping[str, DataFrame], path: str, number: int, keys: Mapping[str, Sequence[str]] = RAW_KEYS
+) -> DataFrame:
+    """Bring the catalog stored under ``path`` up to date with an export; the changes counted per table.
+
+    ``number`` tells exports apart and grows with time, such as 20250131.  The
+    changed rows themselves are ``StoredTable.changes``.  To apply the same export
+    again under a later number changes nothing.
+    """
+    report = None
+    for name, export in tables.items():
+        table = StoredTable(export.sparkSession, f"{path}/{name}", export.schema)
+        table.apply(export, keys[name], number)
+        counted = table.counts().select(F.lit(name).alias("table"), *KINDS)
+        report = counted if report is None else report.union(counted)
+    return report
+
 
 TOTALS = "genre string, titles long, tenths long, batch long"
 

@@ -83,6 +83,7 @@ RAW_KEYS: dict[str, tuple[str, ...]] = {
     "title_episode": ("tconst",),
     "name_basics": ("nconst",),
     "country_codes": ("region_code",),
+    "title_awards": ("tconst", "award", "year"),
 }
 
 CLEAN_SCHEMAS: dict[str, StructType] = {

@@ -29,6 +29,29 @@ def test_ratings_arriving_in_parts_count_once(spark, tmp_path):
     assert {r.genre: (r.titles, r.avg_rating) for r in found} == {g: (len(v), pytest.approx(sum(v) / len(v))) for g, v in expected.items()}
 
 
+def test_a_stored_table_follows_its_exports(spark, tmp_path):
+    def export(*rows):
+        return spark.createDataFrame(rows, "id string, part int, text string, size double")
+
+    def apply(number, *rows):
+        report = refresh.refresh_catalog({"t": export(*rows)}, str(tmp_path), number, {"t": ["id", "part"]}).collect()
+        stored = refresh.StoredTable(spark, f"{tmp_path}/t", export().schema)
+        assert sorted(map(tuple, stored.rows().collect()), key=str) == sorted(set(rows), key=str)
+        return [tuple(r)[1:] for r in report], sorted(map(tuple, stored.changes().collect()), key=str)
+
+    first = [("a", 1, "x", 1.0), ("a", 2, None, None), ("b", 1, "y", None), ("b", 1, "y", None), (None, 1, "", 0.0)]
+    assert apply(1, *first)[0] == [(4, 0, 0, 0)]  # a repeat counts once
+    second = [("a", 1, "x", 1.0), ("a", 2, None, 2.0), ("c", 1, "Y", None), (None, 1, None, 0.0)]
+    changes = [
+        ("added", "c", 1, "Y", None), ("changed", "a", 2, None, 2.0), ("changed", None, 1, None, 0.0), ("removed", "b", 1, "y", None),
+    ]
+    assert apply(2, *second) == ([(1, 1, 2, 1)], changes)
+    assert apply(2, *second) == ([(1, 1, 2, 1)], changes)  # as after a run that was cut off
+    assert apply(3, *second) == ([(0, 0, 0, 4)], [])
+    assert apply(4)[0] == [(0, 4, 0, 0)]
+    assert apply(5, second[0])[0] == [(1, 0, 0, 0)]  # what was removed before is new again
+
+
 def within(votes, share, value):
     """Whether ``value`` is among ``votes`` and stands at about ``share``, off by a hundredth of them at most."""
     below, upto = sum(v < value for v in votes), sum(v <= value for v in votes)

@@ -6,8 +6,11 @@ All titles, people and ratings are made up for the tests.
 from __future__ import annotations
 
 import os
+import random
 import tempfile
+from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from catalog_rows import N, make_catalog, nm, tt
@@ -184,3 +187,34 @@ def test_reports_of_one_folder_keep_their_place(spark):
     assert output_folder(spark, "report", "/data/a") == output_folder(spark, "report", "/data/a/")
     assert output_folder(spark, "report", "/data/a") != output_folder(spark, "report", "/data/b")
     assert Catalog.from_parquet(spark, data_dir("odd")).cleaned("title_akas").columns[-1] == "country"
+
+
+def _walked(credits, steps=300):
+    """Share of steps at each person, by following the walk itself."""
+    titles, people = defaultdict(set), defaultdict(set)
+    for title, person in credits:
+        titles[person].add(title)
+        people[title].add(person)
+    share = dict.fromkeys(titles, 1 / len(titles))
+    for _ in range(steps):
+        at = {t: sum(share[p] / len(titles[p]) for p in own) / len(own) for t, own in people.items()}
+        share = {p: 0.15 / len(titles) + 0.85 * sum(at[t] for t in own) for p, own in titles.items()}
+    return share
+
+
+@pytest.mark.parametrize("part_size", [100_000, 7])
+def test_person_influence_equals_the_walk(spark, part_size):
+    rng = random.Random(8)
+    credits = [(tt(i), nm(int(rng.paretovariate(0.6)) % 90)) for i in range(150) for _ in range(rng.randint(1, 6))]
+    credits += [(tt(i), nm(0)) for i in range(0, 150, 2)]  # on half of all titles
+    credits += [(tt(500 + i), nm(500 + i + k)) for i in range(30) for k in (0, 1)]  # a long chain on its own
+    credits += [(tt(t), nm(p)) for t in (1, 2, 3) for p in (800, 801)] + [(tt(900), nm(900))]
+    cat = make_catalog(spark, title_principals=[{"tconst": t, "nconst": p, "ordering": i} for i, (t, p) in enumerate(credits)])
+    found = {r.nconst: r.weight for r in network.person_influence(cat.principals, part_size=part_size).collect()}
+    assert found == pytest.approx(_walked(credits), rel=1e-3)
+    assert sum(found.values()) == pytest.approx(1) and min(found.values()) >= 0.15 / len(found)
+    assert found[nm(800)] == found[nm(801)]
+
+
+def test_person_influence_of_nobody(spark):
+    assert network.person_influence(make_catalog(spark).principals).collect() == []
