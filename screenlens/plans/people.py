@@ -25,6 +25,7 @@ from screenlens.functions.columns import (
 )
 from screenlens.operators.lineage import cut_lineage
 from screenlens.operators.ranking import first_per_group, positions, top_k
+from screenlens.operators.skew import join_in_parts
 from screenlens.plans.catalog import Catalog
 from screenlens.plans.clean import CLEANED_TABLES_SQL, rated, voted
 
@@ -385,7 +386,7 @@ def ordered_cast(principals: DataFrame, names: DataFrame) -> DataFrame:
     empty.  Each title's list is sorted on its own; no global sort is needed.
     """
     credits = _actor_credits(principals).select("tconst", "ordering", "nconst")
-    named = credits.join(names.select("nconst", "primaryName"), "nconst", "left")
+    named = join_in_parts(credits, names.select("nconst", "primaryName"), "nconst", spread="tconst", how="left")
     entries = F.array_sort(F.collect_list(F.struct("ordering", "nconst", "primaryName")))
     return named.groupBy("tconst").agg(
         F.filter(F.transform(entries, lambda e: e["primaryName"]), lambda n: n.isNotNull()).alias("cast_ordered")

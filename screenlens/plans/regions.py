@@ -477,19 +477,21 @@ def rating_quartiles_by_region(akas: DataFrame, basics: DataFrame, ratings: Data
     """Each alias row of a rated title in a rating quartile within its known region.
 
     Rows are ordered by rating (best first), then title id and alias order,
-    and cut into four buckets whose sizes differ by at most one.
+    and cut into four buckets whose sizes differ by at most one.  Only ids are
+    sorted; title texts are joined to the result.
     """
+    titles = basics.select(F.col("tconst").alias("titleId"), "primaryTitle")
     rows = (
         _known_region(akas)
         .select("titleId", "ordering", "region")
-        .join(basics.select(F.col("tconst").alias("titleId"), "primaryTitle"), "titleId")
         .join(rated(ratings).select(F.col("tconst").alias("titleId"), "averageRating"), "titleId")
+        .join(titles, "titleId", "left_semi")
     )
     quartiles = ntile_in_groups(
         rows, ["region"], [F.col("averageRating").desc(), F.col("titleId").asc(), F.col("ordering").asc()], 4,
         "rating_quartile", few_groups=True,
     )
-    return quartiles.select("primaryTitle", "region", "averageRating", "rating_quartile")
+    return quartiles.join(titles, "titleId").select("primaryTitle", "region", "averageRating", "rating_quartile")
 
 
 def rating_quartiles_by_region_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenlens.functions.columns import is_actor
+from screenlens.operators.skew import join_in_parts
 from screenlens.plans.catalog import Catalog
 from screenlens.plans.clean import CLEANED_TABLES_SQL, UNKNOWN
 from screenlens.session import output_folder
@@ -14,7 +15,7 @@ from screenlens.session import output_folder
 def _names_in_order(people: DataFrame, names: DataFrame, name: str) -> DataFrame:
     """Per title, the names of its people by ``place``; each person stands once, at the first place."""
     first = people.groupBy("tconst", "nconst").agg(F.min("place").alias("place"))
-    entries = first.join(names.select("nconst", "primaryName"), "nconst")
+    entries = join_in_parts(first, names.select("nconst", "primaryName"), "nconst", spread="tconst")
     ordered = F.array_sort(F.collect_list(F.struct("place", "nconst", "primaryName")))
     return entries.groupBy("tconst").agg(ordered["primaryName"].alias(name))
 

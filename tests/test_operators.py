@@ -20,6 +20,18 @@ from screenlens.operators.ranking import (
     rank_by_counts,
     top_k_per_group,
 )
+from screenlens.operators.skew import join_in_parts
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("part_size", [1_000_000, 10])
+def test_join_in_parts_equals_a_plain_join(spark, how, part_size):
+    keys = [None if i % 50 == 7 else "hot" if i % 3 == 0 else f"k{i % 40}" for i in range(600)]
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "key string, place int")
+    lookup = spark.createDataFrame([("hot", "H"), *[(f"k{i}", None if i == 4 else f"K{i}") for i in range(30)]], "key string, name string")
+    found = join_in_parts(rows, lookup, "key", "place", how, part_size)
+    assert found.columns == ["key", "place", "name"]
+    assert sorted(found.collect(), key=str) == sorted(rows.join(lookup, "key", how).collect(), key=str)
 
 
 @pytest.fixture(scope="module")
