@@ -384,10 +384,11 @@ def ordered_cast(principals: DataFrame, names: DataFrame) -> DataFrame:
 
     Credits of people missing from ``names`` are skipped, so a list can be
     empty.  Each title's list is sorted on its own; no global sort is needed.
+    ``principals`` may keep exact repeats.
     """
     credits = _actor_credits(principals).select("tconst", "ordering", "nconst")
     named = join_in_parts(credits, names.select("nconst", "primaryName"), "nconst", spread="tconst", how="left")
-    entries = F.array_sort(F.collect_list(F.struct("ordering", "nconst", "primaryName")))
+    entries = F.array_sort(F.collect_set(F.struct("ordering", "nconst", "primaryName")))
     return named.groupBy("tconst").agg(
         F.filter(F.transform(entries, lambda e: e["primaryName"]), lambda n: n.isNotNull()).alias("cast_ordered")
     )
@@ -395,7 +396,7 @@ def ordered_cast(principals: DataFrame, names: DataFrame) -> DataFrame:
 
 def ordered_cast_job(spark: SparkSession, folder: str) -> DataFrame:
     cat = Catalog.from_parquet(spark, folder)
-    return ordered_cast(cat.principals, cat.names)
+    return ordered_cast(cat.principals_rowwise, cat.names)
 
 
 ORDERED_CAST_SQL = CLEANED_TABLES_SQL + """

@@ -15,7 +15,7 @@ from screenlens.session import output_folder
 def _names_in_order(people: DataFrame, names: DataFrame, name: str) -> DataFrame:
     """Per title, the names of its people by ``place``; each person stands once, at the first place."""
     first = people.groupBy("tconst", "nconst").agg(F.min("place").alias("place"))
-    entries = join_in_parts(first, names.select("nconst", "primaryName"), "nconst", spread="tconst")
+    entries = join_in_parts(first, names.select("nconst", "primaryName"), "nconst", spread="tconst", counted=people)
     ordered = F.array_sort(F.collect_list(F.struct("place", "nconst", "primaryName")))
     return entries.groupBy("tconst").agg(ordered["primaryName"].alias(name))
 
