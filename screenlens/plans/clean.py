@@ -177,7 +177,9 @@ def clean_title_akas(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     if not dedupe:
         return akas
     key = ["titleId", "ordering", "region", "language", "isOriginalTitle"]
-    rows = akas.repartition("titleId").groupBy(*key).agg(F.first("title").alias("title"))
+    # A given number of parts: by their few bytes in a shuffle, repetitive rows would be put together in too large ones.
+    parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = akas.repartition(parts, "titleId").groupBy(*key).agg(F.first("title").alias("title"))
     return rows.select(akas.columns)
 
 

@@ -569,7 +569,11 @@ def top_regions_by_rating(
         .select("tconst")
         .join(rated(ratings).where(F.col("numVotes") >= min_votes).select("tconst", "averageRating"), "tconst")
     )
-    aliases = akas.groupBy(F.col("titleId").alias("tconst"), "region").agg(F.count(F.lit(1)).alias("_w"))
+    aliases = (
+        akas.join(movies.select(F.col("tconst").alias("titleId")), "titleId", "left_semi")
+        .groupBy(F.col("titleId").alias("tconst"), "region")
+        .agg(F.count(F.lit(1)).alias("_w"))
+    )
     means = (
         aliases.join(movies, "tconst")
         .groupBy("region")

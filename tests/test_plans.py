@@ -70,3 +70,9 @@ def test_aliases_are_shuffled_once_without_titles_and_countries(spark, full_meta
     assert plan.count("hashpartitioning(titleId#") == 1
     assert "ReadSchema: struct<titleId:string,ordering:int,region:string,language:string,isOriginalTitle:int>" in plan
     assert "country" not in plan
+
+
+def test_parts_of_aliases_are_never_put_together(spark):
+    plan = _plan(regions.top_regions_by_rating_job(spark, data_dir("sf0.001")))
+    assert "REPARTITION_BY_NUM" in plan
+    assert "REPARTITION_BY_COL" not in plan
