@@ -76,3 +76,8 @@ def test_parts_of_aliases_are_never_put_together(spark):
     plan = _plan(regions.top_regions_by_rating_job(spark, data_dir("sf0.001")))
     assert "REPARTITION_BY_NUM" in plan
     assert "REPARTITION_BY_COL" not in plan
+
+
+def test_aliases_of_high_rated_titles_stay_in_their_parts(spark):
+    plan = _plan(regions.high_rated_actors_by_region_job(spark, data_dir("sf0.001")))
+    assert "REPARTITION_BY_NUM" in plan
