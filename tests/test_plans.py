@@ -81,3 +81,8 @@ def test_parts_of_aliases_are_never_put_together(spark):
 def test_aliases_of_high_rated_titles_stay_in_their_parts(spark):
     plan = _plan(regions.high_rated_actors_by_region_job(spark, data_dir("sf0.001")))
     assert "REPARTITION_BY_NUM" in plan
+
+
+def test_rows_of_other_titles_are_left_out_before_counting_by_person(spark):
+    plan = _plan(regions.blockbuster_actors_by_person_job(spark, data_dir("sf0.001")))
+    assert plan.count("LeftSemi") == 2
