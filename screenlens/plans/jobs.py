@@ -23,9 +23,9 @@ import functools
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from screenlens.operators.lineage import working_folder
 from screenlens.plans import people, regions, titles
@@ -157,22 +157,44 @@ def showcase_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return showcase_report(catalog, output_folder(spark, "showcase", folder), as_of_year=regions.AS_OF_YEAR)
 
 
+def _checksums(df: DataFrame) -> list[Column]:
+    """The number of rows and two sums of their hashes: equal for the same rows in any order.
+
+    Hashes skip NULLs and the bounds of lists, so these go in as well.
+    """
+    bounds = [F.coalesce(F.size(f.name) if isinstance(f.dataType, ArrayType) else F.col(f.name).isNotNull().cast("int"), F.lit(-1)) for f in df.schema.fields]
+    hashes = [F.xxhash64(F.lit(seed), *bounds, *df.columns).cast("decimal(20,0)") for seed in (1, 2)]
+    return [F.count(F.lit(1)).alias("rows"), *[F.sum(h).alias(f"sum{i}") for i, h in enumerate(hashes)]]
+
+
+def _write_checked(df: DataFrame, path: str, single_file: bool) -> dict:
+    """Write a table as TSV; the checksums of the rows as they were written."""
+    seen = Observation()
+    write_tsv(df.observe(seen, *_checksums(df)), path, single_file=single_file)
+    return seen.get
+
+
 def clean_catalog_export(catalog: Catalog, out_dir: str, single_file: bool = False) -> DataFrame:
     """Write every cleaned table as headed TSV in ``out_dir/<raw table>``.
 
-    Every export is read back and compared with its cleaned table; the job fails
-    if any row differs.  Returns ``table``, ``raw_rows`` and ``clean_rows`` (rows
-    read back from the written folder with the cleaned schema).
+    Every export is read back and compared with the rows that were written, by
+    checksums that need no shuffle.  Where these differ, ``export_differences``
+    counts the rows that do, and the job fails if there are any.  Returns ``table``, ``raw_rows`` and ``clean_rows`` (rows read back
+    from the written folder with the cleaned schema).
     """
     spark = catalog.spark
     out = out_dir.rstrip("/")
-    run_concurrently(
-        functools.partial(write_tsv, catalog.cleaned(name), f"{out}/{name}", single_file=single_file)
-        for name in EXPORT_TABLES
-    )
-    wrong = export_differences(catalog, out).where("only_cleaned > 0 OR only_exported > 0").collect()
-    if wrong:
-        raise RuntimeError(f"exports differ from their cleaned tables: {[row.asDict() for row in wrong]}")
+    written: dict[str, dict] = {}
+
+    def export(name: str) -> None:
+        written[name] = _write_checked(catalog.cleaned(name), f"{out}/{name}", single_file)
+
+    run_concurrently(functools.partial(export, name) for name in EXPORT_TABLES)
+    back = {name: read_tsv_export(spark, f"{out}/{name}", CLEAN_SCHEMAS[name]).select(catalog.cleaned(name).columns) for name in EXPORT_TABLES}
+    if any(df.agg(*_checksums(df)).first().asDict() != written[name] for name, df in back.items()):
+        wrong = export_differences(catalog, out).where("only_cleaned > 0 OR only_exported > 0").collect()
+        if wrong:
+            raise RuntimeError(f"exports differ from their cleaned tables: {[row.asDict() for row in wrong]}")
     frames = []
     for name in EXPORT_TABLES:
         path = f"{out}/{name}"

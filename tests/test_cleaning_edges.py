@@ -225,3 +225,21 @@ def test_command_line_export(spark, capsys):
     assert "title_basics" in printed and "clean_rows" in printed
     parts = [f for f in os.listdir(os.path.join(out, "title_crew")) if f.startswith("part-")]
     assert len(parts) == 1
+
+
+def test_only_a_damaged_export_is_compared_row_by_row(spark, monkeypatch):
+    from screenlens.plans import jobs
+
+    compared = []
+    monkeypatch.setattr(jobs, "export_differences", lambda *a: compared.append(a) or export_differences(*a))
+    cat = make_catalog(spark, title_crew=[{"tconst": tt(i), "directors": "nm1,nm2", "writers": "nm3"} for i in (1, 2)])
+    clean_catalog_export(cat, tempfile.mkdtemp(prefix="run-"))
+    assert not compared
+    # Made up for the test: a writer that moves one person from a list to the next.
+    moved = F.when(F.col("tconst") == tt(2), F.array(F.lit("nm1"))).otherwise(F.col("directors"))
+    more = F.when(F.col("tconst") == tt(2), F.array(F.lit("nm2"), F.lit("nm3"))).otherwise(F.col("writers"))
+    damage = lambda df: df.withColumns({"directors": moved, "writers": more}) if "writers" in df.columns else df
+    monkeypatch.setattr(jobs, "write_tsv", lambda df, path, single_file: write_tsv(damage(df), path, single_file))
+    with pytest.raises(RuntimeError, match="title_crew"):
+        clean_catalog_export(cat, tempfile.mkdtemp(prefix="run-"))
+    assert len(compared) == 1
