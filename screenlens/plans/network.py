@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from screenlens.functions.columns import is_actor
@@ -138,24 +145,59 @@ def similar_casts(
     return found.withColumn("similarity", similarity).where(F.col("similarity") >= min_similarity).drop("_both")
 
 
-def _averages(credits: DataFrame, values: DataFrame, key: str, other: str) -> DataFrame:
-    """For each ``other``, the mean of the values at its ``key``s, with its own number of credits.
+def _credit_parts(credits: DataFrame, parts: int) -> tuple[RDD, RDD]:
+    """The credits as arrays, one element per partition: those of a part of the titles, and the people they name.
 
-    A key with many credits has these dealt out in parts, and its value is sent to each part.
-    Sums are of decimals, so they don't depend on the order of rows.
+    A part of titles holds each credit's title and person as numbers, and where
+    the people of each part begin among these.  A part of people holds their ids,
+    each one's number of titles, and which of them every part of titles names.
     """
-    sent = values.select(key, "value", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias(f"{key}_part"))
-    met = credits.join(sent, [key, f"{key}_part"]).groupBy(other)
-    found = met.agg(
-        F.sum(F.col("value").cast("decimal(28,18)")).cast("double").alias("total"),
-        F.count(F.lit(1)).alias("credits"),
-        F.max(f"{other}_parts").alias("parts"),
-    )
-    return found.select(other, (F.col("total") / F.col("credits")).alias("value"), "credits", "parts")
+
+    def numbered(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("tconst", "ascending"), ("nconst", "ascending")]).combine_chunks()
+        titles = rows["tconst"].combine_chunks().dictionary_encode().indices.to_numpy()
+        coded = rows["nconst"].combine_chunks().dictionary_encode()
+        own = pa.table({"part": rows["person_part"].take(np.unique(coded.indices, return_index=True)[1]), "id": coded.dictionary})
+        order = pc.sort_indices(own, [("part", "ascending"), ("id", "ascending")]).to_numpy()
+        place = np.empty(len(order), "i4")
+        place[order] = np.arange(len(order))
+        starts = np.searchsorted(own["part"].to_numpy()[order], np.arange(1, parts))
+        cells = [a.astype("i4").tobytes() for a in (titles, place[coded.indices.to_numpy()], starts)]
+        people = pa.array([own["id"].take(order).to_pylist()], pa.list_(pa.string()))
+        return pa.table([pa.array([key[0].as_py()], pa.int32()), *([c] for c in cells), people], names=names)
+
+    def named(row: Row) -> Iterator[tuple]:
+        starts = np.frombuffer(row.starts, "i4")
+        titles = np.bincount(np.frombuffer(row.people, "i4"), minlength=len(row.ids))
+        ends = [*starts.tolist(), len(row.ids)]
+        for part, (start, end) in enumerate(zip([0, *ends], ends)):
+            if start < end:
+                yield part, (row.part, row.ids[start:end], titles[start:end])
+
+    def gathered(rows: Iterator[tuple]) -> Iterator[tuple]:
+        met = sorted((row for _, row in rows), key=lambda row: row[0])
+        ids = sorted({i for _, own, _ in met for i in own})
+        number = {i: n for n, i in enumerate(ids)}
+        total, places = np.zeros(len(ids)), []
+        for part, own, titles in met:
+            places.append((part, np.fromiter((number[i] for i in own), "i4", len(own))))
+            total[places[-1][1]] += titles
+        yield ids, total, places
+
+    def arrays(row: Row) -> tuple:
+        return row.part, tuple(np.frombuffer(cell, "i4") for cell in (row.titles, row.people, row.starts))
+
+    names = ["part", "titles", "people", "starts", "ids"]
+    part = [F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias(name) for key, name in (("tconst", "part"), ("nconst", "person_part"))]
+    schema = "part int, titles binary, people binary, starts binary, ids array<string>"
+    rows = cut_lineage(credits.select("*", *part).groupBy("part").applyInArrow(numbered, schema))
+    titles = rows.drop("ids").rdd.map(arrays).partitionBy(parts, int).mapPartitions(lambda own: [[row for _, row in own]])
+    people = rows.rdd.flatMap(named).partitionBy(parts, int).mapPartitions(gathered)
+    return titles.persist(StorageLevel.MEMORY_AND_DISK), people.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def person_influence(
-    principals: DataFrame, stay: float = 0.85, tolerance: float = 5e-4, part_size: int = 100_000
+    principals: DataFrame, stay: float = 0.85, tolerance: float = 5e-4, part_size: int = 500_000
 ) -> DataFrame:
     """How central each person is in the network of people who worked on the same titles.
 
@@ -170,38 +212,86 @@ def person_influence(
     a fifth of the steps of the walk itself.  As a mean can't widen differences,
     what is left over in the equations bounds the error; the search ends when
     that bound is within ``tolerance`` of every weight.
+
+    Titles and people are dealt out in parts of about ``part_size`` credits, which
+    stay in place.  Only the change of each person's value goes to the parts with
+    their titles, and its mean back, so a busy person costs one number per part.
     """
+    spark = principals.sparkSession
     credits = principals.where("tconst is not null and nconst is not null").select("tconst", "nconst").distinct()
     credits = cut_lineage(credits)
-    for key, other in (("nconst", "tconst"), ("tconst", "nconst")):
-        large = credits.groupBy(key).count().where(F.col("count") > part_size)
-        # At most one key per part_size credits, far fewer than there are people or titles.
-        large = large.select(key, F.ceil(F.col("count") / part_size).cast("int").alias("large"))
-        credits = credits.join(large, key, "left").withColumn(f"{key}_parts", F.coalesce("large", F.lit(1))).drop("large")
-        credits = credits.withColumn(f"{key}_part", F.pmod(F.xxhash64(other), f"{key}_parts").cast("int"))
-    credits = cut_lineage(credits)
-
-    people = credits.groupBy("nconst").agg(F.count(F.lit(1)).alias("credits"), F.max("nconst_parts").alias("parts"))
-    people = cut_lineage(people.withColumn("value", F.lit(1.0)).withColumn("step", F.lit(0.0)))
-    size = people.agg(F.count(F.lit(1)).alias("people"), F.sum("credits").alias("credits")).first()
-    if not size.people:
-        return people.select("nconst", F.col("value").alias("weight"))
+    size = credits.agg(F.count(F.lit(1)).alias("credits"), F.count_distinct("nconst").alias("people")).first()
+    if not size.credits:
+        return credits.select("nconst", F.lit(1.0).alias("weight"))
+    parts = math.ceil(size.credits / part_size)
+    titles, people = _credit_parts(credits, parts)
     jump = (1 - stay) * size.credits / size.people
+
+    def sent(number: int, pairs: Iterator[tuple]) -> Iterator[tuple]:
+        for (_, _, places), (_, step, _, _) in pairs:
+            for part, place in places:
+                yield part, (number, step[place].astype("f4"))
+
+    def received(rows: Iterator[tuple]) -> Iterator[list]:
+        yield sorted((row for _, row in rows), key=lambda row: row[0])
+
+    def averaged(number: int, pairs: Iterator[tuple]) -> Iterator[tuple]:
+        for own, steps in pairs:
+            for title, person, starts in own:
+                step = np.concatenate([values for _, values in steps])
+                mean = np.bincount(title, step[person]) / np.bincount(title)
+                sums = np.split(np.bincount(person, mean[title]).astype("f4"), starts)
+                for part, _ in steps:
+                    yield part, (number, sums[part])
+
+    def moved(keep: float, gain: float) -> Callable[[tuple], tuple]:
+        def move(state: tuple) -> tuple:
+            value, step, mean, left = state
+            step = keep * step + gain * left
+            return value + step, step, mean, left
+
+        return move
+
+    def settled(pair: tuple) -> tuple:
+        ((_, total, places), (value, step, mean, _)), sums = pair
+        change = np.zeros(len(total))
+        for (_, place), (_, own) in zip(places, sums):
+            change[place] += own
+        mean = mean + change / total
+        return value, step, mean, jump / total + stay * mean - value
+
+    def first(own: tuple) -> tuple:
+        ones = np.ones(len(own[1]))
+        return ones, 0 * ones, ones, jump / own[1] + stay - 1
+
+    def worst(state: tuple) -> tuple[float, float]:
+        value, _, _, left = state
+        return float(np.abs(left).max(initial=0)), float((value + left).min(initial=math.inf))
+
+    def weights(pair: tuple) -> Iterator[tuple[str, float]]:
+        (ids, total, _), (value, _, _, left) = pair
+        return zip(ids, ((value + left) * total / size.credits).tolist())
+
     centre, radius = 1 - stay / 2, stay / 2  # of the eigenvalues
     keep, gain, rate = 0.0, 1 / centre, radius / centre
+    state, done = people.map(first).persist(StorageLevel.MEMORY_AND_DISK), []
     while True:
-        titles = _averages(credits, people, "nconst", "tconst")
-        means = _averages(credits, titles, "tconst", "nconst").select("nconst", F.col("value").alias("mean"))
-        left = F.lit(jump) / F.col("credits") + F.lit(stay) * F.col("mean") - F.col("value")
-        people = cut_lineage(people.join(means, "nconst").withColumn("left", left).drop("mean"))
-        worst = people.agg(F.max(F.abs("left")).alias("left"), F.min(F.col("value") + F.col("left")).alias("value")).first()
-        if worst.left * stay / (1 - stay) <= tolerance * worst.value:
-            weight = (F.col("value") + F.col("left")) * F.col("credits") / F.lit(size.credits)
-            return people.select("nconst", weight.alias("weight"))
-        people = people.withColumn("step", F.lit(keep) * F.col("step") + F.lit(gain) * F.col("left"))
-        people = people.withColumn("value", F.col("value") + F.col("step")).drop("left")
+        left, value = state.map(worst).reduce(lambda a, b: (max(a[0], b[0]), min(a[1], b[1])))
+        while done:  # the next state is stored by now
+            done.pop().unpersist()
+        if left * stay / (1 - stay) <= tolerance * value:
+            break
+        done.append(state)
+        state = state.map(moved(keep, gain))
+        steps = people.zip(state).mapPartitionsWithIndex(sent).partitionBy(parts, int).mapPartitions(received)
+        means = titles.zip(steps).mapPartitionsWithIndex(averaged).partitionBy(parts, int).mapPartitions(received)
+        state = people.zip(state).zip(means).map(settled).persist(StorageLevel.MEMORY_AND_DISK)
         following = 1 / (2 * centre / radius - rate)
         keep, gain, rate = following * rate, 2 * following / radius, following
+    found = cut_lineage(spark.createDataFrame(people.zip(state).flatMap(weights), "nconst string, weight double", verifySchema=False))
+    for kept in (titles, people, state):
+        kept.unpersist()
+    return found
 
 
 def person_influence_job(spark: SparkSession, folder: str) -> DataFrame:

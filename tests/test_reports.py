@@ -216,5 +216,14 @@ def test_person_influence_equals_the_walk(spark, part_size):
     assert found[nm(800)] == found[nm(801)]
 
 
+def test_a_busy_person_costs_one_number_per_part_of_titles(spark):
+    credits = [(tt(i), person) for i in range(300) for person in (nm(0), nm(1 + i % 40))]
+    _, people = network._credit_parts(spark.createDataFrame(credits, "tconst string, nconst string"), 3)
+    held = [(i, titles, [k for _, place in places for k in place]) for ids, titles, places in people.collect() for i in ids[:1]]
+    sent = {i: (titles[0], numbers.count(0)) for i, titles, numbers in held}
+    assert sent[nm(0)] == (300, 3)
+    people.unpersist()
+
+
 def test_person_influence_of_nobody(spark):
     assert network.person_influence(make_catalog(spark).principals).collect() == []
