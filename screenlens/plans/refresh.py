@@ -51,36 +51,38 @@ class StoredTable:
         """One row: how many rows of each kind the last export has."""
         return self._export().agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in KINDS])
 
-    def apply(self, export: DataFrame, keys: Sequence[str], number: int) -> None:
-        """Bring the table to the rows of ``export``.
+    def compared(self, export: DataFrame, keys: Sequence[str], number: int) -> DataFrame:
+        """The rows before export ``number`` and those of ``export``, one per key, with their ``kind``.
 
-        Rows match by ``keys``; of rows with equal keys the largest is kept, so
-        exact repeats count once.  Old and new rows are each reduced to one per
-        key before they meet, so no key is hot.  An export that was cut off is
-        applied again under its number: it is compared with the same rows as
-        before and replaces what the first try left.
+        Both are grouped by key together, which shuffles each row once.  Repeats
+        are reduced before that, so no key is hot.
         """
         rest = [c for c in self.columns if c not in keys]
-
-        def keyed(df: DataFrame, side: str) -> DataFrame:
-            return df.groupBy(*keys).agg(F.max(F.struct(*rest) if rest else F.lit(True)).alias(side))
-
-        old, new = keyed(self.rows(before=number), "old").alias("o"), keyed(export, "new").alias("n")
-        same_key = F.lit(True)
-        for key in keys:
-            same_key &= F.col(f"o.{key}").eqNullSafe(F.col(f"n.{key}"))
+        row = F.struct(*rest) if rest else F.lit(True)
+        old = self.rows(before=number).withColumn("_new", F.lit(False))
+        both = old.union(export.select(*self.columns).withColumn("_new", F.lit(True)))
+        met = both.groupBy(*keys).agg(
+            F.max(F.when(~F.col("_new"), row)).alias("old"), F.max(F.when(F.col("_new"), row)).alias("new")
+        )
         kind = (
             F.when(F.col("old").isNull(), "added")
             .when(F.col("new").isNull(), "removed")
             .when(F.col("old") == F.col("new"), "unchanged")  # structs with NULL in the same fields are equal
             .otherwise("changed")
         )
-        row = F.coalesce("new", "old")
-        met = old.join(new, same_key, "full").select(
-            *[F.coalesce(f"n.{key}", f"o.{key}").alias(key) for key in keys], row.alias("row"), kind.alias("kind")
-        )
-        cells = [F.col(c) if c in keys else F.col("row")[c].alias(c) for c in self.columns]
-        met.select(*cells, "kind").write.mode("overwrite").partitionBy("kind").parquet(f"{self.path}/export={number}")
+        met = met.select(*keys, F.coalesce("new", "old").alias("row"), kind.alias("kind"))
+        return met.select(*[F.col(c) if c in keys else F.col("row")[c].alias(c) for c in self.columns], "kind")
+
+    def apply(self, export: DataFrame, keys: Sequence[str], number: int) -> None:
+        """Bring the table to the rows of ``export``.
+
+        Rows match by ``keys``; of rows with equal keys the largest is kept, so
+        exact repeats count once.  An export that was cut off is applied again
+        under its number: it is compared with the same rows as before and replaces
+        what the first try left.
+        """
+        rows = self.compared(export, keys, number).write.mode("overwrite").option("compression", "zstd")
+        rows.partitionBy("kind").parquet(f"{self.path}/export={number}")
 
 
 def refresh_catalog(

@@ -52,6 +52,15 @@ def test_a_stored_table_follows_its_exports(spark, tmp_path):
     assert apply(5, second[0])[0] == [(1, 0, 0, 0)]  # what was removed before is new again
 
 
+def test_a_refresh_shuffles_each_row_once(spark, tmp_path):
+    export = spark.createDataFrame([("a", 1, "x"), (None, 1, "y")], "id string, part int, text string")
+    table = refresh.StoredTable(spark, f"{tmp_path}/t", export.schema)
+    table.apply(export, ["id", "part"], 1)
+    compared = table.compared(export, ["id", "part"], 2)
+    assert compared._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {r.kind for r in compared.collect()} == {"unchanged"}
+
+
 def within(votes, share, value):
     """Whether ``value`` is among ``votes`` and stands at about ``share``, off by a hundredth of them at most."""
     below, upto = sum(v < value for v in votes), sum(v <= value for v in votes)
