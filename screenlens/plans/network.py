@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -154,17 +155,22 @@ def _credit_parts(credits: DataFrame, parts: int) -> tuple[RDD, RDD]:
     """
 
     def numbered(key: tuple, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("tconst", "ascending"), ("nconst", "ascending")]).combine_chunks()
-        titles = rows["tconst"].combine_chunks().dictionary_encode().indices.to_numpy()
-        coded = rows["nconst"].combine_chunks().dictionary_encode()
-        own = pa.table({"part": rows["person_part"].take(np.unique(coded.indices, return_index=True)[1]), "id": coded.dictionary})
-        order = pc.sort_indices(own, [("part", "ascending"), ("id", "ascending")]).to_numpy()
-        place = np.empty(len(order), "i4")
-        place[order] = np.arange(len(order))
-        starts = np.searchsorted(own["part"].to_numpy()[order], np.arange(1, parts))
-        cells = [a.astype("i4").tobytes() for a in (titles, place[coded.indices.to_numpy()], starts)]
-        people = pa.array([own["id"].take(order).to_pylist()], pa.list_(pa.string()))
-        return pa.table([pa.array([key[0].as_py()], pa.int32()), *([c] for c in cells), people], names=names)
+        title, person = (rows[key].combine_chunks().dictionary_encode() for key in ("tconst", "nconst"))
+        parted = rows["person_part"].to_numpy()[np.unique(person.indices, return_index=True)[1]]
+        by_id = pc.sort_indices(person.dictionary).to_numpy()
+        order = by_id[np.argsort(parted[by_id], kind="stable")]  # people by part, then id
+        titles = ranked(pc.sort_indices(title.dictionary).to_numpy())[title.indices.to_numpy()]
+        people = ranked(order)[person.indices.to_numpy()]
+        rows = np.lexsort((people, titles))  # so that sums don't depend on the order of rows
+        starts = np.searchsorted(parted[order], np.arange(1, parts))
+        cells = [a.astype("i4").tobytes() for a in (titles[rows], people[rows], starts)]
+        ids = pa.ListArray.from_arrays(pa.array([0, len(order)], pa.int32()), person.dictionary.take(pa.array(order)))
+        return pa.table([pa.array([key[0].as_py()], pa.int32()), *([c] for c in cells), ids], names=names)
+
+    def ranked(order: np.ndarray) -> np.ndarray:
+        ranks = np.empty(len(order), "i4")
+        ranks[order] = np.arange(len(order))
+        return ranks
 
     def named(row: Row) -> Iterator[tuple]:
         starts = np.frombuffer(row.starts, "i4")
@@ -182,7 +188,7 @@ def _credit_parts(credits: DataFrame, parts: int) -> tuple[RDD, RDD]:
         for part, own, titles in met:
             places.append((part, np.fromiter((number[i] for i in own), "i4", len(own))))
             total[places[-1][1]] += titles
-        yield ids, total, places
+        yield pickle.dumps(ids), total, places  # as one value, which is quick to pass on in each step
 
     def arrays(row: Row) -> tuple:
         return row.part, tuple(np.frombuffer(cell, "i4") for cell in (row.titles, row.people, row.starts))
@@ -220,17 +226,17 @@ def person_influence(
     spark = principals.sparkSession
     credits = principals.where("tconst is not null and nconst is not null").select("tconst", "nconst").distinct()
     credits = cut_lineage(credits)
-    size = credits.agg(F.count(F.lit(1)).alias("credits"), F.count_distinct("nconst").alias("people")).first()
-    if not size.credits:
+    size = credits.count()
+    if not size:
         return credits.select("nconst", F.lit(1.0).alias("weight"))
-    parts = math.ceil(size.credits / part_size)
+    parts = math.ceil(size / part_size)
     titles, people = _credit_parts(credits, parts)
-    jump = (1 - stay) * size.credits / size.people
+    jump = (1 - stay) * size / people.map(lambda own: len(own[1])).sum()
 
-    def sent(number: int, pairs: Iterator[tuple]) -> Iterator[tuple]:
-        for (_, _, places), (_, step, _, _) in pairs:
+    def sent(number: int, states: Iterator[tuple]) -> Iterator[tuple]:
+        for _, places, _, step, _, _ in states:
             for part, place in places:
-                yield part, (number, step[place].astype("f4"))
+                yield part, (number, step[place])
 
     def received(rows: Iterator[tuple]) -> Iterator[list]:
         yield sorted((row for _, row in rows), key=lambda row: row[0])
@@ -240,37 +246,38 @@ def person_influence(
             for title, person, starts in own:
                 step = np.concatenate([values for _, values in steps])
                 mean = np.bincount(title, step[person]) / np.bincount(title)
-                sums = np.split(np.bincount(person, mean[title]).astype("f4"), starts)
+                sums = np.split(np.bincount(person, mean[title]), starts)
                 for part, _ in steps:
                     yield part, (number, sums[part])
 
     def moved(keep: float, gain: float) -> Callable[[tuple], tuple]:
         def move(state: tuple) -> tuple:
-            value, step, mean, left = state
+            total, places, value, step, mean, left = state
             step = keep * step + gain * left
-            return value + step, step, mean, left
+            return total, places, value + step, step, mean, left
 
         return move
 
     def settled(pair: tuple) -> tuple:
-        ((_, total, places), (value, step, mean, _)), sums = pair
+        (total, places, value, step, mean, _), sums = pair
         change = np.zeros(len(total))
         for (_, place), (_, own) in zip(places, sums):
             change[place] += own
         mean = mean + change / total
-        return value, step, mean, jump / total + stay * mean - value
+        return total, places, value, step, mean, jump / total + stay * mean - value
 
     def first(own: tuple) -> tuple:
-        ones = np.ones(len(own[1]))
-        return ones, 0 * ones, ones, jump / own[1] + stay - 1
+        _, total, places = own
+        ones = np.ones(len(total))
+        return total, places, ones, 0 * ones, ones, jump / total + stay - 1
 
     def worst(state: tuple) -> tuple[float, float]:
-        value, _, _, left = state
+        _, _, value, _, _, left = state
         return float(np.abs(left).max(initial=0)), float((value + left).min(initial=math.inf))
 
     def weights(pair: tuple) -> Iterator[tuple[str, float]]:
-        (ids, total, _), (value, _, _, left) = pair
-        return zip(ids, ((value + left) * total / size.credits).tolist())
+        (ids, _, _), (total, _, value, _, _, left) = pair
+        return zip(pickle.loads(ids), ((value + left) * total / size).tolist())
 
     centre, radius = 1 - stay / 2, stay / 2  # of the eigenvalues
     keep, gain, rate = 0.0, 1 / centre, radius / centre
@@ -283,9 +290,9 @@ def person_influence(
             break
         done.append(state)
         state = state.map(moved(keep, gain))
-        steps = people.zip(state).mapPartitionsWithIndex(sent).partitionBy(parts, int).mapPartitions(received)
+        steps = state.mapPartitionsWithIndex(sent).partitionBy(parts, int).mapPartitions(received)
         means = titles.zip(steps).mapPartitionsWithIndex(averaged).partitionBy(parts, int).mapPartitions(received)
-        state = people.zip(state).zip(means).map(settled).persist(StorageLevel.MEMORY_AND_DISK)
+        state = state.zip(means).map(settled).persist(StorageLevel.MEMORY_AND_DISK)
         following = 1 / (2 * centre / radius - rate)
         keep, gain, rate = following * rate, 2 * following / radius, following
     found = cut_lineage(spark.createDataFrame(people.zip(state).flatMap(weights), "nconst string, weight double", verifySchema=False))

@@ -6,6 +6,7 @@ All titles, people and ratings are made up for the tests.
 from __future__ import annotations
 
 import os
+import pickle
 import random
 import tempfile
 from collections import defaultdict
@@ -219,7 +220,7 @@ def test_person_influence_equals_the_walk(spark, part_size):
 def test_a_busy_person_costs_one_number_per_part_of_titles(spark):
     credits = [(tt(i), person) for i in range(300) for person in (nm(0), nm(1 + i % 40))]
     _, people = network._credit_parts(spark.createDataFrame(credits, "tconst string, nconst string"), 3)
-    held = [(i, titles, [k for _, place in places for k in place]) for ids, titles, places in people.collect() for i in ids[:1]]
+    held = [(i, titles, [k for _, place in places for k in place]) for ids, titles, places in people.collect() for i in pickle.loads(ids)[:1]]
     sent = {i: (titles[0], numbers.count(0)) for i, titles, numbers in held}
     assert sent[nm(0)] == (300, 3)
     people.unpersist()
