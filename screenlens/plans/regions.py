@@ -49,28 +49,48 @@ def _aliases_per_title_region(akas: DataFrame) -> DataFrame:
 # Actor and region appearances
 
 
-def _actor_region_appearances(
-    titles: DataFrame, akas: DataFrame, principals: DataFrame, names: DataFrame, by_id: bool = False
-) -> DataFrame:
-    """Alias-row x actor-credit pairs per (name, region), counted without expanding them.
+def _of_titles(titles: DataFrame, rows: DataFrame, key: list[str], copies: bool) -> DataFrame:
+    """The rows of ``titles``, without repeats of ``key`` if ``rows`` may still hold ``copies``.
 
-    Both sides are counted per title first and multiplied after the join on
-    the title.  Names are attached only to the (person, region) totals, so a
-    person with a large share of all credits reaches the name join once per
-    region, not once per title.
+    Looking for copies only among the rows that are left, in as many parts as
+    ``spark.sql.shuffle.partitions`` says, keeps the memory of a task small.
+    Copies share the order number, so later steps, which go by title or person,
+    shuffle anew and no task holds the memory of all steps.
     """
-    credits = (
-        principals.where(is_actor("category"))
-        .join(titles, "tconst", "left_semi")
-        .groupBy("tconst", "nconst")
-        .agg(F.count(F.lit(1)).alias("_credits"))
+    kept = rows.join(titles.select("tconst"), "tconst", "left_semi")
+    if not copies:
+        return kept
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return kept.repartition(parts, "tconst", "ordering").dropDuplicates(key)
+
+
+def _credits_and_aliases(
+    titles: DataFrame, akas: DataFrame, principals: DataFrame, copies: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Actor credits of ``titles``, and the number of their aliases per (title, region)."""
+    credits = _of_titles(
+        titles, principals.where(is_actor("category")), ["tconst", "ordering", "nconst", "category"], copies
     )
-    aliases = _aliases_per_title_region(akas.join(titles.select(F.col("tconst").alias("titleId")), "titleId", "left_semi"))
-    per_person = (
-        credits.join(aliases, "tconst")
-        .groupBy("nconst", "region")
-        .agg(F.sum(F.col("_credits") * F.col("_aliases")).alias("_pairs"))
+    aliases = _of_titles(
+        titles,
+        _known_region(akas).withColumnRenamed("titleId", "tconst"),
+        ["tconst", "ordering", "region", "language", "isOriginalTitle"],
+        copies,
     )
+    return credits.select("tconst", "nconst"), aliases.groupBy("tconst", "region").agg(F.count(F.lit(1)).alias("_aliases"))
+
+
+def _actor_region_appearances(
+    titles: DataFrame, akas: DataFrame, principals: DataFrame, names: DataFrame, by_id: bool, copies: bool
+) -> DataFrame:
+    """Alias-row x actor-credit pairs per (name, region), counted without expanding the aliases.
+
+    Names are attached only to the (person, region) totals, so a person with a
+    large share of all credits reaches the name join once per region, not once
+    per title.
+    """
+    credits, aliases = _credits_and_aliases(titles, akas, principals, copies)
+    per_person = credits.join(aliases, "tconst").groupBy("nconst", "region").agg(F.sum("_aliases").alias("_pairs"))
     named = per_person.join(names.select("nconst", "primaryName"), "nconst")
     if by_id:
         return named.select("nconst", "primaryName", "region", F.col("_pairs").cast("long").alias("appearances"))
@@ -86,6 +106,7 @@ def blockbuster_actors_by_region(
     min_rating: float = 8.0,
     min_votes: int = 1_000_000,
     by_id: bool = False,
+    copies: bool = False,
 ) -> DataFrame:
     """Top actor and region pairs by appearances in aliases of blockbuster titles.
 
@@ -93,11 +114,12 @@ def blockbuster_actors_by_region(
     votes.  Each (alias row in a known region, actor credit) pair of a title
     counts once.  People are grouped by name, so namesakes merge; with
     ``by_id=True`` they are grouped by person id and ``nconst`` leads the row.
+    With ``copies=True``, exact repeats in ``akas`` and ``principals`` count once.
     """
     titles = rated(ratings).where(
         (F.col("averageRating") > min_rating) & (F.col("numVotes") > min_votes)
     ).select("tconst")
-    pairs = _actor_region_appearances(titles, akas, principals, names, by_id)
+    pairs = _actor_region_appearances(titles, akas, principals, names, by_id, copies)
     key = "nconst" if by_id else "primaryName"
     out = top_k(pairs, top_n, [F.col("appearances").desc(), F.col(key).asc(), F.col("region").asc()])
     return out.select(*(["nconst"] if by_id else []), "primaryName", "region", "appearances")
@@ -110,13 +132,16 @@ def high_rated_actors_by_region(
     names: DataFrame,
     min_rating: float = 7.5,
     by_id: bool = False,
+    copies: bool = False,
 ) -> DataFrame:
     """All actor and region pairs by appearances in aliases of titles rated at least ``min_rating``.
 
     Namesakes merge unless ``by_id=True``, which keeps one row per person id.
+    With ``copies=True``, exact repeats in ``akas`` and ``principals`` count once.
     """
     titles = rated(ratings).where(F.col("averageRating") >= min_rating).select("tconst")
-    pairs = _actor_region_appearances(titles, akas, principals, names, by_id)
+    # These are too many titles to broadcast; hashing them spares sorting all credits and aliases.
+    pairs = _actor_region_appearances(titles.hint("shuffle_hash"), akas, principals, names, by_id, copies)
     return pairs.select(
         *(["nconst"] if by_id else []), F.col("primaryName").alias("actor_name"), "region", "appearances"
     )
@@ -124,12 +149,12 @@ def high_rated_actors_by_region(
 
 def blockbuster_actors_by_region_job(spark: SparkSession, folder: str) -> DataFrame:
     cat = Catalog.from_parquet(spark, folder)
-    return blockbuster_actors_by_region(cat.akas, cat.ratings, cat.principals, cat.names)
+    return blockbuster_actors_by_region(cat.akas_rowwise, cat.ratings, cat.principals_rowwise, cat.names, copies=True)
 
 
 def high_rated_actors_by_region_job(spark: SparkSession, folder: str) -> DataFrame:
     cat = Catalog.from_parquet(spark, folder)
-    return high_rated_actors_by_region(cat.akas, cat.ratings, cat.principals, cat.names)
+    return high_rated_actors_by_region(cat.akas_rowwise, cat.ratings, cat.principals_rowwise, cat.names, copies=True)
 
 
 BLOCKBUSTER_ACTORS_BY_REGION_SQL = CLEANED_TABLES_SQL + """
@@ -165,11 +190,12 @@ def blockbuster_actors_by_person(
     min_rating: float = 7.5,
     blockbuster_rating: float = 8.0,
     blockbuster_votes: int = 1_000_000,
+    copies: bool = False,
 ) -> DataFrame:
     """Appearances of each actor per region, in high-rated titles and in the blockbusters among them.
 
     Counts (alias row, actor credit) pairs as ``high_rated_actors_by_region``
-    does, but per person id, so namesakes stay apart.
+    does, but per person id, so namesakes stay apart.  ``copies`` is as there.
     """
     big = (F.col("averageRating") > blockbuster_rating) & (F.col("numVotes") > blockbuster_votes)
     titles = (
@@ -177,21 +203,16 @@ def blockbuster_actors_by_person(
         .where(F.col("averageRating") >= min_rating)
         .select("tconst", F.coalesce(big, F.lit(False)).alias("_big"))
     )
-    credits = (
-        principals.where(is_actor("category"))
-        .join(titles, "tconst", "left_semi")
-        .groupBy("tconst", "nconst")
-        .agg(F.count(F.lit(1)).alias("_credits"))
-        .join(titles, "tconst")
-    )
-    aliases = _aliases_per_title_region(akas.join(titles.select(F.col("tconst").alias("titleId")), "titleId", "left_semi"))
-    pairs = F.col("_credits") * F.col("_aliases")
+    # Too many titles to broadcast, as in ``high_rated_actors_by_region``.
+    titles = titles.hint("shuffle_hash")
+    credits, aliases = _credits_and_aliases(titles, akas, principals, copies)
     counts = (
         credits.join(aliases, "tconst")
+        .join(titles, "tconst")
         .groupBy("nconst", "region")
         .agg(
-            F.sum(pairs).alias("high_rated_appearances"),
-            F.sum(F.when(F.col("_big"), pairs).otherwise(0)).alias("blockbuster_appearances"),
+            F.sum("_aliases").alias("high_rated_appearances"),
+            F.sum(F.when(F.col("_big"), F.col("_aliases")).otherwise(0)).alias("blockbuster_appearances"),
         )
     )
     return counts.join(names.select("nconst", "primaryName"), "nconst").select(
@@ -201,7 +222,7 @@ def blockbuster_actors_by_person(
 
 def blockbuster_actors_by_person_job(spark: SparkSession, folder: str) -> DataFrame:
     cat = Catalog.from_parquet(spark, folder)
-    return blockbuster_actors_by_person(cat.akas, cat.ratings, cat.principals, cat.names)
+    return blockbuster_actors_by_person(cat.akas_rowwise, cat.ratings, cat.principals_rowwise, cat.names, copies=True)
 
 
 BLOCKBUSTER_ACTORS_BY_PERSON_SQL = CLEANED_TABLES_SQL + """

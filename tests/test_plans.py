@@ -6,6 +6,7 @@ import inspect
 
 import pytest
 
+from catalog_rows import make_catalog, nm, tt
 from compare import data_dir
 from screenlens.plans import clean, people, profile, regions, series, titles
 
@@ -86,3 +87,39 @@ def test_aliases_of_high_rated_titles_stay_in_their_parts(spark):
 def test_rows_of_other_titles_are_left_out_before_counting_by_person(spark):
     plan = _plan(regions.blockbuster_actors_by_person_job(spark, data_dir("sf0.001")))
     assert plan.count("LeftSemi") == 2
+
+
+@pytest.mark.parametrize("job", [regions.high_rated_actors_by_region_job, regions.blockbuster_actors_by_person_job])
+def test_no_task_counts_appearances_in_one_go(spark, job):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plan = _plan(job(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set(key, old)
+    # Steps between two shuffles share the memory of one task; the first aggregate below a join is shuffled before it.
+    joined = plan[plan.index("partial_sum") :]
+    assert joined.count("REPARTITION_BY_NUM") == 2
+    # Rows of other titles leave before copies are looked for, without being sorted.
+    for side in joined.split("REPARTITION_BY_NUM")[1:]:
+        assert "LeftSemi" in side and "HashAggregate" not in side.split("LeftSemi")[0]
+        assert "ShuffledHashJoin" in side.split("LeftSemi")[0]
+
+
+def test_repeated_rows_count_once_in_appearances(spark):
+    ratings = [{"tconst": tt(1), "averageRating": 8.5, "numVotes": 2_000_000}]
+    alias = {"titleId": tt(1), "ordering": 1, "region": "US"}
+    credit = {"tconst": tt(1), "ordering": 1, "nconst": nm(1)}
+    cat = make_catalog(
+        spark,
+        title_ratings=ratings,
+        title_akas=[alias, alias, alias | {"ordering": 2}],
+        title_principals=[credit, credit, credit | {"ordering": 2}],
+        name_basics=[{"nconst": nm(1), "primaryName": "Actor A"}],
+    )
+    tables = (cat.akas_rowwise, cat.ratings, cat.principals_rowwise, cat.names)
+    for query in (regions.high_rated_actors_by_region, regions.blockbuster_actors_by_region):
+        assert [tuple(r) for r in query(*tables, copies=True).collect()] == [("Actor A", "US", 4)]
+    by_person = regions.blockbuster_actors_by_person(*tables, copies=True).collect()
+    assert [tuple(r) for r in by_person] == [(nm(1), "Actor A", "US", 4, 4)]
