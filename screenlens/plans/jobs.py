@@ -179,8 +179,9 @@ def clean_catalog_export(catalog: Catalog, out_dir: str, single_file: bool = Fal
 
     Every export is read back and compared with the rows that were written, by
     checksums that need no shuffle.  Where these differ, ``export_differences``
-    counts the rows that do, and the job fails if there are any.  Returns ``table``, ``raw_rows`` and ``clean_rows`` (rows read back
-    from the written folder with the cleaned schema).
+    counts the rows that do, and the job fails if there are any.  Returns
+    ``table``, ``raw_rows`` and ``clean_rows`` (rows read back for that
+    comparison from the written folder with the cleaned schema).
     """
     spark = catalog.spark
     out = out_dir.rstrip("/")
@@ -191,23 +192,17 @@ def clean_catalog_export(catalog: Catalog, out_dir: str, single_file: bool = Fal
 
     run_concurrently(functools.partial(export, name) for name in EXPORT_TABLES)
     back = {name: read_tsv_export(spark, f"{out}/{name}", CLEAN_SCHEMAS[name]).select(catalog.cleaned(name).columns) for name in EXPORT_TABLES}
-    if any(df.agg(*_checksums(df)).first().asDict() != written[name] for name, df in back.items()):
+    found = {name: df.agg(*_checksums(df)).first().asDict() for name, df in back.items()}
+    if found != written:
         wrong = export_differences(catalog, out).where("only_cleaned > 0 OR only_exported > 0").collect()
         if wrong:
             raise RuntimeError(f"exports differ from their cleaned tables: {[row.asDict() for row in wrong]}")
-    frames = []
-    for name in EXPORT_TABLES:
-        path = f"{out}/{name}"
-        raw_rows = catalog.raw(name).agg(F.count(F.lit(1)).alias("raw_rows"))
-        clean_rows = read_tsv_export(spark, path, CLEAN_SCHEMAS[name]).agg(F.count(F.lit(1)).alias("clean_rows"))
-        # Both sides are single-row aggregates.
-        frames.append(
-            raw_rows.crossJoin(clean_rows).select(
-                F.lit(name).alias("table"),
-                F.col("raw_rows").cast("long").alias("raw_rows"),
-                F.col("clean_rows").cast("long").alias("clean_rows"),
-            )
-        )
+    frames = [
+        catalog.raw(name)
+        .agg(F.count(F.lit(1)).alias("raw_rows"))
+        .select(F.lit(name).alias("table"), "raw_rows", F.lit(found[name]["rows"]).cast("long").alias("clean_rows"))
+        for name in EXPORT_TABLES
+    ]
     return functools.reduce(DataFrame.unionByName, frames)
 
 

@@ -243,3 +243,16 @@ def test_only_a_damaged_export_is_compared_row_by_row(spark, monkeypatch):
     with pytest.raises(RuntimeError, match="title_crew"):
         clean_catalog_export(cat, tempfile.mkdtemp(prefix="run-"))
     assert len(compared) == 1
+
+
+def test_row_counts_of_an_export_do_not_read_it_again(spark):
+    alias = {"titleId": tt(1), "ordering": 1, "isOriginalTitle": 0}
+    cat = make_catalog(
+        spark,
+        title_akas=[alias, alias, alias | {"ordering": 2, "isOriginalTitle": None}],
+        title_crew=[{"tconst": tt(1), "directors": "nm1", "writers": N}, {"tconst": tt(2), "directors": N, "writers": N}],
+    )
+    report = clean_catalog_export(cat, tempfile.mkdtemp(prefix="run-"))
+    assert "FileScan text" not in report._jdf.queryExecution().executedPlan().toString()
+    counts = {r.table: (r.raw_rows, r.clean_rows) for r in report.collect()}
+    assert counts["title_akas"] == (3, 1) and counts["title_crew"] == (2, 1) and counts["title_episode"] == (0, 0)
