catalog_quality_report shuffles hashes of texts, not the texts

Symptom: catalog_quality_report shuffled every whole row, long texts included, only to count the rows that repeat.
Evidence: 0.12 GB of input became 536 MB of shuffled data; credits and aliases made up more than half of it.
Fix: Two 64-bit hashes stand for the texts beside the key. Keys and numbers are still compared as they are, and every table is still read once.
Effect: at 1 GB of input CPU 775 -> 675 s, shuffle 5.69 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 638 -> 503 MB; at 6 GB of input CPU 3556 -> 2794 s, shuffle 34.34 -> 24.42 GB, spill 14.98 -> 0.00 GB, read 7.12 -> 7.12 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 1040 -> 772 MB; with hot keys, at 1 GB of input CPU 816 -> 631 s, shuffle 5.64 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 638 -> 537 MB.

@@ -619,7 +619,8 @@ def catalog_quality_report(tables: Mapping[str, DataFrame], keys: Mapping[str, S
 
     One chain per table, reading it once: rows are grouped on all columns
     (repeats collapse map-side), those groups are grouped on the key, and the
-    totals come from the per-key groups.
+    totals come from the per-key groups.  Two 64-bit hashes stand for the texts
+    beside the key, so that long texts are not shuffled.
     """
     frames = []
     for name, df in tables.items():
@@ -631,7 +632,13 @@ def catalog_quality_report(tables: Mapping[str, DataFrame], keys: Mapping[str, S
             ),
             F.lit(0).cast("long"),
         )
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).withColumn("_miss", missing)
+        texts = [c for c in df.columns if _is_text(types[c]) and c not in keys[name]]
+        kept = [c for c in df.columns if c not in texts]
+        # Hashes skip NULLs, so these go in as well.
+        values = [*[F.col(c).isNull() for c in texts], *texts]
+        hashes = [F.xxhash64(F.lit(seed), *values).alias(f"_hash{seed}") for seed in (1, 2) if texts]
+        rows = df.select(*kept, *hashes, missing.alias("_miss"))
+        groups = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
         per_key = groups.groupBy(*keys[name]).agg(
             F.sum("_n").alias("_k"), F.count(F.lit(1)).alias("_d"), F.sum(F.col("_n") * F.col("_miss")).alias("_m")
         )

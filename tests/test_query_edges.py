@@ -425,6 +425,25 @@ def test_quality_report_consistent_with_other_profiles(spark, scale):
         assert row.duplicate_keys <= row.duplicate_rows or table not in ("title_akas", "title_principals", "title_episode")
 
 
+def test_quality_report_tells_similar_rows_apart(spark):
+    rows = [
+        ("a", 1, "x", None, 0.0), ("a", 1, "x", None, -0.0),  # equal numbers
+        ("a", 1, None, "x", 0.0), ("a", 1, "", "x", 0.0), ("a", 1, "x", "", 0.0),
+        ("b", 1, "xy", "z", float("nan")), ("b", 1, "x", "yz", float("nan")), ("b", 1, "x", "yz", float("nan")),
+        (None, 1, None, None, None), (None, 1, None, None, None), (None, None, "\\N", "\\N", None), ("\\N", 2, "", "", 1.0),
+    ]
+    df = spark.createDataFrame(rows, "id string, part int, text string, more string, size double")
+    report = profile.catalog_quality_report({"t": df, "none": df.where("false")}, {"t": ["id", "part"], "none": ["id"]})
+    assert sorted(map(tuple, report.collect())) == [("none", 0, 5, 0, 0, 0), ("t", 12, 5, 17, 3, 3)]
+
+
+def test_quality_report_shuffles_no_texts_beside_the_key(spark):
+    df = spark.createDataFrame([("a", "long text", 1)], "id string, text string, size int")
+    plan = profile.catalog_quality_report({"t": df}, {"t": ["id"]})._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert shuffles and all("id#" in line and "text#" not in line for line in shuffles)
+
+
 def test_grouping_by_id_keeps_namesakes_apart(spark):
     cat = make_catalog(
         spark,
